@@ -27,7 +27,7 @@ def nan_to_null(c: str | Column) -> Column:
 def is_present_number(c: str | Column) -> Column:
     """True when a double is neither NULL nor NaN (never NULL itself)."""
     c = _col(c)
-    return F.coalesce(~F.isnan(c), F.lit(False))
+    return c.isNotNull() & ~F.isnan(c)
 
 
 def is_missing_text(c: str | Column) -> Column:

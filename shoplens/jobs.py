@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.plans import ratings
+from shoplens.plans import catalog, links, ratings
 from shoplens.sources import tables
 
 
@@ -28,3 +28,117 @@ def rank_rating_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Do better-selling products get better ratings? Pearson r of best rank and mean rating."""
     return ratings.rank_rating_correlation(tables.reviews(spark, data_dir),
                                            tables.products(spark, data_dir))
+
+
+# --- catalogue structure -------------------------------------------------------------------
+
+def product_top_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per catalogue row: its top-level category (first element of the first path)."""
+    return catalog.product_top_category(tables.products(spark, data_dir))
+
+
+def processed_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per catalogue row: title and single category label, ready for text and encoding jobs."""
+    return catalog.processed_products(tables.products(spark, data_dir))
+
+
+def sales_rank_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales-rank maps flattened to one row per (category, rank) entry."""
+    return catalog.sales_rank_entries(tables.products(spark, data_dir))
+
+
+def category_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales-rank entries and top categories summarised in one row."""
+    return catalog.category_sales_summary(tables.products(spark, data_dir))
+
+
+def sales_rank_category_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sales-rank category: entries and best, mean and worst rank."""
+    return catalog.sales_rank_category_stats(tables.products(spark, data_dir))
+
+
+def leaf_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalogue rows per full category path."""
+    return catalog.leaf_category_counts(tables.products(spark, data_dir))
+
+
+def category_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price statistics per top-level category."""
+    return catalog.category_price_stats(tables.products(spark, data_dir))
+
+
+def category_median_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median price per top-level category."""
+    return catalog.category_median_price(tables.products(spark, data_dir))
+
+
+def price_distribution_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact price statistics with interpolated median, unrounded."""
+    return catalog.price_distribution_exact(tables.products(spark, data_dir))
+
+
+def price_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate price deciles of the catalogue."""
+    return catalog.price_deciles(tables.products(spark, data_dir))
+
+
+def duplicate_product_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalogue keys on several rows, with row and version counts."""
+    return catalog.duplicate_product_keys(tables.products(spark, data_dir))
+
+
+def catalog_quality_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per catalogue row, a flag for each data-quality problem."""
+    return catalog.catalog_quality_flags(tables.products(spark, data_dir))
+
+
+# --- related-product graph -----------------------------------------------------------------
+
+def relation_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every related-product list as (src, relation, position, dst) edges."""
+    return links.edges(tables.products(spark, data_dir))
+
+
+def also_viewed_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every also-viewed list unnested to one row per listed product."""
+    return links.also_viewed_links(tables.products(spark, data_dir))
+
+
+def also_viewed_neighbor_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Also-viewed links with the price of each target row (unknown targets kept)."""
+    return links.also_viewed_neighbor_prices(tables.products(spark, data_dir))
+
+
+def product_also_viewed_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per distinct product: mean price and number of its also-viewed products."""
+    return links.product_also_viewed_stats(tables.products(spark, data_dir))
+
+
+def also_viewed_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Also-viewed mean price and count summarised over distinct products in one row."""
+    return links.also_viewed_summary(tables.products(spark, data_dir))
+
+
+def also_viewed_price_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each priced product against the mean price of its also-viewed products."""
+    return links.also_viewed_price_gap(tables.products(spark, data_dir))
+
+
+def orphan_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Related links whose target is not in the catalogue."""
+    return links.orphan_links(tables.products(spark, data_dir))
+
+
+def related_in_degree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per linked-to product and relation: links, sources and catalogue membership."""
+    return links.related_in_degree(tables.products(spark, data_dir))
+
+
+def mutual_related_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product pairs that list each other under the same relation."""
+    return links.mutual_related_pairs(tables.products(spark, data_dir))
+
+
+def cross_category_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link counts between top-level categories per relation."""
+    return links.cross_category_links(tables.products(spark, data_dir))
