@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.plans import catalog, links, ratings
+from shoplens.plans import audit, catalog, links, ratings
 from shoplens.sources import tables
 
 
@@ -142,3 +142,48 @@ def mutual_related_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def cross_category_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link counts between top-level categories per relation."""
     return links.cross_category_links(tables.products(spark, data_dir))
+
+
+# --- audit of the exports ------------------------------------------------------------------
+
+def product_text_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product text export read into a typed catalogue, with unusable columns named."""
+    return audit.scan_product_text(tables.product_text(spark, data_dir))
+
+
+def product_text_parse_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine rows: product export fields whose text is present but unusable."""
+    return audit.product_text_parse_errors(tables.product_text(spark, data_dir))
+
+
+def missing_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Percent missing per column of the review and product exports."""
+    return audit.missing_value_report(tables.reviews(spark, data_dir),
+                                      tables.product_text(spark, data_dir))
+
+
+def price_rating_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlation of product price and review rating, one point per pair."""
+    return audit.price_rating_correlation(tables.reviews(spark, data_dir),
+                                          tables.product_text(spark, data_dir))
+
+
+def price_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rounded mean, std, approximate median, min and max of export prices."""
+    return audit.price_distribution(tables.product_text(spark, data_dir))
+
+
+def super_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products per top-level category of the export, largest first."""
+    return audit.super_category_counts(tables.product_text(spark, data_dir))
+
+
+def dangling_review_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """1 if any review names a product missing from the export, else 0."""
+    return audit.dangling_review_check(tables.reviews(spark, data_dir),
+                                       tables.product_text(spark, data_dir))
+
+
+def dangling_related_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """1 if any related list names a product missing from the export, else 0."""
+    return audit.dangling_related_check(tables.product_text(spark, data_dir))
