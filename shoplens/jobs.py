@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.plans import audit, catalog, links, ratings
+from shoplens.plans import audit, catalog, links, ratings, reviews
 from shoplens.sources import tables
 
 
@@ -187,3 +187,97 @@ def dangling_review_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def dangling_related_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """1 if any related list names a product missing from the export, else 0."""
     return audit.dangling_related_check(tables.product_text(spark, data_dir))
+
+
+# --- reviews -------------------------------------------------------------------------------
+
+def orphan_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews whose product key matches no catalogue row."""
+    return reviews.orphan_reviews(tables.reviews(spark, data_dir), tables.products(spark, data_dir))
+
+
+def review_price_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each review with the price of each matching catalogue row."""
+    return reviews.review_price_pairs(tables.reviews(spark, data_dir),
+                                      tables.products(spark, data_dir))
+
+
+def reviewer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per reviewer: volume, products, ratings and active period."""
+    return reviews.reviewer_activity(tables.reviews(spark, data_dir))
+
+
+def monthly_review_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews, ratings and mean rating per calendar month of review time."""
+    return reviews.monthly_review_trend(tables.reviews(spark, data_dir))
+
+
+def rating_histogram_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews per star rating within each top-level category."""
+    return reviews.rating_histogram_by_category(tables.reviews(spark, data_dir),
+                                                tables.products(spark, data_dir))
+
+
+def helpfulness_by_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Helpful-vote totals and share per star rating."""
+    return reviews.helpfulness_by_rating(tables.reviews(spark, data_dir))
+
+
+def review_length_by_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review text length in words and characters per star rating."""
+    return reviews.review_length_by_rating(tables.reviews(spark, data_dir))
+
+
+def top_reviewed_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty most-reviewed product keys with their mean rating."""
+    return reviews.top_reviewed_products(tables.reviews(spark, data_dir))
+
+
+def price_band_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products, reviews and mean rating per price band."""
+    return reviews.price_band_ratings(tables.reviews(spark, data_dir),
+                                      tables.products(spark, data_dir))
+
+
+def brand_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalogue rows, reviews and mean rating per brand."""
+    return reviews.brand_rating_stats(tables.reviews(spark, data_dir),
+                                      tables.products(spark, data_dir))
+
+
+def category_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalogue rows, reviews, mean and variance of ratings per top-level category."""
+    return reviews.category_rating_stats(tables.reviews(spark, data_dir),
+                                         tables.products(spark, data_dir))
+
+
+def price_rating_correlation_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlation of price and rating within each top-level category."""
+    return reviews.price_rating_correlation_by_category(tables.reviews(spark, data_dir),
+                                                        tables.products(spark, data_dir))
+
+
+def duplicate_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review rows delivered more than once, with the number of copies."""
+    return reviews.duplicate_reviews(tables.reviews(spark, data_dir))
+
+
+def review_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The review table with exact repeat deliveries collapsed."""
+    return reviews.review_dedup(tables.reviews(spark, data_dir))
+
+
+def repeat_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviewers who reviewed the same product more than once with different content."""
+    return reviews.repeat_reviews(tables.reviews(spark, data_dir))
+
+
+def review_time_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows whose text review date disagrees with the numeric review time."""
+    return reviews.review_time_mismatches(tables.reviews(spark, data_dir))
+
+
+def product_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per catalogue product: catalogue data and review activity in one row."""
+    return reviews.product_scorecard(tables.reviews(spark, data_dir),
+                                     tables.products(spark, data_dir))

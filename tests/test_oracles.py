@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from shoplens import jobs
-from shoplens.plans import catalog, links, ratings
+from shoplens.plans import catalog, links, ratings, reviews
 from conftest import assert_rows_match, duck, spark_rows
 
 CASES = {
@@ -35,6 +35,23 @@ CASES = {
     "related_in_degree": links.RELATED_IN_DEGREE_SQL,
     "mutual_related_pairs": links.MUTUAL_RELATED_PAIRS_SQL,
     "cross_category_links": links.CROSS_CATEGORY_LINKS_SQL,
+    "orphan_reviews": reviews.ORPHAN_REVIEWS_SQL,
+    "review_price_pairs": reviews.REVIEW_PRICE_PAIRS_SQL,
+    "reviewer_activity": reviews.REVIEWER_ACTIVITY_SQL,
+    "monthly_review_trend": reviews.MONTHLY_REVIEW_TREND_SQL,
+    "rating_histogram_by_category": reviews.RATING_HISTOGRAM_BY_CATEGORY_SQL,
+    "helpfulness_by_rating": reviews.HELPFULNESS_BY_RATING_SQL,
+    "review_length_by_rating": reviews.REVIEW_LENGTH_BY_RATING_SQL,
+    "top_reviewed_products": reviews.TOP_REVIEWED_PRODUCTS_SQL,
+    "price_band_ratings": reviews.PRICE_BAND_RATINGS_SQL,
+    "brand_rating_stats": reviews.BRAND_RATING_STATS_SQL,
+    "category_rating_stats": reviews.CATEGORY_RATING_STATS_SQL,
+    "price_rating_correlation_by_category": reviews.PRICE_RATING_CORRELATION_BY_CATEGORY_SQL,
+    "duplicate_reviews": reviews.DUPLICATE_REVIEWS_SQL,
+    "review_dedup": reviews.REVIEW_DEDUP_SQL,
+    "repeat_reviews": reviews.REPEAT_REVIEWS_SQL,
+    "review_time_mismatches": reviews.REVIEW_TIME_MISMATCHES_SQL,
+    "product_scorecard": reviews.PRODUCT_SCORECARD_SQL,
 }
 
 
