@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.plans import audit, catalog, links, ratings, reviews
+from shoplens.plans import audit, catalog, features, links, models, neighbors, ratings, reviews
 from shoplens.sources import tables
 
 
@@ -281,3 +281,108 @@ def product_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per catalogue product: catalogue data and review activity in one row."""
     return reviews.product_scorecard(tables.reviews(spark, data_dir),
                                      tables.products(spark, data_dir))
+
+
+# --- features ------------------------------------------------------------------------------
+
+def imputed_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per catalogue row: mean- and median-filled price and 'unknown'-filled title."""
+    return features.imputed_prices(tables.products(spark, data_dir))
+
+
+def median_price_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean and approximate median fill values for missing prices."""
+    return features.median_price_fill(tables.products(spark, data_dir))
+
+
+def imputation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Imputed prices and filled titles summarised in one row."""
+    return features.imputation_summary(tables.products(spark, data_dir))
+
+
+def title_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per catalogue row: lower-case title tokens split at single spaces."""
+    return features.title_tokens(tables.products(spark, data_dir))
+
+
+def title_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Title tokens seen at least 100 times, with their counts."""
+    return features.title_vocabulary(tables.products(spark, data_dir))
+
+
+def title_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Skip-gram vectors of the title vocabulary."""
+    return features.title_word_vectors(tables.products(spark, data_dir))
+
+
+def title_synonyms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten nearest title words to each probe word."""
+    return features.title_synonyms(tables.products(spark, data_dir))
+
+
+def category_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category label to index, most frequent first."""
+    return features.category_index(tables.products(spark, data_dir))
+
+
+def category_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per catalogue row: one-hot slot and width of its category."""
+    return features.category_one_hot(tables.products(spark, data_dir))
+
+
+def category_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of catalogue rows under each category label."""
+    return features.category_frequencies(tables.products(spark, data_dir))
+
+
+def category_pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per catalogue row: one-hot category projected on 15 principal components."""
+    return features.category_pca_projection(tables.products(spark, data_dir))
+
+
+def category_encoding_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean one-hot and mean PCA category vectors with the row count."""
+    return features.category_encoding_summary(tables.products(spark, data_dir))
+
+
+# --- rating models -------------------------------------------------------------------------
+
+def train_validation_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training rows labelled 'fit' (about 75%) or 'valid' (about 25%), seeded."""
+    return models.train_validation_split(tables.rating_train(spark, data_dir))
+
+
+def rating_tree_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test rows with the prediction of a depth-5 regression tree."""
+    return models.rating_tree_predictions(tables.rating_train(spark, data_dir),
+                                          tables.rating_test(spark, data_dir))
+
+
+def rating_model_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test RMSE of a depth-5 regression tree."""
+    return models.rating_model_error(tables.rating_train(spark, data_dir),
+                                     tables.rating_test(spark, data_dir))
+
+
+def mean_predictor_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test RMSE of always predicting the training mean rating."""
+    return models.mean_predictor_rmse(tables.rating_train(spark, data_dir),
+                                      tables.rating_test(spark, data_dir))
+
+
+def depth_validation_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation RMSE per tree depth and the chosen depth."""
+    return models.depth_validation_scores(tables.rating_train(spark, data_dir))
+
+
+def rating_model_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tree depth chosen on validation rows, with validation and test errors."""
+    return models.rating_model_tuning(tables.rating_train(spark, data_dir),
+                                      tables.rating_test(spark, data_dir))
+
+
+# --- embeddings ----------------------------------------------------------------------------
+
+def nearest_embedding_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every stored vector, its ten most cosine-similar other vectors."""
+    return neighbors.nearest_embedding_neighbors(tables.embeddings(spark, data_dir))
