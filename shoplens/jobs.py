@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.plans import audit, catalog, features, links, models, neighbors, ratings, reviews
+from shoplens.session import new_folder
 from shoplens.sources import tables
+from shoplens.streaming import reviews as streams
 
 
 def rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -386,3 +388,46 @@ def rating_model_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_embedding_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every stored vector, its ten most cosine-similar other vectors."""
     return neighbors.nearest_embedding_neighbors(tables.embeddings(spark, data_dir))
+
+
+# --- streaming -----------------------------------------------------------------------------
+# Each job streams the review files of ``data_dir`` until every available file is processed,
+# writing into a fresh folder under the session's work folder, and returns the result table.
+
+def _stream_folders(spark: SparkSession, name: str) -> tuple[str, str]:
+    folder = new_folder(spark, name)
+    return f"{folder}/out", f"{folder}/checkpoint"
+
+
+def review_stream_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews and mean rating per review day, maintained as reviews stream in."""
+    out, checkpoint = _stream_folders(spark, "review-stream-daily-counts")
+    stream = streams.review_stream(spark, tables.table_path(data_dir, "reviews"))
+    streams.start_daily_counts(stream, out, checkpoint).awaitTermination()
+    return streams.daily_counts_table(spark, out)
+
+
+def review_stream_product_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-product review counts and mean rating, upserted as reviews stream in."""
+    out, checkpoint = _stream_folders(spark, "review-stream-product-stats")
+    stream = streams.review_stream(spark, tables.table_path(data_dir, "reviews"))
+    streams.start_product_stats(stream, out, checkpoint).awaitTermination()
+    return streams.product_stats_table(spark, out)
+
+
+def review_stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The review stream with repeat deliveries dropped, each distinct review passed on once."""
+    out, checkpoint = _stream_folders(spark, "review-stream-dedup")
+    stream = streams.review_stream(spark, tables.table_path(data_dir, "reviews"))
+    streams.start_dedup(stream, out, checkpoint).awaitTermination()
+    return spark.read.schema(tables.REVIEWS_SCHEMA).parquet(out)
+
+
+def review_stream_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streamed reviews naming no catalogue product, as diverted to the quarantine folder."""
+    out, checkpoint = _stream_folders(spark, "review-stream-orphans")
+    stream = streams.review_stream(spark, tables.table_path(data_dir, "reviews"))
+    streams.start_orphan_split(stream, tables.products(spark, data_dir), f"{out}/quarantine",
+                               f"{out}/clean", checkpoint).awaitTermination()
+    return (streams.read_batches(spark, f"{out}/quarantine")
+            .select("reviewerID", "asin", "overall", "unixReviewTime"))
