@@ -27,7 +27,7 @@ from shoplens.functions.missing import (is_missing_text, is_present_number, nan_
                                         text_or_null, text_to_double)
 from shoplens.functions.stats import round_half_even
 from shoplens.operators.moments import pooled_pearson, review_moments
-from shoplens.sources.literal import literal_is_bad, parse_literal
+from shoplens.sources.literal import literal_is_bad, with_parsed_literals
 from shoplens.sources.sinks import write_table
 
 QUANTILE_ACCURACY = 10_000
@@ -57,19 +57,13 @@ def _number(df: DataFrame, name: str) -> Column:
     return nan_to_null(name)
 
 
-def _parsed(name: str) -> Column:
-    return parse_literal(F.col(name), NESTED_SHAPES[name])
-
-
 def _parse_stage(product_text: DataFrame) -> DataFrame:
     """Raw text columns plus each nested column parsed once, under ``parsed_<name>``.
 
     Flags and typed values are both derived from this stage, so no literal is parsed twice.
     """
-    return product_text.select(
-        *product_text.columns,
-        *[_parsed(name).alias("parsed_" + name) for name in NESTED_SHAPES
-          if name in product_text.columns])
+    shapes = {n: s for n, s in NESTED_SHAPES.items() if n in product_text.columns}
+    return with_parsed_literals(product_text, shapes, prefix="parsed_")
 
 
 def _bad_flags(columns: list[str]) -> dict[str, Column]:
@@ -168,8 +162,10 @@ def price_distribution(product_text: DataFrame, accuracy: int = QUANTILE_ACCURAC
 
 def super_category_counts(product_text: DataFrame) -> DataFrame:
     """Rows per top-level category ('' for a missing or unreadable one), largest first."""
-    top = F.get(F.get(_parsed("categories"), 0), 0)
-    return (product_text.select(F.coalesce(top, F.lit("")).alias("super_category"))
+    parsed = with_parsed_literals(product_text.select("categories"),
+                                  {"categories": NESTED_SHAPES["categories"]})
+    top = F.get(F.get("parsed_categories", 0), 0)
+    return (parsed.select(F.coalesce(top, F.lit("")).alias("super_category"))
             .groupBy("super_category").agg(F.count(F.lit(1)).alias("n_products"))
             .orderBy(F.desc("n_products"), F.asc("super_category")))
 
@@ -188,7 +184,9 @@ def dangling_review_check(reviews: DataFrame, product_text: DataFrame) -> DataFr
 def dangling_related_check(product_text: DataFrame) -> DataFrame:
     """1 if some related-list element names a product missing from the export (None counts);
     rows whose related text is missing or unreadable are skipped."""
-    elements = (product_text.select(F.explode(F.map_values(_parsed("related"))).alias("dsts"))
+    parsed = with_parsed_literals(product_text.select("related"),
+                                  {"related": NESTED_SHAPES["related"]})
+    elements = (parsed.select(F.explode(F.map_values("parsed_related")).alias("dsts"))
                 .select(F.explode("dsts").alias("key")).distinct())
     return _any_row(elements.join(_catalog_key(product_text), "key", "left_anti"))
 

@@ -2,7 +2,7 @@
 
 Catalogue exports hold nested columns as Python literal text, for example
 ``[['Toys', 'Mini Kits']]`` or ``{'also_viewed': ['B0...'], u'also_bought': [...]}``. The text
-is never evaluated. Instead each value goes through four column expressions, all JVM-side:
+is never evaluated. Instead each value goes through four projections, all JVM-side:
 
 1. *tokenize*: ``regexp_extract_all`` splits the text into string literals (optional ``u``
    prefix, either quote, backslash escapes), decimal integers, ``None``, punctuation, and a
@@ -21,7 +21,7 @@ concatenation) count as unusable.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -62,11 +62,21 @@ def tokens(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(TOKEN_PATTERN), 0)
 
 
+_PUNCTUATION = ("[", "]", "{", "}", ":", ",")
+_DIGIT_START = ("+", "-", "0", "1", "2", "3", "4", "5", "6", "7", "8", "9")
+
+
 def _token_class(t: Column) -> Column:
-    return (F.when(t.rlike(r"^[uU]?['\"]"), F.lit("S"))
-            .when(t.rlike(r"^[+-]?[0-9]"), F.lit("I"))
+    """S string, I integer, N None, punctuation as itself, X anything else. Plain character
+    tests: the tokenizer already guarantees each token's full form."""
+    first = F.substring(t, 1, 1)
+    second = F.substring(t, 2, 1)
+    return (F.when(first.isin("'", '"'), F.lit("S"))
+            .when(first.isin("u", "U") & second.isin("'", '"'), F.lit("S"))
+            .when(first.isin(*_DIGIT_START) & (F.length(t) > 1) | first.isin(*_DIGIT_START[2:]),
+                  F.lit("I"))
             .when(t == "None", F.lit("N"))
-            .when(t.rlike(r"^[\[\]{}:,]$"), t)
+            .when(t.isin(*_PUNCTUATION), t)
             .otherwise(F.lit("X")))
 
 
@@ -83,20 +93,28 @@ def _decode_piece(p: Column) -> Column:
     return expr.otherwise(p)
 
 
+def _string_body(t: Column) -> Column:
+    """The text between the quotes of a string token (after an optional u prefix)."""
+    skip = F.when(F.substring(t, 1, 1).isin("u", "U"), F.lit(2)).otherwise(F.lit(1))
+    return F.substring(t, skip + 1, F.length(t) - skip - 1)
+
+
 def decode_string_token(t: Column) -> Column:
     """The value of one Python string literal token (prefix and quotes removed, escapes
-    decoded)."""
-    body = F.regexp_extract(t, r"^[uU]?(['\"])([\s\S]*)\1$", 2)
+    decoded). Tokens without a backslash, the common case, skip escape decoding."""
+    body = _string_body(t)
     pieces = F.regexp_extract_all(body, F.lit(ESCAPE_PATTERN), 0)
-    return F.array_join(F.transform(pieces, _decode_piece), "")
+    return F.when(~body.contains("\\"), body).otherwise(
+        F.array_join(F.transform(pieces, _decode_piece), ""))
 
 
 def _json_string(s: Column) -> Column:
-    return F.concat(F.lit('"'), F.regexp_replace(s, r'(["\\])', r"\\$1"), F.lit('"'))
+    quoted = F.when(~(s.contains('"') | s.contains("\\")), s).otherwise(
+        F.regexp_replace(s, r'(["\\])', r"\\$1"))
+    return F.concat(F.lit('"'), quoted, F.lit('"'))
 
 
-def _json_token(t: Column, nxt: Column) -> Column:
-    cls = _token_class(t)
+def _json_token(t: Column, cls: Column, nxt: Column) -> Column:
     return (F.when(cls == "S", _json_string(decode_string_token(t)))
             .when(cls == "I", F.regexp_replace(F.regexp_replace(t, "_", ""), r"^\+", ""))
             .when(cls == "N", F.lit("null"))
@@ -105,7 +123,8 @@ def _json_token(t: Column, nxt: Column) -> Column:
 
 
 def _keep_last_key(m: Column) -> Column:
-    """Drop all but the last entry of any repeated map key."""
+    """Drop all but the last entry of any repeated map key (``m`` should be a column
+    reference: it is read several times)."""
     entries = F.map_entries(m)
 
     def repeated_later(e: Column, i: Column) -> Column:
@@ -116,21 +135,34 @@ def _keep_last_key(m: Column) -> Column:
     return F.when(m.isNotNull(), F.map_from_entries(kept))
 
 
-def parse_literal(text: Column, shape: str) -> Column:
-    """Parse Python-literal text into ``shape``; NULL when missing, malformed or mis-shaped.
+def with_parsed_literals(df: DataFrame, shapes: dict[str, str],
+                         prefix: str = "parsed_") -> DataFrame:
+    """Add ``<prefix><column>`` for each text column in ``shapes``: its Python-literal text
+    parsed into the declared shape, NULL when missing, malformed or mis-shaped.
 
-    ``shape`` is one of ``array<array<string>>``, ``map<string,int>``,
-    ``map<string,array<string>>``.
+    Shapes are ``array<array<string>>``, ``map<string,int>`` and ``map<string,array<string>>``.
+    Each step is its own projection, so intermediate arrays are computed once per row and
+    referenced, never recomputed inside the per-token lambdas.
     """
-    toks = tokens(text)
-    classes = F.array_join(F.transform(toks, _token_class), "")
-    well_formed = classes.rlike("^" + SHAPES[shape] + "$")
-    json = F.array_join(
-        F.transform(toks, lambda t, i: _json_token(t, F.get(toks, i + 1))), "")
-    parsed = F.from_json(json, SPARK_TYPES[shape], {"allowUnquotedControlChars": "true"})
-    if shape.startswith("map"):
-        parsed = _keep_last_key(parsed)
-    return F.when(~is_missing_text(text) & well_formed, parsed)
+    names = list(shapes)
+    tok = {n: f"__tok_{n}" for n in names}
+    cls = {n: f"__cls_{n}" for n in names}
+    raw = {n: f"__raw_{n}" for n in names}
+    staged = df.select("*", *[tokens(F.col(n)).alias(tok[n]) for n in names])
+    staged = staged.select("*", *[F.transform(tok[n], _token_class).alias(cls[n])
+                                  for n in names])
+    parsed_raw = []
+    for n in names:
+        toks, classes = F.col(tok[n]), F.col(cls[n])
+        json = F.array_join(F.transform(
+            toks, lambda t, i: _json_token(t, F.get(classes, i), F.get(toks, i + 1))), "")
+        well_formed = F.array_join(classes, "").rlike("^" + SHAPES[shapes[n]] + "$")
+        value = F.from_json(json, SPARK_TYPES[shapes[n]], {"allowUnquotedControlChars": "true"})
+        parsed_raw.append(F.when(~is_missing_text(n) & well_formed, value).alias(raw[n]))
+    staged = staged.select("*", *parsed_raw)
+    final = [(_keep_last_key(F.col(raw[n])) if shapes[n].startswith("map") else F.col(raw[n]))
+             .alias(prefix + n) for n in names]
+    return staged.select(*[F.col(c) for c in df.columns], *final)
 
 
 def literal_is_bad(text: Column, parsed: Column) -> Column:
