@@ -265,3 +265,20 @@ WITH v AS (
 SELECT asin, sum(n)::BIGINT AS n_rows, count(*)::BIGINT AS n_versions
 FROM v GROUP BY asin HAVING sum(n) > 1
 """
+
+CATALOG_QUALITY_FLAGS_SQL = """
+SELECT p.asin,
+       p.title IS NULL AS title_null,
+       coalesce(p.title = '', false) AS title_blank,
+       coalesce(p.title = 'unknown', false) AS title_unknown,
+       p.price IS NULL OR isnan(p.price) AS price_missing,
+       p.categories[1][1] IS NULL OR p.categories[1][1] = '' AS category_missing,
+       p.salesRank IS NULL OR cardinality(p.salesRank) = 0 AS sales_rank_missing,
+       p.related IS NULL AS related_missing,
+       coalesce((SELECT count(*) FROM (SELECT unnest(v) AS d
+                                       FROM (SELECT unnest(map_values(p.related)) AS v))
+                 WHERE d IS NULL OR d NOT IN (SELECT asin FROM products WHERE asin IS NOT NULL)),
+                0)::BIGINT AS n_dangling_links,
+       (SELECT count(*) FROM products q WHERE q.asin = p.asin) > 1 AS repeated_key
+FROM products p
+"""

@@ -25,6 +25,7 @@ CASES = {
     "category_price_stats": catalog.CATEGORY_PRICE_STATS_SQL,
     "price_distribution_exact": catalog.PRICE_DISTRIBUTION_EXACT_SQL,
     "duplicate_product_keys": catalog.DUPLICATE_PRODUCT_KEYS_SQL,
+    "catalog_quality_flags": catalog.CATALOG_QUALITY_FLAGS_SQL,
     "also_viewed_links": links.ALSO_VIEWED_LINKS_SQL,
     "also_viewed_neighbor_prices": links.ALSO_VIEWED_NEIGHBOR_PRICES_SQL,
     "product_also_viewed_stats": links.PRODUCT_ALSO_VIEWED_STATS_SQL,
@@ -61,3 +62,49 @@ def test_query_matches_sql(spark, request, name, folder):
     data_dir = request.getfixturevalue(folder)
     got = spark_rows(getattr(jobs, name)(spark, data_dir))
     assert_rows_match(got, duck(CASES[name], data_dir))
+
+
+def _present(data_dir, column="price"):
+    import math
+    import os
+    import pandas as pd
+    values = pd.read_parquet(os.path.join(data_dir, "products.parquet"))
+    return values, sorted(v for v in values[column] if v is not None and not math.isnan(v))
+
+
+def _rank_ok(value, ordered, q, tol):
+    import math
+    n = len(ordered)
+    target = math.ceil(q * n)
+    return any(abs(i + 1 - target) <= tol * n for i, v in enumerate(ordered) if v == value)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_price_deciles_within_rank_band(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    _, prices = _present(data_dir)
+    rows = sorted(jobs.price_deciles(spark, data_dir).collect(), key=lambda r: r.q)
+    assert [r.q for r in rows] == [0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]
+    assert all(_rank_ok(r.price, prices, r.q, 0.001) for r in rows)
+    assert [r.price for r in rows] == sorted(r.price for r in rows)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_category_median_price_within_rank_band(spark, request, folder):
+    import math
+    data_dir = request.getfixturevalue(folder)
+    products, _ = _present(data_dir)
+    by_cat = {}
+    for cats, price in zip(products["categories"], products["price"]):
+        top = None
+        if cats is not None and len(cats) and cats[0] is not None and len(cats[0]):
+            top = cats[0][0]
+        cat = "unknown" if top in (None, "") else top
+        if price is not None and not math.isnan(price):
+            by_cat.setdefault(cat, []).append(price)
+    rows = jobs.category_median_price(spark, data_dir).collect()
+    assert {r.category for r in rows} == set(by_cat)
+    for r in rows:
+        ordered = sorted(by_cat[r.category])
+        assert r.n_priced == len(ordered)
+        assert _rank_ok(r.median_price, ordered, 0.5, 0.01)
