@@ -161,21 +161,21 @@ def catalog_quality_flags(products: DataFrame) -> DataFrame:
     """Per catalogue row, one flag per data-quality problem the audit checks.
 
     ``n_dangling_links`` needs every link checked against the whole catalogue: links are
-    exploded with a row id, anti-joined with the catalogue keys, counted per row and joined
-    back; rows without links skip the join. ``repeated_key`` joins the per-key row count.
+    exploded with a row id, anti-joined with the per-key row counts (one row per key), counted
+    per row and joined back. ``repeated_key`` comes from the same per-key counts.
     """
     rows = products.withColumn("row_id", F.monotonically_increasing_id())
-    keys = products.select("asin").where(F.col("asin").isNotNull()).distinct()
+    key_rows = (products.where(F.col("asin").isNotNull())
+                .groupBy(F.col("asin").alias("key")).agg(F.count(F.lit(1)).alias("key_rows")))
     links = (rows.select("row_id", F.explode(F.map_values("related")).alias("dsts"))
              .select("row_id", F.explode("dsts").alias("dst")))
-    dangling = (links.join(keys, links.dst == keys.asin, "left_anti")
+    dangling = (links.join(key_rows, links.dst == key_rows.key, "left_anti")
                 .groupBy("row_id").agg(F.count(F.lit(1)).alias("n_dangling_links")))
-    key_rows = products.groupBy("asin").agg(F.count(F.lit(1)).alias("key_rows"))
     top = top_category("categories")
     flagged = (rows.join(dangling, "row_id", "left")
-               .join(key_rows, rows.asin.eqNullSafe(key_rows.asin), "left")
+               .join(key_rows, F.col("asin") == F.col("key"), "left")
                .select(
-                   rows.asin,
+                   "asin",
                    F.col("title").isNull().alias("title_null"),
                    F.coalesce(F.col("title") == "", F.lit(False)).alias("title_blank"),
                    F.coalesce(F.col("title") == "unknown", F.lit(False)).alias("title_unknown"),

@@ -215,9 +215,15 @@ def review_dedup(reviews: DataFrame) -> DataFrame:
 
 
 def repeat_reviews(reviews: DataFrame) -> DataFrame:
-    """(reviewer, product) pairs with two or more distinct review rows."""
+    """(reviewer, product) pairs with two or more distinct review rows.
+
+    Rows are hash-partitioned once by (reviewer, product); that placement already satisfies
+    the full-row deduplication and the per-pair grouping, so the plan shuffles only once.
+    """
     rating = nan_to_null("overall")
-    return (review_dedup(reviews).where(F.col("asin").isNotNull())
+    placed = (reviews.where(F.col("asin").isNotNull()).select(*REVIEW_COLUMNS)
+              .repartition("reviewerID", "asin"))
+    return (placed.distinct()
             .groupBy("reviewerID", "asin")
             .agg(F.count(F.lit(1)).alias("n_versions"),
                  F.count_distinct(rating).alias("n_ratings"),
