@@ -6,7 +6,7 @@ partial aggregations and, where rows must be related to the whole catalogue, a k
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.missing import is_present_number, nan_to_null
@@ -132,26 +132,21 @@ def price_deciles(products: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> Dat
                          .alias("d")).select("d.q", "d.price")
 
 
-def _comparable_row(df: DataFrame) -> list:
-    """Columns of ``df`` in a form Spark can group by: maps become their ordered entries."""
-    from pyspark.sql.types import MapType
-    cols = []
-    for field in df.schema.fields:
-        c = F.col(field.name)
-        if isinstance(field.dataType, MapType):
-            c = F.map_entries(c)
-        cols.append(c.alias(field.name))
-    return cols
+def row_digest(df: DataFrame) -> Column:
+    """SHA-256 of a whole row: equal rows (NULL = NULL, NaN = NaN, lists and maps by content and
+    order) share a digest, so versions can be counted by shuffling 32 bytes per row instead of
+    the row itself."""
+    return F.sha2(F.to_json(F.struct(*df.columns)), 256)
 
 
 def duplicate_product_keys(products: DataFrame) -> DataFrame:
     """Keys on two or more catalogue rows, with row and distinct-version counts.
 
-    Two partial aggregations: first by (key, whole row) to collapse identical versions, then by
-    key. NaN equals NaN and NULL equals NULL in grouping, and maps compare by ordered entries.
+    Two partial aggregations over (key, row digest): first collapsing identical versions, then
+    counting rows and versions per key.
     """
-    versions = (products.select(*_comparable_row(products))
-                .groupBy(*products.columns).agg(F.count(F.lit(1)).alias("n")))
+    versions = (products.select("asin", row_digest(products).alias("digest"))
+                .groupBy("asin", "digest").agg(F.count(F.lit(1)).alias("n")))
     return (versions.groupBy("asin")
             .agg(F.sum("n").alias("n_rows"), F.count(F.lit(1)).alias("n_versions"))
             .where(F.col("n_rows") > 1))
