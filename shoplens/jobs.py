@@ -431,3 +431,15 @@ def review_stream_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
                                f"{out}/clean", checkpoint).awaitTermination()
     return (streams.read_batches(spark, f"{out}/quarantine")
             .select("reviewerID", "asin", "overall", "unixReviewTime"))
+
+
+# --- further catalogue reports -------------------------------------------------------------
+
+def product_best_sales_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per catalogue row: the best sales rank and the category holding it."""
+    return catalog.product_best_sales_rank(tables.products(spark, data_dir))
+
+
+def relation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per relation: mean target price and link count summarised over linking products."""
+    return links.relation_summary(tables.products(spark, data_dir))

@@ -277,3 +277,23 @@ SELECT p.asin,
        (SELECT count(*) FROM products q WHERE q.asin = p.asin) > 1 AS repeated_key
 FROM products p
 """
+
+
+def product_best_sales_rank(products: DataFrame) -> DataFrame:
+    """Per catalogue row: its best (smallest) sales rank and the category holding it, ties to
+    the smaller category name; NULL when the map has no ranked entry."""
+    entries = F.filter(F.map_entries("salesRank"), lambda e: e["value"].isNotNull())
+    best = F.array_min(F.transform(entries, lambda e: F.struct(e["value"].alias("rank"),
+                                                                e["key"].alias("category"))))
+    return products.select("asin", best["category"].alias("best_category"),
+                           best["rank"].alias("best_rank"))
+
+
+PRODUCT_BEST_SALES_RANK_SQL = """
+SELECT asin,
+       list_sort(list_filter(map_entries(salesRank), lambda e: e.value IS NOT NULL)
+                 .list_transform(lambda e: {'rank': e.value, 'category': e.key}))[1].category
+         AS best_category,
+       list_min(list_filter(map_values(salesRank), lambda v: v IS NOT NULL)) AS best_rank
+FROM products
+"""

@@ -235,3 +235,42 @@ SELECT e.src_category, coalesce(t.category, 'missing') AS dst_category, e.relati
 FROM e LEFT JOIN p t ON e.dst = t.asin
 GROUP BY 1, 2, 3
 """
+
+
+def relation_summary(products: DataFrame) -> DataFrame:
+    """The also-viewed summary for every relation: per relation, over the distinct products
+    listing at least one link under it, the mean and sample variance of their targets' mean
+    price and of their link counts, and how many have no priced target.
+
+    One generator pass over all lists, one join with the per-key price table, and two
+    groupings: per (relation, product), then per relation.
+    """
+    edges = relation_edges(products)
+    prices = price_by_key(products).withColumnRenamed("asin", "target")
+    per_product = (edges.join(prices, edges.dst == prices.target, "left")
+                   .groupBy("relation", F.col("src").alias("asin"))
+                   .agg(F.try_divide(F.sum("price_sum"), F.sum("price_n")).alias("mean_price"),
+                        F.count("dst").alias("n_links")))
+    return (per_product.groupBy("relation")
+            .agg(F.count(F.lit(1)).alias("n_products"),
+                 F.avg("mean_price").alias("mean_meanPrice"),
+                 F.var_samp("mean_price").alias("variance_meanPrice"),
+                 F.count_if(F.col("mean_price").isNull()).alias("numNulls_meanPrice"),
+                 F.avg("n_links").alias("mean_countLinks"),
+                 F.var_samp("n_links").alias("variance_countLinks")))
+
+
+RELATION_SUMMARY_SQL = f"""
+WITH e AS ({RELATION_EDGES_SQL}),
+p AS (SELECT asin, CASE WHEN NOT isnan(price) THEN price END AS price FROM products),
+pp AS (SELECT e.relation, e.src AS asin, avg(p.price) AS mean_price FROM e
+       LEFT JOIN p ON e.dst = p.asin GROUP BY 1, 2),
+pc AS (SELECT relation, src AS asin, count(dst) AS n_links FROM e GROUP BY 1, 2),
+per AS (SELECT pp.relation, pp.asin, pp.mean_price, pc.n_links FROM pp
+        JOIN pc ON pp.relation = pc.relation AND pp.asin = pc.asin)
+SELECT relation, count(*)::BIGINT AS n_products, avg(mean_price) AS mean_meanPrice,
+       var_samp(mean_price) AS variance_meanPrice,
+       count(*) FILTER (WHERE mean_price IS NULL)::BIGINT AS numNulls_meanPrice,
+       avg(n_links) AS mean_countLinks, var_samp(n_links) AS variance_countLinks
+FROM per GROUP BY relation
+"""

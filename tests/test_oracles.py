@@ -36,6 +36,8 @@ CASES = {
     "related_in_degree": links.RELATED_IN_DEGREE_SQL,
     "mutual_related_pairs": links.MUTUAL_RELATED_PAIRS_SQL,
     "cross_category_links": links.CROSS_CATEGORY_LINKS_SQL,
+    "relation_summary": links.RELATION_SUMMARY_SQL,
+    "product_best_sales_rank": catalog.PRODUCT_BEST_SALES_RANK_SQL,
     "orphan_reviews": reviews.ORPHAN_REVIEWS_SQL,
     "review_price_pairs": reviews.REVIEW_PRICE_PAIRS_SQL,
     "reviewer_activity": reviews.REVIEWER_ACTIVITY_SQL,
