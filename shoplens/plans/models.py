@@ -1,9 +1,9 @@
 """Rating models: regression trees on ready-made review features, and their evaluation.
 
 Training runs on MLlib: executors compute split statistics per partition, the driver grows the
-tree (its size is bounded by the depth, never by the rows). Inputs to repeated fits are
-persisted for the duration of the sweep and released afterwards. Evaluation metrics are single
-aggregations over the scored rows.
+tree (its size is bounded by the depth, never by the rows). A depth sweep fits only the deepest
+tree and cuts it for the shallower depths; its input is persisted for the duration of the sweep
+and released afterwards. Evaluation metrics are single aggregations over the scored rows.
 """
 
 from __future__ import annotations
@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.stats import rmse
 from shoplens.operators.features import SEED
+from shoplens.operators.trees import tree_expression, tree_nodes
+from shoplens.session import new_folder
 
 DEPTHS = (5, 7, 9, 12)
 VALID_SHARE = 0.25
@@ -82,24 +84,25 @@ def mean_predictor_rmse(train: DataFrame, test: DataFrame) -> DataFrame:
 
 
 def depth_sweep(train: DataFrame, seed: int = SEED, depths=DEPTHS):
-    """Fit one tree per depth on the 'fit' rows and score each on the 'valid' rows.
+    """Validation RMSE of a tree per candidate depth, all trees fitted on the 'fit' rows.
 
-    Returns (scores, models): scores is a list of (depth, valid_rmse) in depth order. The split
-    is persisted once and shared by every fit, so all depths see the same rows.
+    One tree is grown to the largest depth; the shallower trees are that tree cut at their depth
+    (identical to fitting them separately, see :mod:`shoplens.operators.trees`). All depths are
+    scored on the 'valid' rows in one aggregation. Returns (scores, nodes): scores is a list of
+    (depth, valid_rmse) in depth order, nodes the deep tree for :func:`tree_expression`.
     """
-    parts = with_vector(split_parts(train, seed)).persist(StorageLevel.MEMORY_AND_DISK)
+    spark = train.sparkSession
+    parts = split_parts(train, seed).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        fit_rows = parts.where(F.col("part") == "fit")
-        valid_rows = parts.where(F.col("part") == "valid")
-        scores, models = [], []
-        for depth in depths:
-            model = fit_tree(fit_rows, depth, seed)
-            err = model.transform(valid_rows).agg(rmse("overall", "prediction")).first()[0]
-            scores.append((depth, float(err)))
-            models.append(model)
+        deep = fit_tree(with_vector(parts.where(F.col("part") == "fit")), max(depths), seed)
+        nodes = tree_nodes(spark, deep, new_folder(spark, "depth-sweep"))
+        errors = (parts.where(F.col("part") == "valid")
+                  .agg(*[rmse("overall", tree_expression(nodes, "features", d)).alias(str(d))
+                         for d in depths])
+                  .first())
     finally:
         parts.unpersist()
-    return scores, models
+    return [(d, float(errors[str(d)])) for d in depths], nodes
 
 
 def best_index(scores: list[tuple[int, float]]) -> int:
@@ -122,12 +125,12 @@ def depth_validation_scores(train: DataFrame, seed: int = SEED) -> DataFrame:
 def rating_model_tuning(train: DataFrame, test: DataFrame, seed: int = SEED) -> DataFrame:
     """Choose a depth on validation rows; report the validation errors and the chosen tree's
     test RMSE (the chosen tree is the one trained on the fitting rows, not refitted)."""
-    scores, models = depth_sweep(train, seed)
-    chosen = best_index(scores)
-    scored = models[chosen].transform(with_vector(test))
-    cols = [rmse("overall", "prediction").alias("test_rmse")]
+    scores, nodes = depth_sweep(train, seed)
+    chosen_depth = scores[best_index(scores)][0]
+    prediction = tree_expression(nodes, "features", chosen_depth)
+    cols = [rmse("overall", prediction).alias("test_rmse")]
     cols += [F.lit(err).alias(f"valid_rmse_depth_{d}") for d, err in scores]
-    return scored.agg(*cols)
+    return test.agg(*cols)
 
 
 MEAN_PREDICTOR_RMSE_SQL = """

@@ -234,3 +234,21 @@ def test_neighbors_skip_unusable_vectors(spark):
     assert {r.neighbor_id for r in got} <= {1, 2, 3}
     first = {r.vec_id: r.neighbor_id for r in got if r.rank == 1}
     assert first[1] == 2 and first[2] == 1
+
+
+def test_cut_deep_tree_equals_separately_fitted_trees(spark, sf001, tmp_path):
+    from pyspark.sql import functions as F
+    from shoplens.operators.trees import tree_expression, tree_nodes
+    train = models.with_vector(models.split_parts(
+        spark.read.parquet(os.path.join(sf001, "rating_train.parquet"))))
+    fit_rows = train.where(F.col("part") == "fit")
+    valid_rows = train.where(F.col("part") == "valid")
+    nodes = tree_nodes(spark, models.fit_tree(fit_rows, 12), str(tmp_path))
+    scores = dict(models.depth_sweep(
+        spark.read.parquet(os.path.join(sf001, "rating_train.parquet")))[0])
+    for depth in (5, 7, 9, 12):
+        scored = models.fit_tree(fit_rows, depth).transform(valid_rows).withColumn(
+            "cut", tree_expression(nodes, "features", depth))
+        assert scored.where(F.col("prediction") != F.col("cut")).count() == 0
+        direct = scored.agg(F.sqrt(F.avg((F.col("overall") - F.col("prediction")) ** 2))).first()[0]
+        assert scores[depth] == pytest.approx(direct, rel=1e-12)
