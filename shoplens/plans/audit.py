@@ -27,6 +27,8 @@ from shoplens.functions.missing import (is_missing_text, is_present_number, nan_
                                         text_or_null, text_to_double)
 from shoplens.functions.stats import round_half_even
 from shoplens.operators.moments import pooled_pearson, review_moments
+from shoplens.operators.relational import (describe_numeric, has_any_row, null_percentages,
+                                           orphan_rows, sort_by_count)
 from shoplens.sources.literal import literal_is_bad, with_parsed_literals
 from shoplens.sources.sinks import write_table
 
@@ -116,16 +118,10 @@ def missing_value_report(reviews: DataFrame, product_text: DataFrame,
     One aggregation per table computes every column's share at once; the one-row result is then
     unpivoted to (table_name, column_name, pct_missing).
     """
-    parts = []
-    for table_name, df in zip(names, (reviews, product_text)):
-        shares = df.agg(*[
-            (F.avg(_is_missing(df, c).cast("double")) * 100).alias(c) for c in df.columns])
-        long = shares.select(F.explode(F.array(*[
-            F.struct(F.lit(c).alias("column_name"), F.col(c).alias("pct"))
-            for c in df.columns])).alias("e"))
-        parts.append(long.select(F.lit(table_name).alias("table_name"), "e.column_name",
-                                 round_half_even("e.pct").alias("pct_missing")))
-    return parts[0].unionByName(parts[1])
+    parts = [null_percentages(df, _is_missing, table_name)
+             for table_name, df in zip(names, (reviews, product_text))]
+    return (parts[0].unionByName(parts[1])
+            .select("table_name", "column_name", round_half_even("pct").alias("pct_missing")))
 
 
 def _catalog_key(product_text: DataFrame) -> DataFrame:
@@ -149,15 +145,10 @@ def price_rating_correlation(reviews: DataFrame, product_text: DataFrame) -> Dat
 
 def price_distribution(product_text: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Mean, sample std, approximate median, min and max of present prices, rounded."""
-    prices = product_text.select(_number(product_text, "price").alias("price")) \
-        .where(F.col("price").isNotNull())
-    return prices.agg(
-        round_half_even(F.avg("price")).alias("mean"),
-        round_half_even(F.stddev_samp("price")).alias("std"),
-        round_half_even(F.percentile_approx("price", 0.5, accuracy)).alias("median"),
-        round_half_even(F.min("price")).alias("min"),
-        round_half_even(F.max("price")).alias("max"),
-    )
+    prices = product_text.select(_number(product_text, "price").alias("price"))
+    stats = describe_numeric(prices, "price", exact=False, accuracy=accuracy)
+    return stats.select(*[round_half_even(c).alias(c)
+                          for c in ("mean", "std", "median", "min", "max")])
 
 
 def super_category_counts(product_text: DataFrame) -> DataFrame:
@@ -165,20 +156,15 @@ def super_category_counts(product_text: DataFrame) -> DataFrame:
     parsed = with_parsed_literals(product_text.select("categories"),
                                   {"categories": NESTED_SHAPES["categories"]})
     top = F.get(F.get("parsed_categories", 0), 0)
-    return (parsed.select(F.coalesce(top, F.lit("")).alias("super_category"))
-            .groupBy("super_category").agg(F.count(F.lit(1)).alias("n_products"))
-            .orderBy(F.desc("n_products"), F.asc("super_category")))
-
-
-def _any_row(df: DataFrame) -> DataFrame:
-    """One row: 1 if ``df`` has any row, else 0 (stops at the first row found)."""
-    return df.limit(1).agg(F.count(F.lit(1)).alias("has_dangling"))
+    counts = (parsed.select(F.coalesce(top, F.lit("")).alias("super_category"))
+              .groupBy("super_category").agg(F.count(F.lit(1)).alias("n_products")))
+    return sort_by_count(counts, "n_products", "super_category")
 
 
 def dangling_review_check(reviews: DataFrame, product_text: DataFrame) -> DataFrame:
     """1 if some review names a product missing from the export (a missing key counts)."""
-    keys = (reviews.select(text_or_null("asin").alias("key")).distinct())
-    return _any_row(keys.join(_catalog_key(product_text), "key", "left_anti"))
+    keys = reviews.select(text_or_null("asin").alias("key")).distinct()
+    return has_any_row(orphan_rows(keys, _catalog_key(product_text), "key", "key"))
 
 
 def dangling_related_check(product_text: DataFrame) -> DataFrame:
@@ -188,7 +174,7 @@ def dangling_related_check(product_text: DataFrame) -> DataFrame:
                                   {"related": NESTED_SHAPES["related"]})
     elements = (parsed.select(F.explode(F.map_values("parsed_related")).alias("dsts"))
                 .select(F.explode("dsts").alias("key")).distinct())
-    return _any_row(elements.join(_catalog_key(product_text), "key", "left_anti"))
+    return has_any_row(orphan_rows(elements, _catalog_key(product_text), "key", "key"))
 
 
 def read_export_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.missing import is_present_number, nan_to_null
 from shoplens.functions.nested import category_or_unknown, top_category
-from shoplens.operators.edges import relation_edges
+from shoplens.operators.relational import describe_numeric
 
 # Relative error of the approximate quantiles: 1 / accuracy. 1e-4 keeps ranks well inside the
 # 0.1% band the reports promise while the sketch stays a few kilobytes per group.
@@ -109,15 +109,9 @@ def price_distribution_exact(products: DataFrame) -> DataFrame:
     The exact median keeps one counter per distinct price, so its state grows with distinct
     prices, not rows.
     """
-    priced = products.where(is_present_number("price")).select("price")
-    return priced.agg(
-        F.avg("price").alias("mean"),
-        F.stddev_samp("price").alias("std"),
-        F.median("price").alias("median"),
-        F.min("price").alias("min"),
-        F.max("price").alias("max"),
-        F.count(F.lit(1)).alias("n_priced"),
-    )
+    stats = describe_numeric(products.select(nan_to_null("price").alias("price")), "price",
+                             exact=True)
+    return stats.select("mean", "std", "median", "min", "max", F.col("n").alias("n_priced"))
 
 
 DECILES = [0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]

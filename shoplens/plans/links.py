@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from shoplens.functions.missing import is_present_number, nan_to_null
 from shoplens.functions.nested import category_or_unknown
 from shoplens.operators.edges import relation_edges, relation_links
+from shoplens.operators.relational import orphan_rows
 
 ALSO_VIEWED = "also_viewed"
 
@@ -98,8 +99,7 @@ def edges(products: DataFrame) -> DataFrame:
 
 def orphan_links(products: DataFrame) -> DataFrame:
     """Links whose target is on no catalogue row (a NULL target is an orphan)."""
-    links = relation_edges(products)
-    return (links.join(catalog_keys(products), links.dst == F.col("asin"), "left_anti")
+    return (orphan_rows(relation_edges(products), products, "dst", "asin")
             .select("src", "relation", "position", "dst"))
 
 

@@ -10,17 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.functions.missing import nan_to_null
+from shoplens.operators.relational import group_mean_count
 from shoplens.functions.stats import pearson
 from shoplens.functions.nested import best_sales_rank
 
 
 def review_rating_stats(reviews: DataFrame) -> DataFrame:
     """Per non-null review key: meanRating (NaN as NULL) and countRating (non-null ratings)."""
-    rating = nan_to_null("overall")
-    return (reviews.where(F.col("asin").isNotNull())
-            .groupBy("asin")
-            .agg(F.avg(rating).alias("meanRating"), F.count(rating).alias("countRating")))
+    return (group_mean_count(reviews, "asin", "overall")
+            .withColumnRenamed("mean", "meanRating").withColumnRenamed("count", "countRating"))
 
 
 def product_rating_stats(reviews: DataFrame, products: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from shoplens.functions.missing import is_present_number, nan_to_null
 from shoplens.functions.nested import category_or_unknown
 from shoplens.operators.moments import pooled_pearson, pooled_rating_aggs, review_moments
+from shoplens.operators.relational import orphan_rows
 
 REVIEW_COLUMNS = ["reviewerID", "asin", "reviewerName", "helpful", "reviewText", "overall",
                   "summary", "unixReviewTime", "reviewTime"]
@@ -36,8 +37,7 @@ def stars(overall: str | Column = "overall") -> Column:
 
 def orphan_reviews(reviews: DataFrame, products: DataFrame) -> DataFrame:
     """Reviews whose key matches no catalogue row (NULL keys included)."""
-    keys = products.select(F.col("asin").alias("key")).where(F.col("key").isNotNull()).distinct()
-    return (reviews.join(keys, reviews.asin == keys.key, "left_anti")
+    return (orphan_rows(reviews, products, "asin", "asin")
             .select("reviewerID", "asin", "overall", "unixReviewTime"))
 
 
