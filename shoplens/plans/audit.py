@@ -30,6 +30,7 @@ from shoplens.operators.moments import pooled_pearson, review_moments
 from shoplens.operators.relational import (describe_numeric, has_any_row, null_percentages,
                                            orphan_rows, sort_by_count)
 from shoplens.sources.literal import literal_is_bad, with_parsed_literals
+from shoplens.session import new_folder
 from shoplens.sources.sinks import write_table
 
 QUANTILE_ACCURACY = 10_000
@@ -59,13 +60,30 @@ def _number(df: DataFrame, name: str) -> Column:
     return nan_to_null(name)
 
 
+PARSED = "parsed_"
+
+
+def _ensure_parsed(product_text: DataFrame, names: list[str]) -> DataFrame:
+    """The table with ``parsed_<name>`` for each named nested column, parsing only those not
+    parsed already (a staged export carries them, so no literal is parsed twice)."""
+    missing = {n: NESTED_SHAPES[n] for n in names
+               if n in product_text.columns and PARSED + n not in product_text.columns}
+    if not missing:
+        return product_text
+    return with_parsed_literals(product_text, missing, prefix=PARSED)
+
+
+def _raw_columns(df: DataFrame) -> DataFrame:
+    """The export's own columns, without parsed copies."""
+    return df.select(*[c for c in df.columns if not c.startswith(PARSED)])
+
+
 def _parse_stage(product_text: DataFrame) -> DataFrame:
     """Raw text columns plus each nested column parsed once, under ``parsed_<name>``.
 
     Flags and typed values are both derived from this stage, so no literal is parsed twice.
     """
-    shapes = {n: s for n, s in NESTED_SHAPES.items() if n in product_text.columns}
-    return with_parsed_literals(product_text, shapes, prefix="parsed_")
+    return _ensure_parsed(product_text, list(NESTED_SHAPES))
 
 
 def _bad_flags(columns: list[str]) -> dict[str, Column]:
@@ -118,7 +136,7 @@ def missing_value_report(reviews: DataFrame, product_text: DataFrame,
     One aggregation per table computes every column's share at once; the one-row result is then
     unpivoted to (table_name, column_name, pct_missing).
     """
-    parts = [null_percentages(df, _is_missing, table_name)
+    parts = [null_percentages(_raw_columns(df), _is_missing, table_name)
              for table_name, df in zip(names, (reviews, product_text))]
     return (parts[0].unionByName(parts[1])
             .select("table_name", "column_name", round_half_even("pct").alias("pct_missing")))
@@ -153,9 +171,8 @@ def price_distribution(product_text: DataFrame, accuracy: int = QUANTILE_ACCURAC
 
 def super_category_counts(product_text: DataFrame) -> DataFrame:
     """Rows per top-level category ('' for a missing or unreadable one), largest first."""
-    parsed = with_parsed_literals(product_text.select("categories"),
-                                  {"categories": NESTED_SHAPES["categories"]})
-    top = F.get(F.get("parsed_categories", 0), 0)
+    parsed = _ensure_parsed(product_text, ["categories"])
+    top = F.get(F.get(PARSED + "categories", 0), 0)
     counts = (parsed.select(F.coalesce(top, F.lit("")).alias("super_category"))
               .groupBy("super_category").agg(F.count(F.lit(1)).alias("n_products")))
     return sort_by_count(counts, "n_products", "super_category")
@@ -170,9 +187,8 @@ def dangling_review_check(reviews: DataFrame, product_text: DataFrame) -> DataFr
 def dangling_related_check(product_text: DataFrame) -> DataFrame:
     """1 if some related-list element names a product missing from the export (None counts);
     rows whose related text is missing or unreadable are skipped."""
-    parsed = with_parsed_literals(product_text.select("related"),
-                                  {"related": NESTED_SHAPES["related"]})
-    elements = (parsed.select(F.explode(F.map_values("parsed_related")).alias("dsts"))
+    parsed = _ensure_parsed(product_text, ["related"])
+    elements = (parsed.select(F.explode(F.map_values(PARSED + "related")).alias("dsts"))
                 .select(F.explode("dsts").alias("key")).distinct())
     return has_any_row(orphan_rows(elements, _catalog_key(product_text), "key", "key"))
 
@@ -220,10 +236,25 @@ def catalog_audit_frames(reviews: DataFrame, product_text: DataFrame) -> DataFra
     return out.select("question", "item", F.col("value").cast("double").alias("value"))
 
 
+def stage_exports(spark: SparkSession, reviews_csv: str,
+                  products_csv: str) -> tuple[DataFrame, DataFrame]:
+    """Read each CSV export once and keep it as Parquet in a fresh folder of the work folder,
+    the product export with its nested text already parsed.
+
+    The six questions then read only the columns they need from columnar copies instead of
+    re-reading and re-parsing the CSV text for each question; the written copies also cut the
+    lineage, so a lost executor never sends a question back to the CSV files.
+    """
+    folder = new_folder(spark, "catalog-audit")
+    reviews_path, products_path = f"{folder}/reviews", f"{folder}/products"
+    read_export_csv(spark, reviews_csv).write.parquet(reviews_path)
+    _parse_stage(read_export_csv(spark, products_csv)).write.parquet(products_path)
+    return spark.read.parquet(reviews_path), spark.read.parquet(products_path)
+
+
 def catalog_audit(spark: SparkSession, reviews_csv: str, products_csv: str) -> DataFrame:
     """Read both CSV exports and answer the six questions as (question, item, value) rows."""
-    return catalog_audit_frames(read_export_csv(spark, reviews_csv),
-                                read_export_csv(spark, products_csv))
+    return catalog_audit_frames(*stage_exports(spark, reviews_csv, products_csv))
 
 
 def audit_document(answers: DataFrame, elapsed_seconds: float) -> DataFrame:
@@ -259,8 +290,8 @@ def write_audit_document(spark: SparkSession, reviews_csv: str, products_csv: st
     hundred rows at most, so they are cached once and reused by both the timing and the write.
     """
     start = time.perf_counter()
-    products = read_export_csv(spark, products_csv)
-    answers = catalog_audit_frames(read_export_csv(spark, reviews_csv), products).cache()
+    reviews, products = stage_exports(spark, reviews_csv, products_csv)
+    answers = catalog_audit_frames(reviews, products).cache()
     answers.count()
     elapsed = time.perf_counter() - start
     (audit_document(answers, elapsed).coalesce(1).write.mode("overwrite")
