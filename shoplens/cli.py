@@ -18,9 +18,9 @@ import json
 import sys
 
 from shoplens import jobs
-from shoplens.plans import audit
+from shoplens.plans import audit, features
 from shoplens.session import build_session
-from shoplens.sources.sinks import save_record, write_keyed_table, write_table
+from shoplens.sources.sinks import path_exists, save_record, write_keyed_table, write_table
 
 # Reports saved as named records.
 RECORDS = {
@@ -44,9 +44,29 @@ def job_names() -> list[str]:
             if fn.__module__ == jobs.__name__ and not name.startswith("_")]
 
 
+# Jobs that read the processed title/category table when an earlier run has written it.
+READS_PROCESSED = {"title_synonyms": features.title_synonyms,
+                   "category_encoding_summary": features.category_encoding_summary}
+
+
+def _written_processed(spark, out_dir: str | None):
+    if out_dir is None:
+        return None
+    path = f"{out_dir.rstrip('/')}/processed_products"
+    return spark.read.parquet(path) if path_exists(spark, path) else None
+
+
 def run_job(spark, name: str, data_dir: str, out_dir: str | None) -> str | None:
-    """Run one job; save its result under ``out_dir`` when given. Returns the saved path."""
-    df = getattr(jobs, name)(spark, data_dir)
+    """Run one job; save its result under ``out_dir`` when given. Returns the saved path.
+
+    Word-vector and category-encoding jobs read ``<out_dir>/processed_products`` when a
+    previous ``run processed_products`` wrote it.
+    """
+    processed = _written_processed(spark, out_dir) if name in READS_PROCESSED else None
+    if processed is not None:
+        df = READS_PROCESSED[name](processed)
+    else:
+        df = getattr(jobs, name)(spark, data_dir)
     if out_dir is None:
         df.show(20, truncate=False)
         return None

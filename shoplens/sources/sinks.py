@@ -11,6 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
+def path_exists(spark, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS or object store)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path))
+
+
 def record_path(out_dir: str, name: str) -> str:
     return f"{out_dir.rstrip('/')}/{name}"
 

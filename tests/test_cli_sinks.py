@@ -35,3 +35,17 @@ def test_job_list_covers_every_job():
     names = cli.job_names()
     assert "rating_summary" in names and "review_stream_dedup" in names
     assert all(not n.startswith("_") for n in names)
+
+
+def test_title_and_category_jobs_read_the_written_processed_table(spark, sf001, tmp_path):
+    out = str(tmp_path / "results")
+    processed = cli.run_job(spark, "processed_products", sf001, out)
+    assert spark.read.parquet(processed).count() == 1008
+    path = cli.run_job(spark, "category_encoding_summary", sf001, out)
+    from_table = {(r.vector, r.position): r.value for r in spark.read.json(path).collect()}
+    direct = {(r.vector, r.position): r.value
+              for r in jobs.category_encoding_summary(spark, sf001).collect()}
+    onehot = {k: v for k, v in direct.items() if k[0] == "onehot"}
+    assert {k: v for k, v in from_table.items() if k[0] == "onehot"} == onehot
+    synonyms = cli.run_job(spark, "title_synonyms", sf001, out)
+    assert spark.read.json(synonyms).count() > 0
