@@ -427,8 +427,12 @@ def review_stream_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streamed reviews naming no catalogue product, as diverted to the quarantine folder."""
     out, checkpoint = _stream_folders(spark, "review-stream-orphans")
     stream = streams.review_stream(spark, tables.table_path(data_dir, "reviews"))
-    streams.start_orphan_split(stream, tables.products(spark, data_dir), f"{out}/quarantine",
-                               f"{out}/clean", checkpoint).awaitTermination()
+    keys = streams.catalog_key_table(tables.products(spark, data_dir))
+    try:
+        streams.start_orphan_split(stream, keys, f"{out}/quarantine", f"{out}/clean",
+                                   checkpoint).awaitTermination()
+    finally:
+        keys.unpersist()
     return (streams.read_batches(spark, f"{out}/quarantine")
             .select("reviewerID", "asin", "overall", "unixReviewTime"))
 

@@ -143,6 +143,7 @@ def top_reviewed_products(reviews: DataFrame, k: int = 20) -> DataFrame:
               .agg(F.count(F.lit(1)).alias("n_reviews"),
                    F.avg(nan_to_null("overall")).alias("mean_rating")))
     top = counts.orderBy(F.desc("n_reviews"), F.asc("asin")).limit(k)
+    # Numbering the k rows left after the limit.
     rank = F.row_number().over(Window.orderBy(F.desc("n_reviews"), F.asc("asin")))
     return top.select(rank.alias("rank"), "asin", "n_reviews", "mean_rating")
 

@@ -19,6 +19,7 @@ and writes in a way that survives restarts and lost executors:
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -130,16 +131,29 @@ def start_dedup(stream: DataFrame, output: str, checkpoint: str,
     return _run(writer, checkpoint, available_now)
 
 
-def start_orphan_split(stream: DataFrame, products: DataFrame, quarantine: str, clean: str,
+def catalog_key_table(products: DataFrame) -> DataFrame:
+    """Distinct catalogue keys, hash-partitioned by key and persisted for the life of a stream.
+
+    The catalogue is fixed while the stream runs, so its keys are computed once. Being already
+    partitioned by key into the session's shuffle-partition count, they need no shuffle per
+    micro-batch: only the batch side moves. Release with ``unpersist`` when the stream stops.
+    """
+    spark = products.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return (products.select(F.col("asin").alias("key")).where(F.col("key").isNotNull())
+            .repartition(partitions, "key")
+            .dropDuplicates(["key"])
+            .withColumn("known", F.lit(True))
+            .persist(StorageLevel.MEMORY_AND_DISK))
+
+
+def start_orphan_split(stream: DataFrame, keys: DataFrame, quarantine: str, clean: str,
                        checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Divert reviews naming no catalogue product to ``quarantine``; pass the rest to ``clean``.
 
-    The catalogue is fixed while the stream runs. Each batch is joined once with the distinct
-    catalogue keys (NULL review keys never match) and both parts are written under the batch id.
+    ``keys`` is :func:`catalog_key_table` of the catalogue. Each batch is joined once with it
+    (NULL review keys never match) and both parts are written under the batch id.
     """
-    keys = (products.select(F.col("asin").alias("key")).where(F.col("key").isNotNull())
-            .distinct().withColumn("known", F.lit(True)))
-
     def split(batch: DataFrame, batch_id: int) -> None:
         marked = (batch.join(keys, batch.asin == keys.key, "left")
                   .select(*REVIEW_COLUMNS, F.coalesce("known", F.lit(False)).alias("known")))

@@ -96,13 +96,14 @@ def test_dedup_drops_repeats_within_one_batch(spark, tmp_path):
 
 def test_orphan_split_survives_restart(spark, sf001, review_files, tmp_path):
     quarantine, clean = str(tmp_path / "quarantine"), str(tmp_path / "clean")
-    products = tables.products(spark, sf001)
+    keys = streams.catalog_key_table(tables.products(spark, sf001))
 
     def start(source, checkpoint):
         stream = streams.review_stream(spark, source, max_files_per_trigger=1)
-        return streams.start_orphan_split(stream, products, quarantine, clean, checkpoint)
+        return streams.start_orphan_split(stream, keys, quarantine, clean, checkpoint)
 
     _run_in_two_parts(review_files, tmp_path, start)
+    keys.unpersist()
     got = spark_rows(streams.read_batches(spark, quarantine)
                      .select("reviewerID", "asin", "overall", "unixReviewTime"))
     assert_rows_match(got, duck(streams.REVIEW_STREAM_ORPHANS_SQL, sf001))
