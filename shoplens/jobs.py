@@ -447,3 +447,15 @@ def product_best_sales_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 def relation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per relation: mean target price and link count summarised over linking products."""
     return links.relation_summary(tables.products(spark, data_dir))
+
+
+def review_stream_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews and mean rating per top-level category and review day, as reviews stream in."""
+    out, checkpoint = _stream_folders(spark, "review-stream-category-counts")
+    stream = streams.review_stream(spark, tables.table_path(data_dir, "reviews"))
+    categories = streams.catalog_category_table(tables.products(spark, data_dir))
+    try:
+        streams.start_category_daily_counts(stream, categories, out, checkpoint).awaitTermination()
+    finally:
+        categories.unpersist()
+    return streams.category_daily_counts_table(spark, out)

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoplens.functions.missing import nan_to_null
+from shoplens.functions.nested import category_or_unknown
 from shoplens.plans.reviews import REVIEW_COLUMNS, review_day
 from shoplens.sources.tables import REVIEWS_SCHEMA
 
@@ -115,6 +116,48 @@ def product_stats_table(spark: SparkSession, table: str) -> DataFrame:
                           "last_review")
 
 
+def catalog_category_table(products: DataFrame) -> DataFrame:
+    """Per (catalogue key, top-level category): how many catalogue rows carry it, partitioned by
+    key and persisted for the life of a stream (the catalogue is fixed while it runs)."""
+    spark = products.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return (products.where(F.col("asin").isNotNull())
+            .select(F.col("asin").alias("key"),
+                    category_or_unknown("categories").alias("category"))
+            .repartition(partitions, "key")
+            .groupBy("key", "category").agg(F.count(F.lit(1)).alias("catalog_rows"))
+            .persist(StorageLevel.MEMORY_AND_DISK))
+
+
+def start_category_daily_counts(stream: DataFrame, categories: DataFrame, table: str,
+                                checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Keep per (top-level category, review day) counts and rating sums up to date.
+
+    A review counts once per catalogue row of its product (reviews of unknown products drop
+    out); ``categories`` is :func:`catalog_category_table`, joined to the stream as a static
+    side, so a product repeated in the catalogue multiplies counts, not rows.
+    """
+    rating = nan_to_null("overall")
+    rows = F.col("catalog_rows")
+    paired = stream.join(categories, stream.asin == categories.key, "inner")
+    counts = (paired.groupBy("category", review_day().alias("day"))
+              .agg(F.sum(rows).alias("n_reviews"),
+                   F.sum(F.when(rating.isNotNull(), rows).otherwise(F.lit(0))).alias("n_rated"),
+                   F.sum(rating * rows).alias("sum_rating")))
+    writer = counts.writeStream.outputMode("update").foreachBatch(upsert_batches(table))
+    return _run(writer, checkpoint, available_now)
+
+
+def category_daily_counts_table(spark: SparkSession, table: str) -> DataFrame:
+    """The per (category, day) results: category, day, n_reviews, n_rated, mean_rating."""
+    versions = spark.read.parquet(table)
+    cols = [c for c in versions.columns if c != "batch"]
+    current = (versions.groupBy("category", "day")
+               .agg(F.max_by(F.struct(*cols), F.col("batch")).alias("r")).select("r.*"))
+    return current.select("category", "day", "n_reviews", "n_rated",
+                          F.try_divide(F.col("sum_rating"), F.col("n_rated")).alias("mean_rating"))
+
+
 def review_digest() -> F.Column:
     """SHA-256 of a review's nine columns; equal rows (NULL = NULL, NaN = NaN) share a digest."""
     return F.sha2(F.to_json(F.struct(*REVIEW_COLUMNS)), 256)
@@ -201,3 +244,16 @@ REVIEW_STREAM_ORPHANS_SQL = """
 SELECT reviewerID, asin, overall, unixReviewTime FROM reviews r
 WHERE asin IS NULL OR NOT EXISTS (SELECT 1 FROM products p WHERE p.asin = r.asin)
 """
+
+_CATEGORY = ("CASE WHEN p.categories[1][1] IS NULL OR p.categories[1][1] = '' THEN 'unknown' "
+             "ELSE p.categories[1][1] END")
+
+REVIEW_STREAM_CATEGORY_COUNTS_SQL = f"""
+SELECT {_CATEGORY} AS category,
+       DATE '1970-01-01' + CAST(floor(r.unixReviewTime / 86400) AS INTEGER) AS day,
+       count(*)::BIGINT AS n_reviews,
+       count(CASE WHEN NOT isnan(r.overall) THEN r.overall END)::BIGINT AS n_rated,
+       avg(CASE WHEN NOT isnan(r.overall) THEN r.overall END) AS mean_rating
+FROM reviews r JOIN products p ON r.asin = p.asin
+GROUP BY 1, 2
+"""

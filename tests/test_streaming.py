@@ -109,3 +109,17 @@ def test_orphan_split_survives_restart(spark, sf001, review_files, tmp_path):
     assert_rows_match(got, duck(streams.REVIEW_STREAM_ORPHANS_SQL, sf001))
     total = tables.reviews(spark, sf001).count()
     assert streams.read_batches(spark, clean).count() + len(got) == total
+
+
+def test_category_daily_counts_survive_restart(spark, sf001, review_files, tmp_path):
+    table = str(tmp_path / "category-daily")
+    categories = streams.catalog_category_table(tables.products(spark, sf001))
+
+    def start(source, checkpoint):
+        stream = streams.review_stream(spark, source, max_files_per_trigger=1)
+        return streams.start_category_daily_counts(stream, categories, table, checkpoint)
+
+    _run_in_two_parts(review_files, tmp_path, start)
+    categories.unpersist()
+    got = spark_rows(streams.category_daily_counts_table(spark, table))
+    assert_rows_match(got, duck(streams.REVIEW_STREAM_CATEGORY_COUNTS_SQL, sf001))
