@@ -50,6 +50,23 @@ SHAPES = {
     "map<string,array<string>>": f"\\{{(?:S:{_LN}(?:,S:{_LN})*,?)?\\}}",
 }
 
+# Whole-value grammars for plain literals: strings without backslashes, decimal integers, no
+# None, no u prefix, no trailing comma. Such text is also valid single-quoted JSON, so it is read
+# by ``from_json`` directly; anything else takes the token path.
+_WS = r"[ \t\n\r]*"
+_PLAIN_STRING = r"""(?:'[^'\\\n]*'|"[^"\\\n]*")"""
+_PLAIN_LIST = f"\\[{_WS}(?:{_PLAIN_STRING}{_WS}(?:,{_WS}{_PLAIN_STRING}{_WS})*)?\\]"
+PLAIN_SHAPES = {
+    "array<array<string>>":
+        f"^{_WS}\\[{_WS}(?:{_PLAIN_LIST}{_WS}(?:,{_WS}{_PLAIN_LIST}{_WS})*)?\\]{_WS}$",
+    "map<string,int>":
+        f"^{_WS}\\{{{_WS}(?:{_PLAIN_STRING}{_WS}:{_WS}-?[0-9]+{_WS}"
+        f"(?:,{_WS}{_PLAIN_STRING}{_WS}:{_WS}-?[0-9]+{_WS})*)?\\}}{_WS}$",
+    "map<string,array<string>>":
+        f"^{_WS}\\{{{_WS}(?:{_PLAIN_STRING}{_WS}:{_WS}{_PLAIN_LIST}{_WS}"
+        f"(?:,{_WS}{_PLAIN_STRING}{_WS}:{_WS}{_PLAIN_LIST}{_WS})*)?\\}}{_WS}$",
+}
+
 SPARK_TYPES = {
     "array<array<string>>": T.ArrayType(T.ArrayType(T.StringType())),
     "map<string,int>": T.MapType(T.StringType(), T.IntegerType()),
@@ -141,14 +158,21 @@ def with_parsed_literals(df: DataFrame, shapes: dict[str, str],
     parsed into the declared shape, NULL when missing, malformed or mis-shaped.
 
     Shapes are ``array<array<string>>``, ``map<string,int>`` and ``map<string,array<string>>``.
-    Each step is its own projection, so intermediate arrays are computed once per row and
-    referenced, never recomputed inside the per-token lambdas.
+    Plain values (the common case) are checked by one whole-value regex and read by
+    ``from_json`` directly; only the rest are tokenized. Each step is its own projection, so
+    intermediate arrays are computed once per row and referenced, never recomputed inside the
+    per-token lambdas.
     """
     names = list(shapes)
+    plain = {n: f"__plain_{n}" for n in names}
     tok = {n: f"__tok_{n}" for n in names}
     cls = {n: f"__cls_{n}" for n in names}
     raw = {n: f"__raw_{n}" for n in names}
-    staged = df.select("*", *[tokens(F.col(n)).alias(tok[n]) for n in names])
+    json_options = {"allowUnquotedControlChars": "true"}
+    staged = df.select("*", *[(~is_missing_text(n) & F.col(n).rlike(PLAIN_SHAPES[shapes[n]]))
+                              .alias(plain[n]) for n in names])
+    staged = staged.select("*", *[F.when(~F.col(plain[n]), tokens(F.col(n))).alias(tok[n])
+                                  for n in names])
     staged = staged.select("*", *[F.transform(tok[n], _token_class).alias(cls[n])
                                   for n in names])
     parsed_raw = []
@@ -157,8 +181,11 @@ def with_parsed_literals(df: DataFrame, shapes: dict[str, str],
         json = F.array_join(F.transform(
             toks, lambda t, i: _json_token(t, F.get(classes, i), F.get(toks, i + 1))), "")
         well_formed = F.array_join(classes, "").rlike("^" + SHAPES[shapes[n]] + "$")
-        value = F.from_json(json, SPARK_TYPES[shapes[n]], {"allowUnquotedControlChars": "true"})
-        parsed_raw.append(F.when(~is_missing_text(n) & well_formed, value).alias(raw[n]))
+        value_type = SPARK_TYPES[shapes[n]]
+        parsed_raw.append(
+            F.when(F.col(plain[n]), F.from_json(F.col(n), value_type, json_options))
+            .when(~is_missing_text(n) & well_formed, F.from_json(json, value_type, json_options))
+            .alias(raw[n]))
     staged = staged.select("*", *parsed_raw)
     final = [(_keep_last_key(F.col(raw[n])) if shapes[n].startswith("map") else F.col(raw[n]))
              .alias(prefix + n) for n in names]
