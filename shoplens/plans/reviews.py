@@ -215,18 +215,22 @@ def review_dedup(reviews: DataFrame) -> DataFrame:
     return reviews.select(*REVIEW_COLUMNS).distinct()
 
 
+def review_digest() -> Column:
+    """SHA-256 of a review's nine columns; identical rows (NULL = NULL, NaN = NaN) share it."""
+    return F.sha2(F.to_json(F.struct(*REVIEW_COLUMNS)), 256)
+
+
 def repeat_reviews(reviews: DataFrame) -> DataFrame:
     """(reviewer, product) pairs with two or more distinct review rows.
 
-    Rows are hash-partitioned once by (reviewer, product); that placement already satisfies
-    the full-row deduplication and the per-pair grouping, so the plan shuffles only once.
+    Distinct rows are counted by their digest inside one grouping by (reviewer, product); the
+    distinct counts are pre-aggregated on both shuffles, so even a copy group holding a large
+    share of all rows collapses map-side. First and last times are unaffected by copies.
     """
     rating = nan_to_null("overall")
-    placed = (reviews.where(F.col("asin").isNotNull()).select(*REVIEW_COLUMNS)
-              .repartition("reviewerID", "asin"))
-    return (placed.distinct()
+    return (reviews.where(F.col("asin").isNotNull())
             .groupBy("reviewerID", "asin")
-            .agg(F.count(F.lit(1)).alias("n_versions"),
+            .agg(F.count_distinct(review_digest()).alias("n_versions"),
                  F.count_distinct(rating).alias("n_ratings"),
                  F.min("unixReviewTime").alias("first_time"),
                  F.max("unixReviewTime").alias("last_time"))

@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoplens.functions.missing import nan_to_null
 from shoplens.functions.nested import category_or_unknown
-from shoplens.plans.reviews import REVIEW_COLUMNS, review_day
+from shoplens.plans.reviews import REVIEW_COLUMNS, review_day, review_digest
 from shoplens.sources.tables import REVIEWS_SCHEMA
 
 
@@ -158,11 +158,6 @@ def category_daily_counts_table(spark: SparkSession, table: str) -> DataFrame:
                           F.try_divide(F.col("sum_rating"), F.col("n_rated")).alias("mean_rating"))
 
 
-def review_digest() -> F.Column:
-    """SHA-256 of a review's nine columns; equal rows (NULL = NULL, NaN = NaN) share a digest."""
-    return F.sha2(F.to_json(F.struct(*REVIEW_COLUMNS)), 256)
-
-
 def start_dedup(stream: DataFrame, output: str, checkpoint: str,
                 available_now: bool = True) -> StreamingQuery:
     """Append each distinct review to ``output`` once, however often it is delivered."""
