@@ -40,24 +40,29 @@ def build_session(master: str | None = None, app_name: str = "shoplens",
     return builder.getOrCreate()
 
 
+# Fallback work folders of local sessions without a configured one, by application id.
+_LOCAL_WORK_DIRS: dict[str, str] = {}
+
+
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints, stream state and intermediate tables.
 
     Read from ``spark.checkpoint.dir``; a cluster must name a shared (distributed) folder there.
-    Only a local-mode session without the setting gets a fresh temporary folder, which is then
-    recorded in the session so later calls agree.
+    Only a local-mode session without the setting gets a fresh temporary folder (one per
+    application), which also becomes its RDD checkpoint folder.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
-        spark.sparkContext.setCheckpointDir(configured)
         return configured
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    context = spark.sparkContext
+    if not context.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-    folder = tempfile.mkdtemp(prefix="shoplens-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(os.path.join(folder, "rdd-checkpoints"))
-    return folder
+    app = context.applicationId
+    if app not in _LOCAL_WORK_DIRS:
+        folder = tempfile.mkdtemp(prefix="shoplens-")
+        context.setCheckpointDir(os.path.join(folder, "rdd-checkpoints"))
+        _LOCAL_WORK_DIRS[app] = folder
+    return _LOCAL_WORK_DIRS[app]
 
 
 def new_folder(spark: SparkSession, name: str) -> str:
