@@ -1,14 +1,15 @@
 """Generic table operators the reports are composed of.
 
-Each takes DataFrames and column names and returns a lazy DataFrame; all are single built-in
-plans (anti-joins, partial aggregations, generators), so they run unchanged at any scale.
+Each takes DataFrames and column names and returns a lazy DataFrame built from built-in plans
+(anti-joins, partial aggregations, generators), so they run unchanged at any scale; the one
+exception, :func:`exact_median`, runs a few bounded passes and returns a number.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.missing import nan_to_null
@@ -55,16 +56,56 @@ def null_percentages(df: DataFrame, is_missing: Callable[[DataFrame, str], Colum
             .select(F.lit(table_name).alias("table_name"), "e.column_name", "e.pct"))
 
 
+def exact_median(df: DataFrame, col: str, accuracy: int = 100_000) -> float | None:
+    """The exact interpolated median of the non-NULL values of ``col``, in bounded passes.
+
+    1. one pass: the row count and a quantile sketch (rank error ``1 / accuracy``) bracketing the
+       middle with a margin of ten times that error;
+    2. one pass: how many values fall below and inside the bracket, confirming that both middle
+       ranks lie inside it;
+    3. only the values inside the bracket (about 0.02% of them) are ranked exactly.
+
+    No task ever holds more than the bracket's slice; if the bracket check fails (the sketch
+    exceeding its bound tenfold), the plain exact aggregate is used instead.
+    """
+    values = df.select(F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull())
+    margin = 10.0 / accuracy
+    first = values.agg(F.count(F.lit(1)).alias("n"),
+                       F.percentile_approx("v", [max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)],
+                                           accuracy).alias("bracket")).first()
+    n = first["n"]
+    if n == 0:
+        return None
+    lo, hi = first["bracket"]
+    low_rank, high_rank = (n + 1) // 2, n // 2 + 1
+    inside = (F.col("v") >= lo) & (F.col("v") <= hi)
+    counts = values.agg(F.count_if(F.col("v") < lo).alias("below"),
+                        F.count_if(inside).alias("inside")).first()
+    below = counts["below"]
+    if not (below < low_rank and below + counts["inside"] >= high_rank):
+        return values.agg(F.median("v")).first()[0]
+    # Ranking within the slice: one ordered window over the bracket's values only.
+    rank = F.row_number().over(Window.orderBy("v")) + F.lit(below)
+    middle = (values.where(inside).select("v", rank.alias("rank"))
+              .where(F.col("rank").isin(low_rank, high_rank))
+              .agg(F.avg("v")).first()[0])
+    return float(middle)
+
+
 def describe_numeric(df: DataFrame, col: str, exact: bool = False,
                      accuracy: int = 10_000) -> DataFrame:
     """Mean, sample standard deviation, median, minimum, maximum and count of the non-NULL
     values of ``col`` (callers map NaN and other missing forms to NULL first).
 
-    ``exact`` gives the interpolated median (state grows with distinct values); otherwise a
-    mergeable quantile sketch with relative rank error ``1 / accuracy``.
+    ``exact`` gives the interpolated median from :func:`exact_median` (computed eagerly, in
+    bounded passes); otherwise a mergeable quantile sketch with relative rank error
+    ``1 / accuracy``.
     """
     values = df.select(F.col(col).alias("v")).where(F.col("v").isNotNull())
-    median = F.median("v") if exact else F.percentile_approx("v", 0.5, accuracy)
+    if exact:
+        median = F.lit(exact_median(values, "v")).cast("double")
+    else:
+        median = F.percentile_approx("v", 0.5, accuracy)
     return values.agg(F.avg("v").alias("mean"), F.stddev_samp("v").alias("std"),
                       median.alias("median"), F.min("v").alias("min"), F.max("v").alias("max"),
                       F.count(F.lit(1)).alias("n"))

@@ -56,3 +56,14 @@ def test_null_percentages_rounds_half_even(spark):
     vals = spark.createDataFrame([(v,) for v in values], "v double")
     expected = [float(np.round(v, 2)) for v in values]
     assert [r[0] for r in vals.select(round_half_even("v")).collect()] == expected
+
+
+@pytest.mark.parametrize("values", [[5.0], [1.0, 2.0], [3.0, 1.0, 2.0], [1.0, 1.0, 1.0, 9.0],
+                                    [2.0, 2.0, 2.0, 2.0, 2.0], [float(i % 97) for i in range(5001)]])
+def test_exact_median_matches_interpolated_median(spark, values):
+    df = spark.createDataFrame([(v,) for v in values] + [(None,)], "x double")
+    assert R.exact_median(df, "x") == pytest.approx(float(np.median(values)))
+
+
+def test_exact_median_of_nothing_is_null(spark):
+    assert R.exact_median(spark.createDataFrame([(None,)], "x double"), "x") is None
