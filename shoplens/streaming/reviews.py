@@ -68,6 +68,15 @@ def read_upserted(spark: SparkSession, table: str, key: str) -> DataFrame:
     return versions.groupBy(key).agg(latest.alias("r")).select("r.*")
 
 
+def compact_upserted(spark: SparkSession, table: str, key: str, target: str) -> str:
+    """Write the current version of every key of an upserted table to ``target`` (a new
+    folder), clustered by key. Readers can switch to the compacted copy and the stream can keep
+    appending batch folders to ``table``; nothing is deleted here."""
+    current = read_upserted(spark, table, key)
+    current.sortWithinPartitions(key).write.mode("errorifexists").parquet(target)
+    return target
+
+
 def _run(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     if available_now:

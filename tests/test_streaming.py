@@ -123,3 +123,17 @@ def test_category_daily_counts_survive_restart(spark, sf001, review_files, tmp_p
     categories.unpersist()
     got = spark_rows(streams.category_daily_counts_table(spark, table))
     assert_rows_match(got, duck(streams.REVIEW_STREAM_CATEGORY_COUNTS_SQL, sf001))
+
+
+def test_compacted_table_equals_latest_versions(spark, sf001, review_files, tmp_path):
+    table = str(tmp_path / "products")
+
+    def start(source, checkpoint):
+        stream = streams.review_stream(spark, source, max_files_per_trigger=2)
+        return streams.start_product_stats(stream, table, checkpoint)
+
+    _run_in_two_parts(review_files, tmp_path, start)
+    compacted = streams.compact_upserted(spark, table, "asin", str(tmp_path / "compacted"))
+    latest = streams.read_upserted(spark, table, "asin")
+    assert spark.read.parquet(compacted).exceptAll(latest).count() == 0
+    assert spark.read.parquet(compacted).count() == latest.count()
