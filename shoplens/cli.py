@@ -82,6 +82,10 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="shoplens", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[8]")
+    parser.add_argument("--shuffle-partitions", type=int, default=None,
+                        help="shuffle partitions (see shoplens.session.shuffle_partitions_for)")
+    parser.add_argument("--max-partition-bytes", type=int, default=None,
+                        help="largest file split read by one scan task")
     sub = parser.add_subparsers(dest="command", required=True)
     sub.add_parser("list", help="list the jobs")
     run = sub.add_parser("run", help="run one or more jobs")
@@ -97,7 +101,8 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "list":
         print("\n".join(job_names()))
         return 0
-    spark = build_session(master=args.master)
+    spark = build_session(master=args.master, shuffle_partitions=args.shuffle_partitions,
+                          max_partition_bytes=args.max_partition_bytes)
     if args.command == "run":
         unknown = [n for n in args.names if n not in job_names()]
         if unknown:

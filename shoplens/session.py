@@ -20,8 +20,23 @@ DEFAULT_CONF = {
 }
 
 
+# Target bytes per shuffle partition: large enough to amortise task overhead, small enough to
+# sort and aggregate in executor memory without heavy spilling.
+SHUFFLE_PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def shuffle_partitions_for(input_bytes: int, cores: int,
+                           target_bytes: int = SHUFFLE_PARTITION_BYTES) -> int:
+    """Shuffle partitions for jobs over ``input_bytes`` of compressed input on ``cores`` cores:
+    about ``target_bytes`` per partition, never fewer than two waves of tasks. Adaptive
+    execution then coalesces small partitions and splits skewed ones at run time."""
+    by_size = -(-int(input_bytes) // int(target_bytes))
+    return max(2 * int(cores), by_size)
+
+
 def build_session(master: str | None = None, app_name: str = "shoplens",
-                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, max_partition_bytes: int | None = None,
+                  extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs expect.
 
     On a cluster pass ``master=None`` and let spark-submit decide; ``shuffle_partitions`` should
@@ -34,6 +49,8 @@ def build_session(master: str | None = None, app_name: str = "shoplens",
     conf["spark.ui.enabled"] = "false"
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if max_partition_bytes:
+        conf["spark.sql.files.maxPartitionBytes"] = str(max_partition_bytes)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)

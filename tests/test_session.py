@@ -52,3 +52,9 @@ def test_cluster_without_setting_is_refused():
 def test_new_folder_is_fresh_each_time(spark):
     a, b = session.new_folder(spark, "job"), session.new_folder(spark, "job")
     assert a != b and os.path.isdir(a) and os.path.isdir(b)
+
+
+def test_shuffle_partitions_scale_with_input():
+    assert session.shuffle_partitions_for(0, 8) == 16
+    assert session.shuffle_partitions_for(100 * 2**40, 8000) == 409_600
+    assert session.shuffle_partitions_for(10 * 2**30, 1000) == 2000
