@@ -21,6 +21,7 @@ concatenation) count as unusable.
 
 from __future__ import annotations
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -152,6 +153,35 @@ def _keep_last_key(m: Column) -> Column:
     return F.when(m.isNotNull(), F.map_from_entries(kept))
 
 
+# Expression sets already built, by (Spark context, column, shape): building them issues a few
+# hundred client calls, and every job reading the same export parses the same columns.
+_EXPRESSIONS: dict[tuple, tuple] = {}
+
+
+def _stage_expressions(name: str, shape: str) -> tuple[Column, ...]:
+    """The five per-stage expressions for one column: plain-value flag, tokens, token classes,
+    raw parsed value and final value (each referring to the previous stage's column)."""
+    key = (id(SparkContext._active_spark_context), name, shape)
+    if key not in _EXPRESSIONS:
+        plain, tok, cls, raw = (f"__{part}_{name}" for part in ("plain", "tok", "cls", "raw"))
+        json_options = {"allowUnquotedControlChars": "true"}
+        value_type = SPARK_TYPES[shape]
+        toks, classes = F.col(tok), F.col(cls)
+        json = F.array_join(F.transform(
+            toks, lambda t, i: _json_token(t, F.get(classes, i), F.get(toks, i + 1))), "")
+        well_formed = F.array_join(classes, "").rlike("^" + SHAPES[shape] + "$")
+        _EXPRESSIONS[key] = (
+            (~is_missing_text(name) & F.col(name).rlike(PLAIN_SHAPES[shape])).alias(plain),
+            F.when(~F.col(plain), tokens(F.col(name))).alias(tok),
+            F.transform(tok, _token_class).alias(cls),
+            F.when(F.col(plain), F.from_json(F.col(name), value_type, json_options))
+            .when(~is_missing_text(name) & well_formed, F.from_json(json, value_type, json_options))
+            .alias(raw),
+            _keep_last_key(F.col(raw)) if shape.startswith("map") else F.col(raw),
+        )
+    return _EXPRESSIONS[key]
+
+
 def with_parsed_literals(df: DataFrame, shapes: dict[str, str],
                          prefix: str = "parsed_") -> DataFrame:
     """Add ``<prefix><column>`` for each text column in ``shapes``: its Python-literal text
@@ -163,32 +193,11 @@ def with_parsed_literals(df: DataFrame, shapes: dict[str, str],
     intermediate arrays are computed once per row and referenced, never recomputed inside the
     per-token lambdas.
     """
-    names = list(shapes)
-    plain = {n: f"__plain_{n}" for n in names}
-    tok = {n: f"__tok_{n}" for n in names}
-    cls = {n: f"__cls_{n}" for n in names}
-    raw = {n: f"__raw_{n}" for n in names}
-    json_options = {"allowUnquotedControlChars": "true"}
-    staged = df.select("*", *[(~is_missing_text(n) & F.col(n).rlike(PLAIN_SHAPES[shapes[n]]))
-                              .alias(plain[n]) for n in names])
-    staged = staged.select("*", *[F.when(~F.col(plain[n]), tokens(F.col(n))).alias(tok[n])
-                                  for n in names])
-    staged = staged.select("*", *[F.transform(tok[n], _token_class).alias(cls[n])
-                                  for n in names])
-    parsed_raw = []
-    for n in names:
-        toks, classes = F.col(tok[n]), F.col(cls[n])
-        json = F.array_join(F.transform(
-            toks, lambda t, i: _json_token(t, F.get(classes, i), F.get(toks, i + 1))), "")
-        well_formed = F.array_join(classes, "").rlike("^" + SHAPES[shapes[n]] + "$")
-        value_type = SPARK_TYPES[shapes[n]]
-        parsed_raw.append(
-            F.when(F.col(plain[n]), F.from_json(F.col(n), value_type, json_options))
-            .when(~is_missing_text(n) & well_formed, F.from_json(json, value_type, json_options))
-            .alias(raw[n]))
-    staged = staged.select("*", *parsed_raw)
-    final = [(_keep_last_key(F.col(raw[n])) if shapes[n].startswith("map") else F.col(raw[n]))
-             .alias(prefix + n) for n in names]
+    exprs = {n: _stage_expressions(n, shape) for n, shape in shapes.items()}
+    staged = df
+    for stage in range(4):
+        staged = staged.select("*", *[e[stage] for e in exprs.values()])
+    final = [e[4].alias(prefix + n) for n, e in exprs.items()]
     return staged.select(*[F.col(c) for c in df.columns], *final)
 
 
