@@ -57,10 +57,15 @@ def product_also_viewed_stats(products: DataFrame) -> DataFrame:
     One join and one grouping: every product row keeps at least one (possibly NULL) link via
     ``posexplode_outer``, links meet a per-key price table, and sums are pooled per product.
     A target on two catalogue rows contributes both prices, exactly as a row-level join would.
+    Rows without a link are spread over the join by a per-product key rather than sharing the
+    NULL key.
     """
     links = relation_links(products, ALSO_VIEWED, outer=True)
     prices = price_by_key(products).withColumnRenamed("asin", "target")
-    priced = links.join(prices, links.dst == prices.target, "left")
+    # Products without a list all carry a NULL target, which would hash to one join partition;
+    # each gets its own never-matching key instead (the condition also requires a real target).
+    salted = F.coalesce(links.dst, F.concat(F.lit("\u0000"), links.asin))
+    priced = links.join(prices, (salted == prices.target) & links.dst.isNotNull(), "left")
     return (priced.groupBy("asin")
             .agg(F.try_divide(F.sum("price_sum"), F.sum("price_n")).alias("meanPriceAlsoViewed"),
                  F.nullif(F.count("dst"), F.lit(0)).alias("countAlsoViewed")))
