@@ -60,12 +60,20 @@ def token_counts(df: DataFrame, tokens: str = "tokens") -> DataFrame:
             .groupBy("word").agg(F.count(F.lit(1)).alias("occurrences")))
 
 
+def vocabulary_size(df: DataFrame, tokens: str = "tokens", min_count: int = 100) -> int:
+    """Distinct tokens seen at least ``min_count`` times: the size of the trained vocabulary."""
+    return token_counts(df, tokens).where(F.col("occurrences") >= min_count).count()
+
+
 def fit_word_vectors(df: DataFrame, tokens: str = "tokens", size: int = 16, min_count: int = 100,
-                     window: int = 5, partitions: int = 4, seed: int = SEED):
+                     window: int = 5, partitions: int = 4, seed: int = SEED,
+                     vocabulary: int | None = None):
     """Train skip-gram word vectors (one pass). Returns the model, or None when no token
-    reaches ``min_count`` (an empty vocabulary)."""
-    enough = token_counts(df, tokens).where(F.col("occurrences") >= min_count).limit(1).count()
-    if enough == 0:
+    reaches ``min_count`` (an empty vocabulary). ``vocabulary`` is the known vocabulary size,
+    if already counted."""
+    if vocabulary is None:
+        vocabulary = vocabulary_size(df, tokens, min_count)
+    if vocabulary == 0:
         return None
     w2v = Word2Vec(vectorSize=size, minCount=min_count, windowSize=window, maxIter=1,
                    numPartitions=partitions, seed=seed, inputCol=tokens, outputCol="vector")
