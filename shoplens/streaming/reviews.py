@@ -22,6 +22,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from shoplens.functions.missing import nan_to_null
@@ -167,15 +168,46 @@ def category_daily_counts_table(spark: SparkSession, table: str) -> DataFrame:
                           F.try_divide(F.col("sum_rating"), F.col("n_rated")).alias("mean_rating"))
 
 
+def _ensure_folder(spark: SparkSession, path: str) -> None:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hadoop_path)
+
+
 def start_dedup(stream: DataFrame, output: str, checkpoint: str,
                 available_now: bool = True) -> StreamingQuery:
-    """Append each distinct review to ``output`` once, however often it is delivered."""
-    distinct = (stream.withColumn("digest", review_digest())
-                .dropDuplicates(["digest"])
-                .select(*REVIEW_COLUMNS))
+    """Append each distinct review to ``output`` once, however often it is delivered.
+
+    Two chained stages, both checkpointed under ``checkpoint``:
+
+    1. each micro-batch is deduplicated on its own (a batch aggregation, pre-aggregated
+       map-side, so a copy group of any size collapses before it is shuffled) and its first
+       copies are appended to a staging folder;
+    2. the staging folder is streamed through a stateful ``dropDuplicates`` on the row digest,
+       whose state remembers every digest ever passed on, and written through the file sink.
+
+    A retried stage-1 batch may append its rows twice; stage 2 drops them like any repeat, so
+    the output stays exactly-once. With ``available_now`` stage 1 runs to completion before
+    stage 2 starts; otherwise both keep running and the stage-2 query is returned.
+    """
+    spark = stream.sparkSession
+    staging = f"{checkpoint.rstrip('/')}/staging"
+    _ensure_folder(spark, staging)
+
+    def pre_dedup(batch: DataFrame, batch_id: int) -> None:
+        (batch.withColumn("digest", review_digest()).dropDuplicates(["digest"])
+         .write.mode("append").parquet(staging))
+
+    first = _run(stream.writeStream.foreachBatch(pre_dedup), f"{checkpoint}/batch-stage",
+                 available_now)
+    if available_now:
+        first.awaitTermination()
+    staged_schema = T.StructType([*REVIEWS_SCHEMA.fields, T.StructField("digest", T.StringType())])
+    staged = spark.readStream.schema(staged_schema).parquet(staging)
+    distinct = staged.dropDuplicates(["digest"]).select(*REVIEW_COLUMNS)
     writer = (distinct.writeStream.outputMode("append").format("parquet")
               .option("path", output))
-    return _run(writer, checkpoint, available_now)
+    return _run(writer, f"{checkpoint}/state-stage", available_now)
 
 
 def catalog_key_table(products: DataFrame) -> DataFrame:

@@ -137,3 +137,24 @@ def test_compacted_table_equals_latest_versions(spark, sf001, review_files, tmp_
     latest = streams.read_upserted(spark, table, "asin")
     assert spark.read.parquet(compacted).exceptAll(latest).count() == 0
     assert spark.read.parquet(compacted).count() == latest.count()
+
+
+def test_hot_copy_group_reaches_state_once_per_batch(spark, tmp_path):
+    # Made-up review rows for the test: one row delivered 3000 times over three files, plus
+    # two other rows.
+    hot = ("A1", "P1", "n", [1, 2], "same text", 5.0, "s", 86400, "01 2, 1970")
+    others = [("A2", "P2", None, [0, 0], "x", 4.0, None, 0, "01 1, 1970"),
+              ("A3", "P3", "m", [0, 1], "y", None, "t", 0, "01 1, 1970")]
+    source = tmp_path / "landing"
+    for i in range(3):
+        rows = [hot] * 1000 + ([others[i]] if i < 2 else [])
+        (spark.createDataFrame(rows, tables.REVIEWS_SCHEMA).coalesce(1)
+         .write.mode("append").parquet(str(source)))
+    out, checkpoint = str(tmp_path / "distinct"), str(tmp_path / "ckpt")
+    stream = streams.review_stream(spark, str(source), max_files_per_trigger=1)
+    streams.start_dedup(stream, out, checkpoint).awaitTermination()
+    staged = spark.read.parquet(f"{checkpoint}/staging")
+    assert staged.where("reviewText = 'same text'").count() <= 3
+    result = spark.read.schema(tables.REVIEWS_SCHEMA).parquet(out)
+    assert result.count() == 3
+    assert result.where("reviewText = 'same text'").count() == 1
