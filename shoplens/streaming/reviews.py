@@ -10,9 +10,10 @@ and writes in a way that survives restarts and lost executors:
   Each micro-batch's changed rows are written to ``<table>/batch=<id>``; re-running a batch
   after a failure overwrites the same folder, so the sink is idempotent. The current table is
   the latest version of every key (:func:`read_upserted`).
-- *Deduplication* keeps, in state, a SHA-256 digest of each distinct review (32 bytes instead of
-  the whole text) and appends first deliveries through the file sink, whose commit log makes
-  output exactly-once.
+- *Deduplication* first collapses copies inside each micro-batch (a batch aggregation, so a copy
+  group of any size shrinks map-side), then keeps, in state, a SHA-256 digest of each distinct
+  review (32 bytes instead of the whole text) and appends first deliveries through the file
+  sink, whose commit log makes output exactly-once.
 - *Quarantine* splits each micro-batch against the catalogue keys and writes orphans and clean
   rows to two folders, again per batch id.
 """
