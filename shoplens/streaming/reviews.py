@@ -145,28 +145,37 @@ def start_category_daily_counts(stream: DataFrame, categories: DataFrame, table:
     """Keep per (top-level category, review day) counts and rating sums up to date.
 
     A review counts once per catalogue row of its product (reviews of unknown products drop
-    out); ``categories`` is :func:`catalog_category_table`, joined to the stream as a static
-    side, so a product repeated in the catalogue multiplies counts, not rows.
+    out); ``categories`` is :func:`catalog_category_table`. Each micro-batch is first reduced
+    per (product, day), so the most reviewed product is a handful of rows before it meets the
+    catalogue, then summed per (category, day) and written under its batch id as an increment
+    (a replayed batch overwrites its own increment). Totals are the sums of all increments.
     """
     rating = nan_to_null("overall")
-    rows = F.col("catalog_rows")
-    paired = stream.join(categories, stream.asin == categories.key, "inner")
-    counts = (paired.groupBy("category", review_day().alias("day"))
-              .agg(F.sum(rows).alias("n_reviews"),
-                   F.sum(F.when(rating.isNotNull(), rows).otherwise(F.lit(0))).alias("n_rated"),
-                   F.sum(rating * rows).alias("sum_rating")))
-    writer = counts.writeStream.outputMode("update").foreachBatch(upsert_batches(table))
-    return _run(writer, checkpoint, available_now)
+
+    def add_increment(batch: DataFrame, batch_id: int) -> None:
+        per_product = (batch.where(F.col("asin").isNotNull())
+                       .groupBy("asin", review_day().alias("day"))
+                       .agg(F.count(F.lit(1)).alias("n"), F.count(rating).alias("n_rated"),
+                            F.sum(rating).alias("sum_rating")))
+        rows = F.col("catalog_rows")
+        increment = (per_product.join(categories, per_product.asin == categories.key, "inner")
+                     .groupBy("category", "day")
+                     .agg(F.sum(F.col("n") * rows).alias("n_reviews"),
+                          F.sum(F.col("n_rated") * rows).alias("n_rated"),
+                          F.sum(F.col("sum_rating") * rows).alias("sum_rating")))
+        increment.write.mode("overwrite").parquet(_batch_path(table, batch_id))
+
+    return _run(stream.writeStream.foreachBatch(add_increment), checkpoint, available_now)
 
 
 def category_daily_counts_table(spark: SparkSession, table: str) -> DataFrame:
     """The per (category, day) results: category, day, n_reviews, n_rated, mean_rating."""
-    versions = spark.read.parquet(table)
-    cols = [c for c in versions.columns if c != "batch"]
-    current = (versions.groupBy("category", "day")
-               .agg(F.max_by(F.struct(*cols), F.col("batch")).alias("r")).select("r.*"))
-    return current.select("category", "day", "n_reviews", "n_rated",
-                          F.try_divide(F.col("sum_rating"), F.col("n_rated")).alias("mean_rating"))
+    totals = (spark.read.parquet(table).groupBy("category", "day")
+              .agg(F.sum("n_reviews").alias("n_reviews"), F.sum("n_rated").alias("n_rated"),
+                   F.sum("sum_rating").alias("sum_rating")))
+    return totals.select("category", "day", F.col("n_reviews").cast("bigint").alias("n_reviews"),
+                         F.col("n_rated").cast("bigint").alias("n_rated"),
+                         F.try_divide(F.col("sum_rating"), F.col("n_rated")).alias("mean_rating"))
 
 
 def _ensure_folder(spark: SparkSession, path: str) -> None:
