@@ -56,17 +56,23 @@ def null_percentages(df: DataFrame, is_missing: Callable[[DataFrame, str], Colum
             .select(F.lit(table_name).alias("table_name"), "e.column_name", "e.pct"))
 
 
-def exact_median(df: DataFrame, col: str, accuracy: int = 100_000) -> float | None:
+# Most values ever ranked in one task by the exact median.
+EXACT_MEDIAN_SLICE = 1_000_000
+
+
+def exact_median(df: DataFrame, col: str, accuracy: int = 100_000,
+                 max_slice: int = EXACT_MEDIAN_SLICE) -> float | None:
     """The exact interpolated median of the non-NULL values of ``col``, in bounded passes.
 
     1. one pass: the row count and a quantile sketch (rank error ``1 / accuracy``) bracketing the
-       middle with a margin of ten times that error;
-    2. one pass: how many values fall below and inside the bracket, confirming that both middle
-       ranks lie inside it;
-    3. only the values inside the bracket (about 0.02% of them) are ranked exactly.
-
-    No task ever holds more than the bracket's slice; if the bracket check fails (the sketch
-    exceeding its bound tenfold), the plain exact aggregate is used instead.
+       middle ranks with a margin of ten times that error;
+    2. per round: how many values fall below and inside the bracket; while more than
+       ``max_slice`` values fall inside, a sketch of just those values narrows the bracket
+       (stopping when heavy ties leave nothing to narrow);
+    3. the distinct values left inside are ranked with running counts in one task.
+
+    If a bracket ever misses the middle ranks (a sketch exceeding its bound tenfold), the plain
+    exact aggregate is used instead.
     """
     values = df.select(F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull())
     margin = 10.0 / accuracy
@@ -76,20 +82,33 @@ def exact_median(df: DataFrame, col: str, accuracy: int = 100_000) -> float | No
     n = first["n"]
     if n == 0:
         return None
-    lo, hi = first["bracket"]
     low_rank, high_rank = (n + 1) // 2, n // 2 + 1
-    inside = (F.col("v") >= lo) & (F.col("v") <= hi)
-    counts = values.agg(F.count_if(F.col("v") < lo).alias("below"),
-                        F.count_if(inside).alias("inside")).first()
-    below = counts["below"]
-    if not (below < low_rank and below + counts["inside"] >= high_rank):
-        return values.agg(F.median("v")).first()[0]
-    # Ranking within the slice: one ordered window over the bracket's values only.
-    rank = F.row_number().over(Window.orderBy("v")) + F.lit(below)
-    middle = (values.where(inside).select("v", rank.alias("rank"))
-              .where(F.col("rank").isin(low_rank, high_rank))
-              .agg(F.avg("v")).first()[0])
-    return float(middle)
+    lo, hi = first["bracket"]
+    previous = None
+    while True:
+        inside = (F.col("v") >= lo) & (F.col("v") <= hi)
+        counts = values.agg(F.count_if(F.col("v") < lo).alias("below"),
+                            F.count_if(inside).alias("inside")).first()
+        below, count_inside = counts["below"], counts["inside"]
+        if not (below < low_rank and below + count_inside >= high_rank):
+            return values.agg(F.median("v")).first()[0]
+        if count_inside <= max_slice or lo == hi or (lo, hi) == previous:
+            break
+        previous = (lo, hi)
+        # Ranks of the middle within the slice, as fractions, widened by the sketch margin.
+        q_lo = max(0.0, (low_rank - below) / count_inside - margin)
+        q_hi = min(1.0, (high_rank - below) / count_inside + margin)
+        lo, hi = (values.where(inside)
+                  .agg(F.percentile_approx("v", [q_lo, q_hi], accuracy)).first()[0])
+    # Final step over the slice's distinct values with running counts: at most max_slice of
+    # them, or, when ties stopped the narrowing, only a few distinct values.
+    running = F.sum("c").over(Window.orderBy("v").rowsBetween(Window.unboundedPreceding, 0))
+    cumulative = (values.where(inside).groupBy("v").agg(F.count(F.lit(1)).alias("c"))
+                  .select("v", (running + F.lit(below)).alias("upto")))
+    low_value, high_value = cumulative.agg(
+        F.min(F.when(F.col("upto") >= low_rank, F.col("v"))),
+        F.min(F.when(F.col("upto") >= high_rank, F.col("v")))).first()
+    return (float(low_value) + float(high_value)) / 2.0
 
 
 def describe_numeric(df: DataFrame, col: str, exact: bool = False,
