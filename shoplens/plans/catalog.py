@@ -149,19 +149,26 @@ def duplicate_product_keys(products: DataFrame) -> DataFrame:
 def catalog_quality_flags(products: DataFrame) -> DataFrame:
     """Per catalogue row, one flag per data-quality problem the audit checks.
 
-    ``n_dangling_links`` needs every link checked against the whole catalogue: links are
-    exploded with a row id, anti-joined with the per-key row counts (one row per key), counted
-    per row and joined back. ``repeated_key`` comes from the same per-key counts.
+    ``n_dangling_links`` needs every link checked against the whole catalogue: the links of
+    each distinct related map are anti-joined with the per-key row counts (one row per key),
+    counted, and joined back to the rows carrying that map. ``repeated_key`` comes from the same
+    per-key counts.
     """
-    rows = products.withColumn("row_id", F.monotonically_increasing_id())
+    # The dangling count depends only on the related map, so it is computed once per distinct
+    # map (keyed by a digest of its content) and joined back by that key; rows with a missing or
+    # empty map have no key and skip the join.
+    related_key = F.when(F.size("related") > 0, F.sha2(F.to_json("related"), 256))
+    rows = products.withColumn("related_key", related_key)
     key_rows = (products.where(F.col("asin").isNotNull())
                 .groupBy(F.col("asin").alias("key")).agg(F.count(F.lit(1)).alias("key_rows")))
-    links = (rows.select("row_id", F.explode(F.map_values("related")).alias("dsts"))
-             .select("row_id", F.explode("dsts").alias("dst")))
+    maps = (rows.where(F.col("related_key").isNotNull())
+            .groupBy("related_key").agg(F.first("related").alias("map")))
+    links = (maps.select("related_key", F.explode(F.map_values("map")).alias("dsts"))
+             .select("related_key", F.explode("dsts").alias("dst")))
     dangling = (links.join(key_rows, links.dst == key_rows.key, "left_anti")
-                .groupBy("row_id").agg(F.count(F.lit(1)).alias("n_dangling_links")))
+                .groupBy("related_key").agg(F.count(F.lit(1)).alias("n_dangling_links")))
     top = top_category("categories")
-    flagged = (rows.join(dangling, "row_id", "left")
+    flagged = (rows.join(dangling, "related_key", "left")
                .join(key_rows, F.col("asin") == F.col("key"), "left")
                .select(
                    "asin",
