@@ -115,7 +115,8 @@ def helpfulness_by_rating(reviews: DataFrame) -> DataFrame:
 def word_count(text: str | Column) -> Column:
     """Runs of non-space characters, splitting only at ASCII spaces; '' has no words."""
     c = F.col(text) if isinstance(text, str) else text
-    return F.size(F.filter(F.split(c, " "), lambda w: w != ""))
+    # Counting matches needs no per-word array, which matters for texts of thousands of words.
+    return F.regexp_count(c, F.lit("[^ ]+"))
 
 
 def review_length_by_rating(reviews: DataFrame) -> DataFrame:
