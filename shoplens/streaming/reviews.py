@@ -29,6 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shoplens.functions.missing import nan_to_null
 from shoplens.functions.nested import category_or_unknown
 from shoplens.plans.reviews import REVIEW_COLUMNS, review_day, review_digest
+from shoplens.sources.sinks import path_exists
 from shoplens.sources.tables import REVIEWS_SCHEMA
 
 
@@ -62,9 +63,19 @@ def upsert_batches(table: str):
     return write
 
 
-def read_upserted(spark: SparkSession, table: str, key: str) -> DataFrame:
-    """The current version of an upserted table: the row of each key from its latest batch."""
-    versions = spark.read.parquet(table)
+def _written(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    """The rows written under ``table`` so far, or no rows (with ``schema``) before the first
+    micro-batch has produced any."""
+    if not path_exists(spark, table):
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(table)
+
+
+def read_upserted(spark: SparkSession, table: str, key: str,
+                  schema: str = "batch int") -> DataFrame:
+    """The current version of an upserted table: the row of each key from its latest batch.
+    ``schema`` describes the table (with its batch column) for a stream that wrote nothing."""
+    versions = _written(spark, table, schema)
     cols = [c for c in versions.columns if c != "batch"]
     latest = F.max_by(F.struct(*cols), F.col("batch"))
     return versions.groupBy(key).agg(latest.alias("r")).select("r.*")
@@ -100,7 +111,9 @@ def start_daily_counts(stream: DataFrame, table: str, checkpoint: str,
 
 def daily_counts_table(spark: SparkSession, table: str) -> DataFrame:
     """The per-day results: day, n_reviews, n_rated, mean_rating."""
-    current = read_upserted(spark, table, "day")
+    current = read_upserted(
+        spark, table, "day",
+        "day date, n_reviews bigint, n_rated bigint, sum_rating double, batch int")
     return current.select("day", "n_reviews", "n_rated",
                           F.try_divide(F.col("sum_rating"), F.col("n_rated")).alias("mean_rating"))
 
@@ -121,7 +134,9 @@ def start_product_stats(stream: DataFrame, table: str, checkpoint: str,
 
 def product_stats_table(spark: SparkSession, table: str) -> DataFrame:
     """The per-product results: asin, n_reviews, n_rated, sum_rating, mean_rating, last_review."""
-    current = read_upserted(spark, table, "asin")
+    current = read_upserted(
+        spark, table, "asin", "asin string, n_reviews bigint, n_rated bigint, "
+        "sum_rating double, last_review bigint, batch int")
     return current.select("asin", "n_reviews", "n_rated", "sum_rating",
                           F.try_divide(F.col("sum_rating"), F.col("n_rated")).alias("mean_rating"),
                           "last_review")
@@ -170,7 +185,9 @@ def start_category_daily_counts(stream: DataFrame, categories: DataFrame, table:
 
 def category_daily_counts_table(spark: SparkSession, table: str) -> DataFrame:
     """The per (category, day) results: category, day, n_reviews, n_rated, mean_rating."""
-    totals = (spark.read.parquet(table).groupBy("category", "day")
+    increments = _written(spark, table, "category string, day date, n_reviews bigint, "
+                          "n_rated bigint, sum_rating double, batch int")
+    totals = (increments.groupBy("category", "day")
               .agg(F.sum("n_reviews").alias("n_reviews"), F.sum("n_rated").alias("n_rated"),
                    F.sum("sum_rating").alias("sum_rating")))
     return totals.select("category", "day", F.col("n_reviews").cast("bigint").alias("n_reviews"),
@@ -260,8 +277,8 @@ def start_orphan_split(stream: DataFrame, keys: DataFrame, quarantine: str, clea
 
 def read_batches(spark: SparkSession, folder: str) -> DataFrame:
     """All rows written under ``<folder>/batch=<id>``, without the batch column."""
-    df = spark.read.parquet(folder)
-    return df.drop("batch")
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in REVIEWS_SCHEMA.fields)
+    return _written(spark, folder, schema + ", batch int").drop("batch")
 
 
 _RATING = "CASE WHEN NOT isnan(overall) THEN overall END"

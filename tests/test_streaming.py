@@ -158,3 +158,17 @@ def test_hot_copy_group_reaches_state_once_per_batch(spark, tmp_path):
     result = spark.read.schema(tables.REVIEWS_SCHEMA).parquet(out)
     assert result.count() == 3
     assert result.where("reviewText = 'same text'").count() == 1
+
+
+def test_results_before_any_input_are_empty_tables(spark, tmp_path):
+    source = tmp_path / "landing"
+    source.mkdir()
+    stream = streams.review_stream(spark, str(source))
+    table, ckpt = str(tmp_path / "daily"), str(tmp_path / "ckpt")
+    streams.start_daily_counts(stream, table, ckpt).awaitTermination()
+    daily = streams.daily_counts_table(spark, table)
+    assert daily.count() == 0 and daily.columns == ["day", "n_reviews", "n_rated", "mean_rating"]
+    products = streams.product_stats_table(spark, str(tmp_path / "none"))
+    assert products.count() == 0 and "last_review" in products.columns
+    assert streams.read_batches(spark, str(tmp_path / "nothing")).count() == 0
+    assert streams.category_daily_counts_table(spark, str(tmp_path / "no")).count() == 0
