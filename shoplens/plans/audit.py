@@ -285,9 +285,10 @@ def write_audit_document(spark: SparkSession, reviews_csv: str, products_csv: st
                          out_dir: str) -> float:
     """Run the audit from the two CSV exports and save it; returns the elapsed seconds.
 
-    Writes ``<out_dir>/audit`` (one JSON document with q1..q6 and the elapsed time) and
+    Writes ``<out_dir>/audit`` (one JSON document with q1..q6 and the elapsed time),
+    ``<out_dir>/answers`` (the same answers as (question, item, value) rows) and
     ``<out_dir>/quarantine`` (product fields whose text does not parse). The answers are a few
-    hundred rows at most, so they are cached once and reused by both the timing and the write.
+    hundred rows at most, so they are cached once and reused by the timing and the writes.
     """
     start = time.perf_counter()
     reviews, products = stage_exports(spark, reviews_csv, products_csv)
@@ -296,6 +297,7 @@ def write_audit_document(spark: SparkSession, reviews_csv: str, products_csv: st
     elapsed = time.perf_counter() - start
     (audit_document(answers, elapsed).coalesce(1).write.mode("overwrite")
      .option("ignoreNullFields", "false").json(f"{out_dir.rstrip('/')}/audit"))
+    write_table(answers, f"{out_dir.rstrip('/')}/answers")
     write_table(product_text_parse_errors(products), f"{out_dir.rstrip('/')}/quarantine")
     answers.unpersist()
     return elapsed

@@ -220,5 +220,8 @@ def test_catalog_audit_from_csv(spark, tmp_path):
     assert elapsed > 0
     doc = spark.read.json(str(out / "audit")).collect()[0]
     assert doc.q5 == 1 and doc.q6 == 1 and doc.q3["50%"] in (10.0, 20.0)
+    answers = {(r.question, r.item): r.value
+               for r in spark.read.parquet(str(out / "answers")).collect()}
+    assert answers == pytest.approx(got)
     quarantine = spark.read.parquet(str(out / "quarantine")).collect()
     assert [(r.asin, r.column_name) for r in quarantine] == [("C", "categories")]
