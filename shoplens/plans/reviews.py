@@ -224,14 +224,17 @@ def review_digest() -> Column:
 def repeat_reviews(reviews: DataFrame) -> DataFrame:
     """(reviewer, product) pairs with two or more distinct review rows.
 
-    Distinct rows are counted by their digest inside one grouping by (reviewer, product); the
+    Distinct rows are counted by their hash inside one grouping by (reviewer, product); the
     distinct counts are pre-aggregated on both shuffles, so even a copy group holding a large
     share of all rows collapses map-side. First and last times are unaffected by copies.
     """
     rating = nan_to_null("overall")
+    # Versions are told apart inside one (reviewer, product) pair, a handful of rows, so a 64-bit
+    # hash of the row is ample there (the stream dedup, which compares all rows, uses SHA-256).
+    version = F.xxhash64(*REVIEW_COLUMNS)
     return (reviews.where(F.col("asin").isNotNull())
             .groupBy("reviewerID", "asin")
-            .agg(F.count_distinct(review_digest()).alias("n_versions"),
+            .agg(F.count_distinct(version).alias("n_versions"),
                  F.count_distinct(rating).alias("n_ratings"),
                  F.min("unixReviewTime").alias("first_time"),
                  F.max("unixReviewTime").alias("last_time"))
