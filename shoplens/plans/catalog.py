@@ -126,21 +126,23 @@ def price_deciles(products: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> Dat
                          .alias("d")).select("d.q", "d.price")
 
 
-def row_digest(df: DataFrame) -> Column:
-    """SHA-256 of a whole row: equal rows (NULL = NULL, NaN = NaN, lists and maps by content and
-    order) share a digest, so versions can be counted by shuffling 32 bytes per row instead of
-    the row itself."""
-    return F.sha2(F.to_json(F.struct(*df.columns)), 256)
+def row_hash(df: DataFrame) -> Column:
+    """A 64-bit hash of a whole row: equal rows (NULL = NULL, NaN = NaN, lists and maps by content
+    and order) share it. Used to tell versions apart among the few rows of one key, where a
+    64-bit collision is negligible; maps are hashed as their ordered entries."""
+    cols = [F.map_entries(f.name) if f.dataType.typeName() == "map" else F.col(f.name)
+            for f in df.schema.fields]
+    return F.xxhash64(*cols)
 
 
 def duplicate_product_keys(products: DataFrame) -> DataFrame:
     """Keys on two or more catalogue rows, with row and distinct-version counts.
 
-    Two partial aggregations over (key, row digest): first collapsing identical versions, then
-    counting rows and versions per key.
+    Two partial aggregations over (key, row hash): first collapsing identical versions, then
+    counting rows and versions per key. Only hashes move, never whole rows.
     """
-    versions = (products.select("asin", row_digest(products).alias("digest"))
-                .groupBy("asin", "digest").agg(F.count(F.lit(1)).alias("n")))
+    versions = (products.select("asin", row_hash(products).alias("version"))
+                .groupBy("asin", "version").agg(F.count(F.lit(1)).alias("n")))
     return (versions.groupBy("asin")
             .agg(F.sum("n").alias("n_rows"), F.count(F.lit(1)).alias("n_versions"))
             .where(F.col("n_rows") > 1))
