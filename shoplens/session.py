@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -57,6 +58,10 @@ def build_session(master: str | None = None, app_name: str = "shoplens",
     return builder.getOrCreate()
 
 
+# Masters whose executors run on other machines; there a ``file:`` folder is not shared. The
+# standalone and local-cluster masters are left out: they also serve machines with one mounted disk.
+CLUSTER_MASTERS = ("yarn", "k8s")
+
 # Fallback work folders of local sessions without a configured one, by application id.
 _LOCAL_WORK_DIRS: dict[str, str] = {}
 
@@ -83,11 +88,12 @@ def work_dir(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, name: str) -> str:
-    """A fresh, uniquely named sub-folder of the work folder for one run of one job."""
+    """A fresh, uniquely named path below the work folder for one run of one job.
+
+    The path keeps the form of the setting, so a bare ``/shared/work`` means the cluster's default
+    file system. Spark's writers create the folder when they first write to it.
+    """
     base = work_dir(spark)
-    if base.startswith("/") or base.startswith("file:"):
-        local = base[len("file:"):] if base.startswith("file:") else base
-        os.makedirs(local, exist_ok=True)
-        return tempfile.mkdtemp(prefix=f"{name}-", dir=local)
-    import uuid
+    if base.startswith("file:") and spark.sparkContext.master.startswith(CLUSTER_MASTERS):
+        raise RuntimeError("spark.checkpoint.dir must not be a machine's own disk on a cluster")
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"

@@ -51,7 +51,9 @@ def test_cluster_without_setting_is_refused():
 
 def test_new_folder_is_fresh_each_time(spark):
     a, b = session.new_folder(spark, "job"), session.new_folder(spark, "job")
-    assert a != b and os.path.isdir(a) and os.path.isdir(b)
+    assert a != b
+    spark.range(1).write.parquet(a)
+    assert spark.read.parquet(a).count() == 1
 
 
 def test_shuffle_partitions_scale_with_input():
