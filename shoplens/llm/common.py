@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shoplens.session import new_folder
@@ -47,13 +48,16 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text",
             yield batch.slice(start, end - start)
 
 
+def arrow_schema(ddl: str) -> pa.Schema:
+    """The Arrow schema of a DDL string; only the driver can read DDL."""
+    return to_arrow_schema(StructType.fromDDL(ddl))
+
+
 def map_batches(df: DataFrame, schema: str,
                 each: Callable[[pa.RecordBatch], dict[str, list]]) -> DataFrame:
     """Apply ``each`` to slices of the rows of ``df`` as Arrow batches with a ``text`` column; it
     returns the output columns by name."""
-    from pyspark.sql.pandas.types import to_arrow_schema
-
-    target = to_arrow_schema(StructType.fromDDL(schema))
+    target = arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):

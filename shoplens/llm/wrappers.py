@@ -1,0 +1,99 @@
+"""Wrappers: union-free regular expressions over the token streams of one site's pages.
+
+A stream is a row of tags and texts. In a wrapper each item is ``[optional, kind, value]``: a tag, a
+text that all pages share (``value`` is its digest), a text slot (``value`` is None), or a group that
+may repeat. Repeats within a page are folded first. Then streams are aligned one by one: items that
+only one side has become optional, texts that differ become slots.
+"""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Iterable
+from difflib import SequenceMatcher
+
+TAG, TEXT, GROUP = "tag", "text", "group"
+_REPEAT = re.compile(r"(.{1,16}?)\1+", re.DOTALL)
+
+
+def shape(item: list) -> str:
+    """What must agree for two items to be aligned: everything but texts and optional marks."""
+    _, kind, value = item
+    if kind == GROUP:
+        return "(" + " ".join(map(shape, value)) + ")+"
+    return value if kind == TAG else "#"
+
+
+def _both(a: list, b: list) -> list:
+    """One item for two of the same shape."""
+    if a[1] == GROUP:
+        value = [_both(x, y) for x, y in zip(a[2], b[2])]
+    else:
+        value = a[2] if a[2] == b[2] else None
+    return [a[0] or b[0], a[1], value]
+
+
+def same_shape(a: list[list], b: list[list]) -> list[list]:
+    """The wrapper of two wrappers whose items all have the same shapes."""
+    return [_both(x, y) for x, y in zip(a, b)]
+
+
+def fold(items: list[list]) -> list[list]:
+    """Turn runs of equal neighbours, longest first within each place, into groups that repeat."""
+    while True:
+        letters: dict[str, str] = {}
+        row = "".join(letters.setdefault(shape(x), chr(0x100 + len(letters))) for x in items)
+        out, at = [], 0
+        for found in _REPEAT.finditer(row):
+            size = len(found[1])
+            body = items[found.start():found.start() + size]
+            for start in range(found.start() + size, found.end(), size):
+                body = same_shape(body, items[start:start + size])
+            if size == 1 and body[0][1] == GROUP:
+                body = body[0][2]
+            out += [*items[at:found.start()], [False, GROUP, body]]
+            at = found.end()
+        if not at:
+            return items
+        items = out + items[at:]
+
+
+def align(a: list[list], b: list[list]) -> list[list]:
+    """The wrapper that matches whatever ``a`` or ``b`` matches."""
+    out = []
+    steps = SequenceMatcher(None, [shape(x) for x in a], [shape(x) for x in b], autojunk=False).get_opcodes()
+    for step, a1, a2, b1, b2 in steps:
+        if step == "equal":
+            out += same_shape(a[a1:a2], b[b1:b2])
+        else:
+            out += [[True, kind, value] for _, kind, value in [*a[a1:a2], *b[b1:b2]]]
+    return out
+
+
+def align_all(wrappers: Iterable[list[list]]) -> list[list]:
+    first, *others = wrappers
+    for other in others:
+        first = align(first, other)
+    return first
+
+
+def pattern(items: list[list]) -> str:
+    """The wrapper as a readable regular expression."""
+    text = []
+    for optional, kind, value in items:
+        one = f"({pattern(value)})+" if kind == GROUP else value if kind == TAG else f"'{value}'" if value else "#"
+        text.append(f"({one})?" if optional else one)
+    return " ".join(text)
+
+
+def texts(items: list[list]) -> tuple[set[str], int]:
+    """The shared texts of a wrapper and the number of its slots."""
+    shared, slots = set(), 0
+    for _, kind, value in items:
+        if kind == GROUP:
+            inner, n = texts(value)
+            shared, slots = shared | inner, slots + n
+        elif kind == TEXT:
+            slots += value is None
+            shared |= {value} - {None}
+    return shared, slots
