@@ -100,7 +100,13 @@ def count_words(training: DataFrame) -> DataFrame:
 
 def build_vocabulary(counts: DataFrame) -> Vocabulary:
     """Number the frequent words and divide all words into units."""
-    frequent = (counts.filter(F.length("word") > 0).orderBy(F.desc("n"), "word").limit(TABLE_WORDS).collect())
+    # Counts are grouped by size first, so that the driver gets TABLE_WORDS words at most.
+    sizes = (counts.filter(F.length("word") > 0).groupBy(F.floor(8 * F.log2("n")).alias("size"))
+             .agg(F.count("*").alias("words"), F.min("n").alias("least")).orderBy(F.desc("size")).collect())
+    held = np.cumsum([r.words for r in sizes]) <= TABLE_WORDS
+    least = min((r.least for r, fits in zip(sizes, held) if fits), default=None)
+    frequent = counts.filter((F.length("word") > 0) & (F.col("n") >= F.lit(least))).collect()
+    frequent.sort(key=lambda r: (-r.n, r.word))
     ends = counts.filter(F.length("word") == 0).first()
     words = [END, *(bytes(r.word) for r in frequent)]
     count = np.array([ends.n if ends else 0, *(r.n for r in frequent)], dtype=np.int64)
