@@ -42,11 +42,20 @@ def text_or_null(c: str | Column) -> Column:
     return F.when(~is_missing_text(c), c)
 
 
+DECIMAL_NUMBER = r"\A[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
+
+
 def text_to_double(c: str | Column) -> Column:
     """A number read from text after trimming spaces; NULL when missing or unreadable.
 
     A number that reads as NaN is treated as missing too.
     """
     c = _col(c)
-    parsed = F.trim(c).try_cast("double")
-    return F.when(~is_missing_text(c), nan_to_null(parsed))
+    return F.when(~is_missing_text(c), nan_to_null(decimal_number(c)))
+
+
+def decimal_number(c: str | Column) -> Column:
+    """The decimal number that a trimmed text spells, else NULL. A plain cast would also read forms
+    such as ``12d`` and ``0x1p3``."""
+    text = F.trim(_col(c))
+    return F.when(text.rlike(DECIMAL_NUMBER), text.try_cast("double"))

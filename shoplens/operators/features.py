@@ -66,11 +66,13 @@ def vocabulary_size(df: DataFrame, tokens: str = "tokens", min_count: int = 100)
 
 
 def fit_word_vectors(df: DataFrame, tokens: str = "tokens", size: int = 16, min_count: int = 100,
-                     window: int = 5, partitions: int = 4, seed: int = SEED,
+                     window: int = 5, partitions: int | None = None, seed: int = SEED,
                      vocabulary: int | None = None):
     """Train skip-gram word vectors (one pass). Returns the model, or None when no token
     reaches ``min_count`` (an empty vocabulary). ``vocabulary`` is the known vocabulary size,
     if already counted."""
+    if partitions is None:
+        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     if vocabulary is None:
         vocabulary = vocabulary_size(df, tokens, min_count)
     if vocabulary == 0:

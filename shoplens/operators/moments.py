@@ -63,10 +63,10 @@ def pooled_pearson(x: str | Column) -> tuple[Column, Column]:
     cxx = sxx - F.try_divide(sx * sx, n)
     cyy = syy_within + syy_between - F.try_divide(sy * sy, n)
     cxy = sxy - F.try_divide(sx * sy, n)
-    # Relative guards: a centred sum this small against its raw sum is rounding noise of a
-    # constant column.
-    x_const = cxx <= F.lit(1e-12) * sxx
-    y_const = cyy <= F.lit(1e-12) * (syy_within + syy_between)
+    # Centred sums of a constant column can hold rounding noise, so constants are told by value.
+    mean = F.when(has, F.col("sum_rating") / F.col("n_rated"))
+    x_const = (F.min(F.when(has, x)) == F.max(F.when(has, x))) | (cxx <= 0)
+    y_const = ((F.min(mean) == F.max(mean)) & (syy_within == 0)) | (cyy <= 0)
     r = F.when((n > 1) & ~x_const & ~y_const,
                F.least(F.lit(1.0), F.greatest(F.lit(-1.0), cxy / F.sqrt(cxx * cyy))))
     return F.coalesce(n, F.lit(0)).cast("bigint"), r

@@ -7,8 +7,10 @@ exception, :func:`exact_median`, runs a few bounded passes and returns a number.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,10 +19,9 @@ from shoplens.functions.missing import nan_to_null
 
 def orphan_rows(child: DataFrame, parent: DataFrame, fk: str, pk: str) -> DataFrame:
     """Rows of ``child`` whose ``fk`` matches no ``parent.pk``. NULL keys never match, so a
-    child row with a NULL key is always an orphan. The parent side is reduced to its distinct
-    non-null keys first."""
-    keys = (parent.select(F.col(pk).alias("__parent_key"))
-            .where(F.col("__parent_key").isNotNull()).distinct())
+    child row with a NULL key is always an orphan. The parent's keys are joined as they are:
+    made distinct first, they would keep Spark from splitting a hot key."""
+    keys = parent.select(F.col(pk).alias("__parent_key")).where(F.col("__parent_key").isNotNull())
     return child.join(keys, child[fk] == keys["__parent_key"], "left_anti")
 
 
@@ -48,7 +49,7 @@ def null_percentages(df: DataFrame, is_missing: Callable[[DataFrame, str], Colum
 
     One aggregation computes every column's share; the one-row result is then unpivoted.
     """
-    shares = df.agg(*[(F.avg(is_missing(df, c).cast("double")) * 100).alias(c)
+    shares = df.agg(*[F.try_divide(100 * F.count_if(is_missing(df, c)), F.count(F.lit(1))).alias(c)
                       for c in df.columns])
     rows = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("pct"))
                                for c in df.columns]))
@@ -56,59 +57,35 @@ def null_percentages(df: DataFrame, is_missing: Callable[[DataFrame, str], Colum
             .select(F.lit(table_name).alias("table_name"), "e.column_name", "e.pct"))
 
 
-# Most values ever ranked in one task by the exact median.
-EXACT_MEDIAN_SLICE = 1_000_000
+# Ranges of about equal row counts in which the exact median ranks values side by side.
+MEDIAN_RANGES = 1_000
 
 
-def exact_median(df: DataFrame, col: str, accuracy: int = 100_000,
-                 max_slice: int = EXACT_MEDIAN_SLICE) -> float | None:
-    """The exact interpolated median of the non-NULL values of ``col``, in bounded passes.
+def exact_median(df: DataFrame, col: str, ranges: int = MEDIAN_RANGES) -> float | None:
+    """The exact interpolated median of the non-NULL values of ``col``.
 
-    1. one pass: the row count and a quantile sketch (rank error ``1 / accuracy``) bracketing the
-       middle ranks with a margin of ten times that error;
-    2. per round: how many values fall below and inside the bracket; while more than
-       ``max_slice`` values fall inside, a sketch of just those values narrows the bracket
-       (stopping when heavy ties leave nothing to narrow);
-    3. the distinct values left inside are ranked with running counts in one task.
-
-    If a bracket ever misses the middle ranks (a sketch exceeding its bound tenfold), the plain
-    exact aggregate is used instead.
+    Equal values are counted once. A quantile sketch cuts the values into ranges; the ranges' row
+    counts tell which one or two hold the middle ranks, and running counts inside those find them.
+    The result does not depend on how well the sketch cuts.
     """
     values = df.select(F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull())
-    margin = 10.0 / accuracy
-    first = values.agg(F.count(F.lit(1)).alias("n"),
-                       F.percentile_approx("v", [max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)],
-                                           accuracy).alias("bracket")).first()
-    n = first["n"]
-    if n == 0:
+    cuts = values.agg(F.percentile_approx("v", [i / ranges for i in range(1, ranges)], 10 * ranges)).first()[0]
+    if cuts is None:
         return None
-    low_rank, high_rank = (n + 1) // 2, n // 2 + 1
-    lo, hi = first["bracket"]
-    previous = None
-    while True:
-        inside = (F.col("v") >= lo) & (F.col("v") <= hi)
-        counts = values.agg(F.count_if(F.col("v") < lo).alias("below"),
-                            F.count_if(inside).alias("inside")).first()
-        below, count_inside = counts["below"], counts["inside"]
-        if not (below < low_rank and below + count_inside >= high_rank):
-            return values.agg(F.median("v")).first()[0]
-        if count_inside <= max_slice or lo == hi or (lo, hi) == previous:
-            break
-        previous = (lo, hi)
-        # Ranks of the middle within the slice, as fractions, widened by the sketch margin.
-        q_lo = max(0.0, (low_rank - below) / count_inside - margin)
-        q_hi = min(1.0, (high_rank - below) / count_inside + margin)
-        lo, hi = (values.where(inside)
-                  .agg(F.percentile_approx("v", [q_lo, q_hi], accuracy)).first()[0])
-    # Final step over the slice's distinct values with running counts: at most max_slice of
-    # them, or, when ties stopped the narrowing, only a few distinct values.
-    running = F.sum("c").over(Window.orderBy("v").rowsBetween(Window.unboundedPreceding, 0))
-    cumulative = (values.where(inside).groupBy("v").agg(F.count(F.lit(1)).alias("c"))
-                  .select("v", (running + F.lit(below)).alias("upto")))
-    low_value, high_value = cumulative.agg(
-        F.min(F.when(F.col("upto") >= low_rank, F.col("v"))),
-        F.min(F.when(F.col("upto") >= high_rank, F.col("v")))).first()
-    return (float(low_value) + float(high_value)) / 2.0
+    splits = [-math.inf, *sorted({c for c in cuts if math.isfinite(c)}), math.inf]
+    counted = (Bucketizer(splits=splits, inputCol="v", outputCol="range")
+               .transform(values.groupBy("v").agg(F.count(F.lit(1)).alias("c"))))
+    sizes = dict(counted.groupBy("range").agg(F.sum("c")).collect())
+    n, before, starts = sum(sizes.values()), 0, {}
+    for r in sorted(sizes):
+        starts[r], before = before, before + sizes[r]
+    ranks = ((n + 1) // 2, n // 2 + 1)
+    holding = [max(r for r in starts if starts[r] < rank) for rank in ranks]
+    running = F.sum("c").over(Window.partitionBy("range").orderBy("v"))
+    upto = counted.where(F.col("range").isin(holding)).select("v", "range", running.alias("upto"))
+    low, high = upto.agg(*[F.min(F.when((F.col("range") == r) & (F.col("upto") >= rank - starts[r]), F.col("v")))
+                           for r, rank in zip(holding, ranks)]).first()
+    return (low + high) / 2.0
 
 
 def describe_numeric(df: DataFrame, col: str, exact: bool = False,

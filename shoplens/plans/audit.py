@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoplens.functions.missing import (is_missing_text, is_present_number, nan_to_null,
+from shoplens.functions.missing import (decimal_number, is_missing_text, is_present_number, nan_to_null,
                                         text_or_null, text_to_double)
 from shoplens.functions.stats import round_half_even
 from shoplens.operators.moments import pooled_pearson, review_moments
@@ -90,7 +90,7 @@ def _bad_flags(columns: list[str]) -> dict[str, Column]:
     """Per parseable column of the parse stage: true when its text is present but unusable."""
     flags = {}
     if "price" in columns:
-        raw_price = F.trim(F.col("price")).try_cast("double")
+        raw_price = decimal_number("price")
         flags["price"] = ~is_missing_text("price") & raw_price.isNull()
     for name in NESTED_SHAPES:
         if name in columns:
@@ -268,9 +268,9 @@ def audit_document(answers: DataFrame, elapsed_seconds: float) -> DataFrame:
     return answers.agg(
         F.struct(
             entries((q == "q1") & item.startswith(prefix_r),
-                    F.substring(item, len(prefix_r) + 1, 1 << 20)).alias("reviews"),
+                    F.substr(item, F.lit(len(prefix_r) + 1))).alias("reviews"),
             entries((q == "q1") & item.startswith(prefix_p),
-                    F.substring(item, len(prefix_p) + 1, 1 << 20)).alias("products"),
+                    F.substr(item, F.lit(len(prefix_p) + 1))).alias("products"),
         ).alias("q1"),
         F.max(F.when(q == "q2", value)).alias("q2"),
         entries(q == "q3", item).alias("q3"),

@@ -127,12 +127,9 @@ def price_deciles(products: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> Dat
 
 
 def row_hash(df: DataFrame) -> Column:
-    """A 64-bit hash of a whole row: equal rows (NULL = NULL, NaN = NaN, lists and maps by content
-    and order) share it. Used to tell versions apart among the few rows of one key, where a
-    64-bit collision is negligible; maps are hashed as their ordered entries."""
-    cols = [F.map_entries(f.name) if f.dataType.typeName() == "map" else F.col(f.name)
-            for f in df.schema.fields]
-    return F.xxhash64(*cols)
+    """SHA-256 of a whole row as JSON: equal rows (NULL = NULL, NaN = NaN, lists and maps by content
+    and order) share it, and NULL, an empty list and a nested empty list differ."""
+    return F.sha2(F.to_json(F.struct(*(F.col(c) for c in df.columns))), 256)
 
 
 def duplicate_product_keys(products: DataFrame) -> DataFrame:

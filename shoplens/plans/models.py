@@ -39,13 +39,11 @@ def fit_tree(train: DataFrame, max_depth: int = 5, seed: int = SEED):
 def split_parts(train: DataFrame, seed: int = SEED, valid_share: float = VALID_SHARE) -> DataFrame:
     """Label each row 'fit' or 'valid' at random, reproducibly.
 
-    The draw is a hash of the seed and the row's content, so it does not depend on partitioning
-    or row order, and a recomputed partition (after a lost executor) gets the same labels.
-    Identical rows share a label.
+    Each row has a draw of its own, copies too. Draws follow from the seed and a row's place in the
+    table's files, so a second read, or a partition recomputed after a lost executor, gets the same
+    labels.
     """
-    bucket = F.pmod(F.xxhash64(F.lit(seed), F.col("features"), F.col("overall")),
-                    F.lit(1_000_000))
-    part = F.when(bucket < int(valid_share * 1_000_000), F.lit("valid")).otherwise(F.lit("fit"))
+    part = F.when(F.rand(seed) < valid_share, F.lit("valid")).otherwise(F.lit("fit"))
     return train.withColumn("part", part)
 
 

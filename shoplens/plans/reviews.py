@@ -229,9 +229,7 @@ def repeat_reviews(reviews: DataFrame) -> DataFrame:
     share of all rows collapses map-side. First and last times are unaffected by copies.
     """
     rating = nan_to_null("overall")
-    # Versions are told apart inside one (reviewer, product) pair, a handful of rows, so a 64-bit
-    # hash of the row is ample there (the stream dedup, which compares all rows, uses SHA-256).
-    version = F.xxhash64(*REVIEW_COLUMNS)
+    version = review_digest()
     return (reviews.where(F.col("asin").isNotNull())
             .groupBy("reviewerID", "asin")
             .agg(F.count_distinct(version).alias("n_versions"),
@@ -241,7 +239,7 @@ def repeat_reviews(reviews: DataFrame) -> DataFrame:
             .where(F.col("n_versions") > 1))
 
 
-REVIEW_TIME_PATTERN = r"^(0[1-9]|1[0-2]) ([1-9][0-9]?), ([0-9]{4})$"
+REVIEW_TIME_PATTERN = r"^(0[1-9]|1[0-2]) ([1-9][0-9]?), ([0-9]{4})\z"
 
 
 def review_time_mismatches(reviews: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from shoplens import jobs
 from shoplens.operators.features import fit_word_vectors, impute_prices
 from shoplens.operators.neighbors import nearest_neighbors
 from shoplens.plans import features, models, neighbors
-from conftest import assert_rows_match, duck, spark_rows
+from table_checks import assert_rows_match, duck, spark_rows
 
 SQL_CASES = {
     "title_tokens": features.TITLE_TOKENS_SQL,

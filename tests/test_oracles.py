@@ -10,7 +10,7 @@ import pytest
 
 from shoplens import jobs
 from shoplens.plans import catalog, links, ratings, reviews
-from conftest import assert_rows_match, duck, spark_rows
+from table_checks import assert_rows_match, duck, spark_rows
 
 CASES = {
     "rating_summary": ratings.RATING_SUMMARY_SQL,

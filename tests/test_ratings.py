@@ -6,7 +6,7 @@ import pytest
 
 from shoplens import jobs
 from shoplens.plans import ratings
-from conftest import assert_rows_match, duck, spark_rows
+from table_checks import assert_rows_match, duck, spark_rows
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])

@@ -72,13 +72,13 @@ def test_exact_median_of_nothing_is_null(spark):
 def test_exact_median_narrows_until_the_slice_is_small(spark):
     values = [float((i * 7919) % 10_007) for i in range(20_001)]
     df = spark.createDataFrame([(v,) for v in values], "x double")
-    assert R.exact_median(df, "x", accuracy=100, max_slice=50) == float(np.median(values))
+    assert R.exact_median(df, "x", ranges=50) == float(np.median(values))
 
 
 def test_exact_median_with_heavy_ties(spark):
     values = [1.0] * 3000 + [2.0] * 3001
     df = spark.createDataFrame([(v,) for v in values], "x double")
-    assert R.exact_median(df, "x", accuracy=100, max_slice=10) == 2.0
+    assert R.exact_median(df, "x", ranges=10) == 2.0
     even = [1.0] * 3000 + [2.0] * 3000
     df2 = spark.createDataFrame([(v,) for v in even], "x double")
-    assert R.exact_median(df2, "x", accuracy=100, max_slice=10) == 1.5
+    assert R.exact_median(df2, "x", ranges=10) == 1.5

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shoplens.sources import tables
 from shoplens.streaming import reviews as streams
-from conftest import assert_rows_match, duck, spark_rows
+from table_checks import assert_rows_match, duck, spark_rows
 
 N_FILES = 6
 
