@@ -14,7 +14,6 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
-from functools import lru_cache
 
 import duckdb
 import numpy as np
@@ -22,7 +21,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.llm.common import map_batches, table, utf8_texts
+from shoplens.llm.common import held, map_batches, table, utf8_texts
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 #: Splits off contractions, words, numbers, other symbols and white space.
@@ -131,9 +130,8 @@ class ByteBpe:
         return out
 
 
-@lru_cache(maxsize=1)
 def _bpe(path: str, pattern: str) -> ByteBpe:
-    return ByteBpe(path, pattern)
+    return held(("byte bpe", path, pattern), lambda: ByteBpe(path, pattern))
 
 
 def _texts(docs: DataFrame) -> DataFrame:
@@ -148,7 +146,7 @@ def encode_documents(docs: DataFrame, path: str | None = None, pattern: str = SP
         texts = [t.decode() for t in utf8_texts(batch["text"])]
         return {"doc_id": batch["doc_id"], "ids": _bpe(path, pattern).encode(texts)}
 
-    return map_batches(_texts(docs), "doc_id long, ids array<int>", each)
+    return map_batches(_texts(docs), "doc_id long, ids array<int>", each, holds=True)
 
 
 def encode_and_decode(docs: DataFrame, path: str | None = None, pattern: str = SPLIT_PATTERN) -> DataFrame:
@@ -166,7 +164,7 @@ def encode_and_decode(docs: DataFrame, path: str | None = None, pattern: str = S
                 "ids_sha256": [hashlib.sha256(" ".join(map(str, x.tolist())).encode()).hexdigest() for x in ids],
                 "decoded_sha256": [hashlib.sha256(x).hexdigest() for x in bpe.decode(ids)]}
 
-    return map_batches(_texts(docs), "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string", each)
+    return map_batches(_texts(docs), "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string", each, holds=True)
 
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:

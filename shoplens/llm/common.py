@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -48,18 +49,40 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text",
             yield batch.slice(start, end - start)
 
 
+_held: dict[object, object] = {}
+
+
+def held(key: object, make: Callable[[], object]) -> object:
+    """What an operator keeps for its next task in the same worker process, such as a tokenizer with
+    the words it has seen. A worker keeps one such thing at a time."""
+    if key not in _held:
+        _held.clear()
+        _held[key] = make()
+    return _held[key]
+
+
+def release_held() -> None:
+    """Make room for an operator that keeps nothing between tasks."""
+    if _held:
+        _held.clear()
+        gc.collect()
+        pa.default_memory_pool().release_unused()
+
+
 def arrow_schema(ddl: str) -> pa.Schema:
     """The Arrow schema of a DDL string; only the driver can read DDL."""
     return to_arrow_schema(StructType.fromDDL(ddl))
 
 
 def map_batches(df: DataFrame, schema: str,
-                each: Callable[[pa.RecordBatch], dict[str, list]]) -> DataFrame:
+                each: Callable[[pa.RecordBatch], dict[str, list]], holds: bool = False) -> DataFrame:
     """Apply ``each`` to slices of the rows of ``df`` as Arrow batches with a ``text`` column; it
-    returns the output columns by name."""
+    returns the output columns by name. ``holds`` says that it uses :func:`held`."""
     target = arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not holds:
+            release_held()
         for batch in slices(batches):
             columns = each(batch)
             yield pa.RecordBatch.from_arrays(

@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.llm.common import map_batches, slices, table, utf8_texts
+from shoplens.llm.common import map_batches, release_held, slices, table, utf8_texts
 
 SYMBOLS = b"#*$%&|<>"
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -129,6 +129,7 @@ def repetition_report(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
 def keep_good(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
     """The rows of ``docs`` that the rules keep, with all their columns."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_held()
         for batch in slices(batches):
             texts = utf8_texts(batch.column(batch.schema.get_field_index("text")))
             yield batch.filter(pa.array([measure(t, limits)["kept"] for t in texts], type=pa.bool_()))

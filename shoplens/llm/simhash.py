@@ -19,6 +19,7 @@ spanning forest of the links it found, never all pairs.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
@@ -27,8 +28,9 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from shoplens.llm.common import map_batches, saved, table, utf8_texts
+from shoplens.llm.common import map_batches, release_held, saved, slices, table, utf8_texts
 from shoplens.llm.components import connected_components
 
 SHINGLE_WORDS = 3
@@ -216,19 +218,26 @@ def keep_one_of_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
 
 def _rows_with(docs: DataFrame, keepers: DataFrame, shingle_words: int) -> DataFrame:
     """One row of ``docs`` for each ``doc_id`` and fingerprint in ``keepers``."""
-    @F.pandas_udf("long")
-    def fp_of(text: pd.Series) -> pd.Series:
-        values = [fingerprint((t or "").encode(), shingle_words) for t in text]
-        return pd.Series(np.array(values, dtype=np.uint64).view(np.int64))
-
-    whole = F.struct(*(F.col(f"`{c}`") for c in docs.columns))
-    rows = docs.select(fp_of(F.col("text").cast("string")).alias("fp"),
-                       F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("id"),
-                       F.col("doc_id").isNull().alias("no_id"), whole.alias("row"))
-    wanted = keepers.select("fp", F.coalesce("doc_id", F.lit(-1)).alias("id"),
-                            F.col("doc_id").isNull().alias("no_id"))
-    return (rows.join(wanted, ["fp", "id", "no_id"]).dropDuplicates(["fp", "id", "no_id"])
-            .select("row.*"))
+    # Three names that no column of the documents has.
+    mark = "_" * (1 + max(map(len, docs.columns)))
+    fp, doc, no_doc = (mark + name for name in ("fp", "id", "no_id"))
+    schema = StructType([*docs.schema.fields, StructField(fp, LongType())])
+
+    def add_fp(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_held()
+        for batch in slices(batches):
+            texts = utf8_texts(batch.column(batch.schema.get_field_index("text")))
+            values = np.array([fingerprint(t, shingle_words) for t in texts], dtype=np.uint64)
+            yield batch.append_column(fp, pa.array(values.view(np.int64)))
+
+    def keys(fp_column: str) -> list[F.Column]:
+        return [F.col(fp_column).alias(fp), F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias(doc),
+                F.col("doc_id").isNull().alias(no_doc)]
+
+    rows = docs.mapInArrow(add_fp, schema)
+    rows = rows.select(*(F.col(f"`{c}`") for c in docs.columns), *keys(fp))
+    return (rows.join(keepers.select(*keys("fp")), [fp, doc, no_doc])
+            .dropDuplicates([fp, doc, no_doc]).select(*(F.col(f"`{c}`") for c in docs.columns)))
 
 
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:

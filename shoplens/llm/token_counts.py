@@ -34,7 +34,7 @@ def count_tokens(docs: DataFrame, change: str, tokenizer: str | None = None) ->
                 "n_tokens": [len(x) for x in word_encoder(path).encode(utf8_texts(batch["text"]))]}
 
     rows = docs.select(*(F.col(c).cast("string").alias(c) for c in ("source", "lang", "text")))
-    counted = map_batches(rows, "source string, lang string, n_tokens long", each)
+    counted = map_batches(rows, "source string, lang string, n_tokens long", each, holds=True)
     return counted.select(F.lit(change).alias("change"), "source", "lang", F.lit(version).alias("tokenizer"), "n_tokens")
 
 

@@ -10,7 +10,6 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoplens.llm.common import arrow_schema, slices, table, utf8_texts
+from shoplens.llm.common import arrow_schema, held, slices, table, utf8_texts
 from shoplens.llm.repair import Grammar, compress
 from shoplens.session import new_folder
 
@@ -91,9 +90,8 @@ def _without_marks(word: bytes) -> bytes:
     return core if last.isalpha() and last < "\u0250" else word
 
 
-@lru_cache(maxsize=1)
 def word_encoder(path: str) -> WordEncoder:
-    return WordEncoder(path)
+    return held(("words", path), lambda: WordEncoder(path))
 
 
 def write_token_shards(docs: DataFrame, path: str, tokenizer: str | None = None, end_id: int = END_ID,
