@@ -1,9 +1,9 @@
 """Reports over the related-product graph: also-viewed prices, orphans, in-degree, mutual
 pairs and links between categories.
 
-Link targets are skewed (a few popular products collect most links), so every join against the
-catalogue uses a side pre-aggregated to one row per key; adaptive execution can then split a hot
-partition of the link side without multiplying rows. No join here is forced to broadcast: the
+Link targets are skewed (a few popular products collect most links), so joins against the
+catalogue use a side with one row per key, which keeps them from multiplying rows. Spark does not
+split a hot key in such a join, as that side is aggregated. No join here is forced to broadcast: the
 catalogue grows with the data.
 """
 
