@@ -16,7 +16,8 @@ is never evaluated. Instead each value goes through four projections, all JVM-si
 
 A value that is present but fails any step is reported as unusable, and its typed column is
 NULL. Unsupported literal forms (raw or byte strings, non-decimal integers, implicit string
-concatenation) count as unusable.
+concatenation) and escapes that stand for no character count as unusable; an escaped surrogate
+pair is one character.
 """
 
 from __future__ import annotations
@@ -28,12 +29,17 @@ from pyspark.sql import types as T
 
 from shoplens.functions.missing import is_missing_text
 
-_STRING = r"""[uU]?'(?:[^'\\\n]|\\[\s\S])*'|[uU]?"(?:[^"\\\n]|\\[\s\S])*\""""
+_HEX = "[0-9a-fA-F]"
+_SURROGATE_PAIR = rf"\\u[dD][89abAB]{_HEX}{{2}}\\u[dD][c-fC-F]{_HEX}{{2}}"
+# An escape that stands for text: no half surrogate pair, no code point above 10FFFF.
+_ESCAPE = (rf"(?:\\[^xuU]|\\x{_HEX}{{2}}|{_SURROGATE_PAIR}|\\u(?![dD][89a-fA-F]){_HEX}{{4}}"
+           rf"|\\U(?!0000[dD][89a-fA-F])(?:0010|000{_HEX}){_HEX}{{4}})")
+_STRING = "|".join(rf"[uU]?{q}[^{q}\\\n]*+(?:{_ESCAPE}[^{q}\\\n]*+)*+{q}" for q in "'\"")
 _INTEGER = r"[+-]?(?:[1-9](?:_?[0-9])*|0(?:_?0)*)(?![0-9A-Za-z_.])"
 TOKEN_PATTERN = _STRING + r"|" + _INTEGER + r"|None\b|[\[\]{}:,]|[^\s]"
 
 # Pieces of a string body: one escape sequence, or a run of ordinary characters.
-ESCAPE_PATTERN = (r"\\x[0-9a-fA-F]{2}|\\u[0-9a-fA-F]{4}|\\U[0-9a-fA-F]{8}|\\[0-7]{1,3}"
+ESCAPE_PATTERN = (_SURROGATE_PAIR + r"|\\x[0-9a-fA-F]{2}|\\u[0-9a-fA-F]{4}|\\U[0-9a-fA-F]{8}|\\[0-7]{1,3}"
                   r"|\\[\s\S]|[^\\]+")
 
 # Single-character escapes and what they stand for.
@@ -89,7 +95,7 @@ def _token_class(t: Column) -> Column:
     tests: the tokenizer already guarantees each token's full form."""
     first = F.substring(t, 1, 1)
     second = F.substring(t, 2, 1)
-    return (F.when(first.isin("'", '"'), F.lit("S"))
+    return (F.when(first.isin("'", '"') & (F.length(t) > 1), F.lit("S"))
             .when(first.isin("u", "U") & second.isin("'", '"'), F.lit("S"))
             .when(first.isin(*_DIGIT_START) & (F.length(t) > 1) | first.isin(*_DIGIT_START[2:]),
                   F.lit("I"))
@@ -104,7 +110,9 @@ def _code_point(hex_digits: Column) -> Column:
 
 
 def _decode_piece(p: Column) -> Column:
-    expr = F.when(p.rlike(r"^\\[xuU]"), _code_point(F.substring(p, 3, 8)))
+    pair = F.decode(F.unhex(F.regexp_replace(p, r"\\u", "")), "UTF-16BE")
+    expr = F.when(p.rlike(r"^\\u.*\\u"), pair)
+    expr = expr.when(p.rlike(r"^\\[xuU]"), _code_point(F.substring(p, 3, 8)))
     expr = expr.when(p.rlike(r"^\\[0-7]"), _code_point(F.conv(F.substring(p, 2, 3), 8, 16)))
     for escape, value in SIMPLE_ESCAPES.items():
         expr = expr.when(p == escape, F.lit(value))

@@ -97,3 +97,15 @@ def test_reader_agrees_with_literal_eval(spark, rows):
             want = expected(text, CHECKS[col])
             have = out["parsed_" + col]
             assert have == want, (col, text, have, want)
+
+
+def test_escapes_that_stand_for_no_character_spoil_only_their_field(spark):
+    # Made-up values, some deliberately corrupted.
+    wanted = {r"[['\ud83d\ude00!']]": [["\U0001f600!"]], r"[['\U0001F600']]": [["\U0001f600"]],
+              r"[['\\U00110000']]": [["\\U00110000"]], r"[['\U0010ffff']]": [["\U0010ffff"]],
+              r"[['\U00110000']]": None, r"[['\ud83d']]": None, r"[['\ude00\ud83d']]": None,
+              r"[['\U0000d83d']]": None, r"[['\x1']]": None, r"[['\u12']]": None, "[[']]": None, "[[u']]": None,
+              "[['" + "a\\'" * 3_000 + "']]": [["a'" * 3_000]]}
+    rows = spark.createDataFrame([(t,) for t in wanted], "categories string")
+    found = with_parsed_literals(rows, {"categories": SHAPES["categories"]}).collect()
+    assert {r.categories: r.parsed_categories for r in found} == wanted
