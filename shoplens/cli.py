@@ -20,7 +20,8 @@ import sys
 from shoplens import jobs
 from shoplens.plans import audit, features
 from shoplens.session import build_session
-from shoplens.sources.sinks import path_exists, save_record, write_keyed_table, write_table
+from shoplens.sources import tables
+from shoplens.sources.sinks import save_record, write_keyed_table, write_table
 
 # Reports saved as named records.
 RECORDS = {
@@ -44,27 +45,19 @@ def job_names() -> list[str]:
             if fn.__module__ == jobs.__name__ and not name.startswith("_")]
 
 
-# Jobs that read the processed title/category table when an earlier run has written it.
-READS_PROCESSED = {"title_synonyms": features.title_synonyms,
-                   "category_encoding_summary": features.category_encoding_summary}
-
-
-def _written_processed(spark, out_dir: str | None):
-    if out_dir is None:
-        return None
-    path = f"{out_dir.rstrip('/')}/processed_products"
-    return spark.read.parquet(path) if path_exists(spark, path) else None
-
-
-def run_job(spark, name: str, data_dir: str, out_dir: str | None) -> str | None:
+def run_job(spark, name: str, data_dir: str, out_dir: str | None, processed: str | None = None,
+            probes: list[str] | None = None) -> str | None:
     """Run one job; save its result under ``out_dir`` when given. Returns the saved path.
 
-    Word-vector and category-encoding jobs read ``<out_dir>/processed_products`` when a
-    previous ``run processed_products`` wrote it.
+    ``processed`` names a table that ``processed_products`` wrote, for the jobs that can start from
+    it; ``probes`` are the words whose neighbours ``title_synonyms`` lists.
     """
-    processed = _written_processed(spark, out_dir) if name in READS_PROCESSED else None
-    if processed is not None:
-        df = READS_PROCESSED[name](processed)
+    if name in ("title_synonyms", "category_encoding_summary"):
+        titles = spark.read.parquet(processed) if processed else tables.products(spark, data_dir)
+    if name == "title_synonyms":
+        df = (features.synonym_record if out_dir else features.title_synonyms)(titles, probes)
+    elif name == "category_encoding_summary":
+        df = features.category_encoding_summary(titles)
     else:
         df = getattr(jobs, name)(spark, data_dir)
     if out_dir is None:
@@ -92,10 +85,15 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("names", nargs="+")
     run.add_argument("--data", required=True, help="folder holding <table>.parquet inputs")
     run.add_argument("--out", default=None, help="folder for records and tables")
+    run.add_argument("--processed", default=None,
+                     help="written processed_products table, read by title_synonyms and category_encoding_summary")
+    run.add_argument("--probes", nargs="+", default=None, help="words whose neighbours title_synonyms lists")
     aud = sub.add_parser("audit", help="audit the two CSV exports")
     aud.add_argument("--reviews", required=True)
     aud.add_argument("--products", required=True)
     aud.add_argument("--out", required=True)
+    aud.add_argument("--multi-line", action="store_true",
+                     help="quoted text holds line breaks; each file is then read by one task")
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -108,11 +106,12 @@ def main(argv: list[str] | None = None) -> int:
         if unknown:
             parser.error(f"unknown jobs: {', '.join(unknown)}")
         for name in args.names:
-            path = run_job(spark, name, args.data, args.out)
+            path = run_job(spark, name, args.data, args.out, args.processed, args.probes)
             if path:
                 print(json.dumps({"job": name, "saved": path}))
     else:
-        elapsed = audit.write_audit_document(spark, args.reviews, args.products, args.out)
+        elapsed = audit.write_audit_document(spark, args.reviews, args.products, args.out,
+                                             args.multi_line)
         print(json.dumps({"audit": f"{args.out.rstrip('/')}/audit", "elapsed_seconds": elapsed}))
     return 0
 

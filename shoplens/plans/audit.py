@@ -193,12 +193,12 @@ def dangling_related_check(product_text: DataFrame) -> DataFrame:
     return has_any_row(orphan_rows(elements, _catalog_key(product_text), "key", "key"))
 
 
-def read_export_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+def read_export_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Read a headed CSV export with every column as text.
 
     Quoted fields use doubled quotes; NA-like tokens are kept as text and treated as missing by
     the audit rules. ``multi_line`` allows line breaks inside quoted text, at the price of one
-    reader task per file, so exports should be written as many moderately sized files.
+    reader task per file, so such exports should be written as many moderately sized files.
     """
     return (spark.read.option("header", True).option("inferSchema", False)
             .option("quote", '"').option("escape", '"')
@@ -236,8 +236,8 @@ def catalog_audit_frames(reviews: DataFrame, product_text: DataFrame) -> DataFra
     return out.select("question", "item", F.col("value").cast("double").alias("value"))
 
 
-def stage_exports(spark: SparkSession, reviews_csv: str,
-                  products_csv: str) -> tuple[DataFrame, DataFrame]:
+def stage_exports(spark: SparkSession, reviews_csv: str, products_csv: str,
+                  multi_line: bool = False) -> tuple[DataFrame, DataFrame]:
     """Read each CSV export once and keep it as Parquet in a fresh folder of the work folder,
     the product export with its nested text already parsed.
 
@@ -247,14 +247,15 @@ def stage_exports(spark: SparkSession, reviews_csv: str,
     """
     folder = new_folder(spark, "catalog-audit")
     reviews_path, products_path = f"{folder}/reviews", f"{folder}/products"
-    read_export_csv(spark, reviews_csv).write.parquet(reviews_path)
-    _parse_stage(read_export_csv(spark, products_csv)).write.parquet(products_path)
+    read_export_csv(spark, reviews_csv, multi_line).write.parquet(reviews_path)
+    _parse_stage(read_export_csv(spark, products_csv, multi_line)).write.parquet(products_path)
     return spark.read.parquet(reviews_path), spark.read.parquet(products_path)
 
 
-def catalog_audit(spark: SparkSession, reviews_csv: str, products_csv: str) -> DataFrame:
+def catalog_audit(spark: SparkSession, reviews_csv: str, products_csv: str,
+                  multi_line: bool = False) -> DataFrame:
     """Read both CSV exports and answer the six questions as (question, item, value) rows."""
-    return catalog_audit_frames(*stage_exports(spark, reviews_csv, products_csv))
+    return catalog_audit_frames(*stage_exports(spark, reviews_csv, products_csv, multi_line))
 
 
 def audit_document(answers: DataFrame, elapsed_seconds: float) -> DataFrame:
@@ -282,7 +283,7 @@ def audit_document(answers: DataFrame, elapsed_seconds: float) -> DataFrame:
 
 
 def write_audit_document(spark: SparkSession, reviews_csv: str, products_csv: str,
-                         out_dir: str) -> float:
+                         out_dir: str, multi_line: bool = False) -> float:
     """Run the audit from the two CSV exports and save it; returns the elapsed seconds.
 
     Writes ``<out_dir>/audit`` (one JSON document with q1..q6 and the elapsed time),
@@ -291,7 +292,7 @@ def write_audit_document(spark: SparkSession, reviews_csv: str, products_csv: st
     hundred rows at most, so they are cached once and reused by the timing and the writes.
     """
     start = time.perf_counter()
-    reviews, products = stage_exports(spark, reviews_csv, products_csv)
+    reviews, products = stage_exports(spark, reviews_csv, products_csv, multi_line)
     answers = catalog_audit_frames(reviews, products).cache()
     answers.count()
     elapsed = time.perf_counter() - start

@@ -225,3 +225,17 @@ def test_catalog_audit_from_csv(spark, tmp_path):
     assert answers == pytest.approx(got)
     quarantine = spark.read.parquet(str(out / "quarantine")).collect()
     assert [(r.asin, r.column_name) for r in quarantine] == [("C", "categories")]
+
+
+def test_line_breaks_in_exports_are_an_option(spark, tmp_path):
+    path = tmp_path / "reviews.csv"
+    path.write_text('asin,reviewText\n A ,"two\nlines"\n', encoding="utf-8")
+    assert [tuple(r) for r in audit.read_export_csv(spark, str(path), multi_line=True).collect()] == [
+        (" A ", "two\nlines")]
+    path.write_text("asin,reviewText\n" + "A,good\n" * 50_000, encoding="utf-8")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64KB")
+    try:
+        rows = audit.read_export_csv(spark, str(path))
+        assert rows.count() == 50_000 and rows.rdd.getNumPartitions() > 2
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")

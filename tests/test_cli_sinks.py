@@ -41,11 +41,15 @@ def test_title_and_category_jobs_read_the_written_processed_table(spark, sf001,
     out = str(tmp_path / "results")
     processed = cli.run_job(spark, "processed_products", sf001, out)
     assert spark.read.parquet(processed).count() == 1008
-    path = cli.run_job(spark, "category_encoding_summary", sf001, out)
+    path = cli.run_job(spark, "category_encoding_summary", sf001, out, processed=processed)
     from_table = {(r.vector, r.position): r.value for r in spark.read.json(path).collect()}
     direct = {(r.vector, r.position): r.value
               for r in jobs.category_encoding_summary(spark, sf001).collect()}
     onehot = {k: v for k, v in direct.items() if k[0] == "onehot"}
     assert {k: v for k, v in from_table.items() if k[0] == "onehot"} == onehot
-    synonyms = cli.run_job(spark, "title_synonyms", sf001, out)
-    assert spark.read.json(synonyms).count() > 0
+    synonyms = cli.run_job(spark, "title_synonyms", sf001, out, processed=processed,
+                           probes=["steel", "no-such-word"])
+    record = json.loads(spark.read.text(synonyms).collect()[0].value)
+    assert record["count_total"] == 1008
+    assert record["synonyms"]["no-such-word"] == []
+    assert len(record["synonyms"]["steel"]) == min(10, record["size_vocabulary"] - 1)
