@@ -26,16 +26,6 @@ def pearson(x: str | Column, y: str | Column) -> Column:
     return F.when(denom > 0, F.try_divide(sxy, denom))
 
 
-def sample_variance(c: str | Column) -> Column:
-    """Sample variance; NULL below two values."""
-    return F.var_samp(_col(c))
-
-
-def sample_stddev(c: str | Column) -> Column:
-    """Sample standard deviation; NULL below two values."""
-    return F.stddev_samp(_col(c))
-
-
 def round_half_even(c: str | Column, digits: int = 2) -> Column:
     """Round the way NumPy does: scale, round half to even on the binary value, scale back.
 

@@ -419,7 +419,8 @@ def review_stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The review stream with repeat deliveries dropped, each distinct review passed on once."""
     out, checkpoint = _stream_folders(spark, "review-stream-dedup")
     stream = streams.review_stream(spark, tables.table_path(data_dir, "reviews"))
-    streams.start_dedup(stream, out, checkpoint).awaitTermination()
+    for query in streams.start_dedup(stream, out, checkpoint):
+        query.awaitTermination()
     return spark.read.schema(tables.REVIEWS_SCHEMA).parquet(out)
 
 

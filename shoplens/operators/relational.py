@@ -25,6 +25,16 @@ def orphan_rows(child: DataFrame, parent: DataFrame, fk: str, pk: str) -> DataFr
     return child.join(keys, child[fk] == keys["__parent_key"], "left_anti")
 
 
+def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, lookup_key: str, how: str = "left") -> DataFrame:
+    """``rows`` joined with a table that holds one row per key; no column name may be on both sides.
+
+    Such a table comes out of a grouping and is partitioned by its key already. Spark would reuse
+    that and could then split no hot key of ``rows``. Comparing the keys' bytes makes both sides
+    shuffle for this join, which adaptive execution can split. NULL keys match nothing.
+    """
+    return rows.join(lookup, F.col(key).cast("binary") == F.col(lookup_key).cast("binary"), how)
+
+
 def has_any_row(df: DataFrame, name: str = "has_dangling") -> DataFrame:
     """One row holding 1 if ``df`` has any row, else 0; stops reading at the first row found."""
     return df.limit(1).agg(F.count(F.lit(1)).alias(name))

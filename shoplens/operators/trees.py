@@ -7,8 +7,8 @@ own mean) gives exactly the tree a depth-d fit would give. A sweep over depths t
 fit, D passes over the data, instead of one fit per candidate depth.
 
 The fitted tree (a few thousand nodes at most, bounded by the depth) is read from its saved
-node table and turned into a nested CASE expression over the ``features`` array, so scoring is
-a projection inside whole-stage code generation and every depth is scored in the same pass.
+node table and held as constant arrays, which an expression walks from the root to a leaf. Scoring
+is a projection, and every depth is scored in the same pass.
 """
 
 from __future__ import annotations

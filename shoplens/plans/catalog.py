@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.missing import is_present_number, nan_to_null
 from shoplens.functions.nested import category_or_unknown, top_category
-from shoplens.operators.relational import describe_numeric
+from shoplens.operators.relational import describe_numeric, join_lookup, orphan_rows
 
 # Relative error of the approximate quantiles: 1 / accuracy. 1e-4 keeps ranks well inside the
 # 0.1% band the reports promise while the sketch stays a few kilobytes per group.
@@ -148,41 +148,35 @@ def duplicate_product_keys(products: DataFrame) -> DataFrame:
 def catalog_quality_flags(products: DataFrame) -> DataFrame:
     """Per catalogue row, one flag per data-quality problem the audit checks.
 
-    ``n_dangling_links`` needs every link checked against the whole catalogue: the links of
-    each distinct related map are anti-joined with the per-key row counts (one row per key),
-    counted, and joined back to the rows carrying that map. ``repeated_key`` comes from the same
-    per-key counts.
+    ``n_dangling_links`` depends only on the related map, so the links of each distinct map are
+    checked against the catalogue once, counted, and looked up by a digest of the map. Only the
+    flags and the two lookup keys of a row are shuffled.
     """
-    # The dangling count depends only on the related map, so it is computed once per distinct
-    # map (keyed by a digest of its content) and joined back by that key; rows with a missing or
-    # empty map have no key and skip the join.
-    related_key = F.when(F.size("related") > 0, F.sha2(F.to_json("related"), 256))
-    rows = products.withColumn("related_key", related_key)
+    map_digest = F.when(F.size("related") > 0, F.sha2(F.to_json("related"), 256))
+    maps = (products.select(map_digest.alias("map_key"), "related").where(F.col("map_key").isNotNull())
+            .groupBy("map_key").agg(F.first("related").alias("map")))
+    links = (maps.select("map_key", F.explode(F.map_values("map")).alias("dsts"))
+             .select("map_key", F.explode("dsts").alias("dst")))
+    dangling = (orphan_rows(links, products, "dst", "asin")
+                .groupBy("map_key").agg(F.count(F.lit(1)).alias("dangling")))
     key_rows = (products.where(F.col("asin").isNotNull())
                 .groupBy(F.col("asin").alias("key")).agg(F.count(F.lit(1)).alias("key_rows")))
-    maps = (rows.where(F.col("related_key").isNotNull())
-            .groupBy("related_key").agg(F.first("related").alias("map")))
-    links = (maps.select("related_key", F.explode(F.map_values("map")).alias("dsts"))
-             .select("related_key", F.explode("dsts").alias("dst")))
-    dangling = (links.join(key_rows, links.dst == key_rows.key, "left_anti")
-                .groupBy("related_key").agg(F.count(F.lit(1)).alias("n_dangling_links")))
     top = top_category("categories")
-    flagged = (rows.join(dangling, "related_key", "left")
-               .join(key_rows, F.col("asin") == F.col("key"), "left")
-               .select(
-                   "asin",
-                   F.col("title").isNull().alias("title_null"),
-                   F.coalesce(F.col("title") == "", F.lit(False)).alias("title_blank"),
-                   F.coalesce(F.col("title") == "unknown", F.lit(False)).alias("title_unknown"),
-                   (~is_present_number("price")).alias("price_missing"),
-                   (top.isNull() | (top == "")).alias("category_missing"),
-                   (F.col("salesRank").isNull() | (F.size("salesRank") == 0))
-                   .alias("sales_rank_missing"),
-                   F.col("related").isNull().alias("related_missing"),
-                   F.coalesce(F.col("n_dangling_links"), F.lit(0)).cast("bigint")
-                   .alias("n_dangling_links"),
-                   (F.col("key_rows") > 1).alias("repeated_key")))
-    return flagged
+    flags = products.select(
+        "asin",
+        F.col("title").isNull().alias("title_null"),
+        F.coalesce(F.col("title") == "", F.lit(False)).alias("title_blank"),
+        F.coalesce(F.col("title") == "unknown", F.lit(False)).alias("title_unknown"),
+        (~is_present_number("price")).alias("price_missing"),
+        (top.isNull() | (top == "")).alias("category_missing"),
+        (F.col("salesRank").isNull() | (F.size("salesRank") == 0)).alias("sales_rank_missing"),
+        F.col("related").isNull().alias("related_missing"),
+        # A row without links has no digest. Its own key, which is no digest, keeps such rows apart.
+        F.coalesce(map_digest, "asin").alias("related_key"))
+    found = join_lookup(join_lookup(flags, dangling, "related_key", "map_key"), key_rows, "asin", "key")
+    return found.select(*[c for c in flags.columns if c != "related_key"],
+                        F.coalesce("dangling", F.lit(0)).cast("bigint").alias("n_dangling_links"),
+                        (F.col("key_rows") > 1).alias("repeated_key"))
 
 
 PRODUCT_TOP_CATEGORY_SQL = """

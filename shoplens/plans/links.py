@@ -1,10 +1,9 @@
 """Reports over the related-product graph: also-viewed prices, orphans, in-degree, mutual
 pairs and links between categories.
 
-Link targets are skewed (a few popular products collect most links), so joins against the
-catalogue use a side with one row per key, which keeps them from multiplying rows. Spark does not
-split a hot key in such a join, as that side is aggregated. No join here is forced to broadcast: the
-catalogue grows with the data.
+Link targets are skewed (a few popular products collect most links). Joins with per-key tables go
+through ``join_lookup``, so that adaptive execution can split a hot target. No join here is forced to
+broadcast: the catalogue grows with the data.
 """
 
 from __future__ import annotations
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 from shoplens.functions.missing import is_present_number, nan_to_null
 from shoplens.functions.nested import category_or_unknown
 from shoplens.operators.edges import relation_edges, relation_links
-from shoplens.operators.relational import orphan_rows
+from shoplens.operators.relational import join_lookup, orphan_rows
 
 ALSO_VIEWED = "also_viewed"
 
@@ -57,16 +56,10 @@ def product_also_viewed_stats(products: DataFrame) -> DataFrame:
     One join and one grouping: every product row keeps at least one (possibly NULL) link via
     ``posexplode_outer``, links meet a per-key price table, and sums are pooled per product.
     A target on two catalogue rows contributes both prices, exactly as a row-level join would.
-    Rows without a link are spread over the join by a per-product key rather than sharing the
-    NULL key.
     """
     links = relation_links(products, ALSO_VIEWED, outer=True)
     prices = price_by_key(products).withColumnRenamed("asin", "target")
-    # Products without a list all carry a NULL target, which would hash to one join partition;
-    # each gets its own never-matching key instead (the condition also requires a real target).
-    salted = F.coalesce(links.dst, F.concat(F.lit("\u0000"), links.asin))
-    priced = links.join(prices, (salted == prices.target) & links.dst.isNotNull(), "left")
-    return (priced.groupBy("asin")
+    return (join_lookup(links, prices, "dst", "target").groupBy("asin")
             .agg(F.try_divide(F.sum("price_sum"), F.sum("price_n")).alias("meanPriceAlsoViewed"),
                  F.nullif(F.count("dst"), F.lit(0)).alias("countAlsoViewed")))
 
@@ -92,7 +85,7 @@ def also_viewed_price_gap(products: DataFrame) -> DataFrame:
              .select(F.col("asin").alias("key"), "meanPriceAlsoViewed"))
     priced = products.where(is_present_number("price")).select("asin", "price")
     gap = F.col("price") - F.col("meanPriceAlsoViewed")
-    return (priced.join(stats, priced.asin == stats.key, "inner")
+    return (join_lookup(priced, stats, "asin", "key", "inner")
             .select("asin", "price", F.col("meanPriceAlsoViewed").alias("mean_also_viewed"),
                     gap.alias("gap"), (gap < 0).alias("cheaper")))
 
@@ -252,7 +245,7 @@ def relation_summary(products: DataFrame) -> DataFrame:
     """
     edges = relation_edges(products)
     prices = price_by_key(products).withColumnRenamed("asin", "target")
-    per_product = (edges.join(prices, edges.dst == prices.target, "left")
+    per_product = (join_lookup(edges, prices, "dst", "target")
                    .groupBy("relation", F.col("src").alias("asin"))
                    .agg(F.try_divide(F.sum("price_sum"), F.sum("price_n")).alias("mean_price"),
                         F.count("dst").alias("n_links")))

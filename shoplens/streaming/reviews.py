@@ -6,7 +6,8 @@ and writes in a way that survives restarts and lost executors:
 - *Aggregates* (per day, per product) are Spark stateful aggregations in update mode. No
   watermark is set: a review may arrive hundreds of days late, or out of order, and must still
   update its own day or product. State holds one row per day (a few thousand) or per product
-  (the catalogue size) and lives in the RocksDB state store, spilled and checkpointed by Spark.
+  (the catalogue size) and lives in the session's state store (``build_session`` sets RocksDB,
+  which spills to disk).
   Each micro-batch's changed rows are written to ``<table>/batch=<id>``; re-running a batch
   after a failure overwrites the same folder, so the sink is idempotent. The current table is
   the latest version of every key (:func:`read_upserted`).
@@ -28,6 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoplens.functions.missing import nan_to_null
 from shoplens.functions.nested import category_or_unknown
+from shoplens.operators.relational import join_lookup
 from shoplens.plans.reviews import REVIEW_COLUMNS, review_day, review_digest
 from shoplens.sources.sinks import path_exists
 from shoplens.sources.tables import REVIEWS_SCHEMA
@@ -202,7 +204,7 @@ def _ensure_folder(spark: SparkSession, path: str) -> None:
 
 
 def start_dedup(stream: DataFrame, output: str, checkpoint: str,
-                available_now: bool = True) -> StreamingQuery:
+                available_now: bool = True) -> tuple[StreamingQuery, StreamingQuery]:
     """Append each distinct review to ``output`` once, however often it is delivered.
 
     Two chained stages, both checkpointed under ``checkpoint``:
@@ -215,7 +217,7 @@ def start_dedup(stream: DataFrame, output: str, checkpoint: str,
 
     A retried stage-1 batch may append its rows twice; stage 2 drops them like any repeat, so
     the output stays exactly-once. With ``available_now`` stage 1 runs to completion before
-    stage 2 starts; otherwise both keep running and the stage-2 query is returned.
+    stage 2 starts; otherwise both keep running. Returns the queries of both stages.
     """
     spark = stream.sparkSession
     staging = f"{checkpoint.rstrip('/')}/staging"
@@ -234,21 +236,17 @@ def start_dedup(stream: DataFrame, output: str, checkpoint: str,
     distinct = staged.dropDuplicates(["digest"]).select(*REVIEW_COLUMNS)
     writer = (distinct.writeStream.outputMode("append").format("parquet")
               .option("path", output))
-    return _run(writer, f"{checkpoint}/state-stage", available_now)
+    return first, _run(writer, f"{checkpoint}/state-stage", available_now)
 
 
 def catalog_key_table(products: DataFrame) -> DataFrame:
-    """Distinct catalogue keys, hash-partitioned by key and persisted for the life of a stream.
+    """Distinct catalogue keys, persisted for the life of a stream.
 
-    The catalogue is fixed while the stream runs, so its keys are computed once. Being already
-    partitioned by key into the session's shuffle-partition count, they need no shuffle per
-    micro-batch: only the batch side moves. Release with ``unpersist`` when the stream stops.
+    The catalogue is fixed while the stream runs, so its keys are computed once. Release with
+    ``unpersist`` when the stream stops.
     """
-    spark = products.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return (products.select(F.col("asin").alias("key")).where(F.col("key").isNotNull())
-            .repartition(partitions, "key")
-            .dropDuplicates(["key"])
+            .distinct()
             .withColumn("known", F.lit(True))
             .persist(StorageLevel.MEMORY_AND_DISK))
 
@@ -261,7 +259,7 @@ def start_orphan_split(stream: DataFrame, keys: DataFrame, quarantine: str, clea
     (NULL review keys never match) and both parts are written under the batch id.
     """
     def split(batch: DataFrame, batch_id: int) -> None:
-        marked = (batch.join(keys, batch.asin == keys.key, "left")
+        marked = (join_lookup(batch, keys, "asin", "key")
                   .select(*REVIEW_COLUMNS, F.coalesce("known", F.lit(False)).alias("known")))
         marked.persist()
         try:

@@ -18,7 +18,7 @@ def test_null_empty_and_nested_values_are_different_versions(spark, sf0001):
     for value in ("NULL", "array()", "array(array())", "array(array('a', 'b'))", "array(array('a'), array('b'))"):
         rows = rows.unionByName(row.withColumn("categories", F.expr(f"cast({value} AS array<array<string>>)")))
     (found,) = duplicate_product_keys(rows).collect()
-    assert found.asin == "K" and 5 in found[1:] or 6 in found[1:]
+    assert (found.asin, found.n_rows, found.n_versions) == ("K", 6, 6)
 
 
 def test_same_words_in_another_column_are_another_review(spark, sf0001):

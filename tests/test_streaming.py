@@ -72,7 +72,7 @@ def test_dedup_survives_restart(spark, sf001, review_files, tmp_path):
 
     def start(source, checkpoint):
         stream = streams.review_stream(spark, source, max_files_per_trigger=1)
-        return streams.start_dedup(stream, out, checkpoint)
+        return streams.start_dedup(stream, out, checkpoint)[1]
 
     _run_in_two_parts(review_files, tmp_path, start)
     got = spark_rows(spark.read.schema(tables.REVIEWS_SCHEMA).parquet(out))
@@ -90,7 +90,7 @@ def test_dedup_drops_repeats_within_one_batch(spark, tmp_path):
     spark.createDataFrame(rows, tables.REVIEWS_SCHEMA).write.parquet(str(source))
     out = str(tmp_path / "distinct")
     stream = streams.review_stream(spark, str(source))
-    streams.start_dedup(stream, out, str(tmp_path / "ckpt")).awaitTermination()
+    streams.start_dedup(stream, out, str(tmp_path / "ckpt"))[1].awaitTermination()
     assert spark.read.parquet(out).count() == 3
 
 
@@ -152,7 +152,7 @@ def test_hot_copy_group_reaches_state_once_per_batch(spark, tmp_path):
          .write.mode("append").parquet(str(source)))
     out, checkpoint = str(tmp_path / "distinct"), str(tmp_path / "ckpt")
     stream = streams.review_stream(spark, str(source), max_files_per_trigger=1)
-    streams.start_dedup(stream, out, checkpoint).awaitTermination()
+    streams.start_dedup(stream, out, checkpoint)[1].awaitTermination()
     staged = spark.read.parquet(f"{checkpoint}/staging")
     assert staged.where("reviewText = 'same text'").count() <= 3
     result = spark.read.schema(tables.REVIEWS_SCHEMA).parquet(out)
