@@ -24,18 +24,20 @@ SIGNS = {"insert": 1, "delete": -1, "recount_from": -1, "recount_to": 1}
 
 
 def count_tokens(docs: DataFrame, change: str, tokenizer: str | None = None) -> DataFrame:
-    """The rows of ``docs`` as changes of one kind: ``change``, ``source``, ``lang``, ``tokenizer``
-    (the file's name) and ``n_tokens`` of the whole text. Null text has none."""
+    """The rows of ``docs`` as changes of one kind: ``doc_id``, ``change``, ``source``, ``lang``,
+    ``tokenizer`` (the file's name) and ``n_tokens`` of the whole text. Null text has none. Later
+    changes can be picked from these rows by ``doc_id``, without moving texts."""
     path = tokenizer or tokenizer_path()
     version = os.path.splitext(os.path.basename(path))[0]
 
     def each(batch: pa.RecordBatch) -> dict:
-        return {"source": batch["source"], "lang": batch["lang"],
+        return {"doc_id": batch["doc_id"], "source": batch["source"], "lang": batch["lang"],
                 "n_tokens": [len(x) for x in word_encoder(path).encode(utf8_texts(batch["text"]))]}
 
-    rows = docs.select(*(F.col(c).cast("string").alias(c) for c in ("source", "lang", "text")))
-    counted = map_batches(rows, "source string, lang string, n_tokens long", each, holds=True)
-    return counted.select(F.lit(change).alias("change"), "source", "lang", F.lit(version).alias("tokenizer"), "n_tokens")
+    rows = docs.select(F.col("doc_id").cast("long"), *(F.col(c).cast("string").alias(c) for c in ("source", "lang", "text")))
+    counted = map_batches(rows, "doc_id long, source string, lang string, n_tokens long", each, holds=True)
+    return counted.select("doc_id", F.lit(change).alias("change"), "source", "lang",
+                          F.lit(version).alias("tokenizer"), "n_tokens")
 
 
 def commit_batch(changes: DataFrame, store: str, batch: str) -> bool:
