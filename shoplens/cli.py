@@ -36,7 +36,13 @@ RECORDS = {
 }
 
 # Tables saved keyed by a column (clustered by key so later lookups and joins read sorted runs).
-KEYED_TABLES = {"product_scorecard": "asin"}
+KEYED_TABLES = {"product_scorecard": "asin", "product_master": "asin"}
+
+# Rows that a job sets aside, saved next to its result.
+QUARANTINES = {"product_master": "product_conflicts", "clean_reviews": "rejected_reviews"}
+
+# Saved under the name of the input table that other jobs read.
+TABLE_NAMES = {"rating_features": "rating_train.parquet"}
 
 
 def job_names() -> list[str]:
@@ -65,7 +71,9 @@ def run_job(spark, name: str, data_dir: str, out_dir: str | None, processed: str
         return None
     if name in RECORDS:
         return save_record(df, out_dir, RECORDS[name])
-    path = f"{out_dir.rstrip('/')}/{name}"
+    if name in QUARANTINES:
+        run_job(spark, QUARANTINES[name], data_dir, out_dir)
+    path = f"{out_dir.rstrip('/')}/{TABLE_NAMES.get(name, name)}"
     if name in KEYED_TABLES:
         return write_keyed_table(df, path, KEYED_TABLES[name])
     return write_table(df, path)

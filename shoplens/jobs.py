@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.plans import audit, catalog, features, links, models, neighbors, ratings, reviews
+from shoplens.plans import (audit, catalog, cleaning, features, links, models, neighbors, ratings,
+                            recommendations, review_models, reviews)
 from shoplens.session import new_folder
 from shoplens.sources import tables
 from shoplens.streaming import reviews as streams
@@ -460,3 +461,69 @@ def review_stream_category_counts(spark: SparkSession, data_dir: str) -> DataFra
     finally:
         categories.unpersist()
     return streams.category_daily_counts_table(spark, out)
+
+
+# --- trusted tables ------------------------------------------------------------------------
+
+def product_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One trusted row per product key, conflicting values set to NULL and named."""
+    return cleaning.product_master(tables.products(spark, data_dir))
+
+
+def product_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All catalogue rows of product keys whose rows conflict."""
+    return cleaning.product_conflicts(tables.products(spark, data_dir))
+
+
+def clean_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews of catalogue products, with repaired keys and without repeat deliveries."""
+    return cleaning.clean_reviews(tables.reviews(spark, data_dir),
+                                  tables.products(spark, data_dir))
+
+
+def rejected_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews left out of the clean ones, with the reason."""
+    return cleaning.rejected_reviews(tables.reviews(spark, data_dir),
+                                     tables.products(spark, data_dir))
+
+
+def catalog_export_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product keys and columns in which the text export disagrees with the catalogue."""
+    return cleaning.catalog_export_differences(tables.products(spark, data_dir),
+                                               tables.product_text(spark, data_dir))
+
+
+# --- learned from reviews and links ---------------------------------------------------------
+
+def rating_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Six features per clean, rated review: the table that rating models train on."""
+    return review_models.rating_features(tables.reviews(spark, data_dir),
+                                         tables.products(spark, data_dir))
+
+
+def review_text_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rating that each review's words suggest, next to the given one."""
+    return review_models.review_text_ratings(tables.reviews(spark, data_dir),
+                                             tables.products(spark, data_dir))
+
+
+def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten products each reviewer would probably rate highest."""
+    return recommendations.product_recommendations(tables.reviews(spark, data_dir),
+                                                   tables.products(spark, data_dir))
+
+
+def co_reviewed_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each product the ten others that share most of its reviewers."""
+    return recommendations.co_reviewed_products(tables.reviews(spark, data_dir),
+                                                tables.products(spark, data_dir))
+
+
+def product_link_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How prominent each product is among the related-product links."""
+    return recommendations.product_link_rank(tables.products(spark, data_dir))
+
+
+def reviewer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By starting month, how many reviewers are still writing in each later month."""
+    return reviews.reviewer_retention(tables.reviews(spark, data_dir))

@@ -109,14 +109,19 @@ def scan_product_text(product_text: DataFrame) -> DataFrame:
                   for name, flag in _bad_flags(product_text.columns).items()]),
         lambda x: x.isNotNull())
     staged = _parse_stage(product_text).withColumn("bad_columns", bad_columns)
-    return staged.select(
-        text_or_null("asin").alias("asin"),
-        text_or_null("title").alias("title"),
-        text_to_double("price").alias("price"),
-        text_or_null("brand").alias("brand"),
-        *[F.col("parsed_" + name).alias(name) for name in NESTED_SHAPES],
-        "bad_columns",
-    )
+    return staged.select(text_or_null("asin").alias("asin"), *_typed_columns(), "bad_columns")
+
+
+def _typed_columns() -> list[Column]:
+    """The parse stage's columns after the key, as typed values."""
+    return [text_or_null("title").alias("title"), text_to_double("price").alias("price"),
+            text_or_null("brand").alias("brand"),
+            *[F.col(PARSED + name).alias(name) for name in NESTED_SHAPES]]
+
+
+def export_values(product_text: DataFrame) -> DataFrame:
+    """The export's keys as they are stored, with typed values; unusable text gives NULL."""
+    return _parse_stage(product_text).select("asin", *_typed_columns())
 
 
 def product_text_parse_errors(product_text: DataFrame) -> DataFrame:

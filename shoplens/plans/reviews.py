@@ -293,6 +293,29 @@ def product_scorecard(reviews: DataFrame, products: DataFrame) -> DataFrame:
                     "first_review", "last_review"))
 
 
+def reviewer_retention(reviews: DataFrame) -> DataFrame:
+    """How many reviewers are still writing in each month after the one they started in.
+
+    One grouping gives each reviewer's months; what follows counts reviewers by starting month, a few
+    hundred rows for any number of reviews.
+    """
+    month = F.months_between(F.trunc(review_day(), "month"), F.lit("1970-01-01").cast("date")).cast("int")
+    reviewers = (reviews.where(F.col("reviewerID").isNotNull() & F.col("unixReviewTime").isNotNull())
+                 .groupBy("reviewerID").agg(F.collect_set(month).alias("months")))
+    start = F.array_min("months")
+    active = (reviewers.select(start.alias("start"), F.explode("months").alias("month"))
+              .groupBy("start", "month").agg(F.count(F.lit(1)).alias("active")))
+    cohorts = active.groupBy("start").agg(
+        F.max(F.when(F.col("month") == F.col("start"), F.col("active"))).alias("cohort_size"),
+        F.max("month").alias("last"), F.map_from_entries(F.collect_list(F.struct("month", "active"))).alias("by_month"))
+    latest = F.max("last").over(Window.partitionBy())
+    rows = cohorts.withColumn("latest", latest).withColumn("month", F.explode(F.sequence("start", "latest")))
+    found = F.coalesce(F.try_element_at("by_month", F.col("month")), F.lit(0))
+    return rows.select(F.add_months(F.lit("1970-01-01").cast("date"), F.col("start")).alias("cohort"),
+                       (F.col("month") - F.col("start")).alias("months_since"), "cohort_size",
+                       found.cast("bigint").alias("active"), (found / F.col("cohort_size")).alias("share"))
+
+
 _RATING = "CASE WHEN NOT isnan(overall) THEN overall END"
 _CATEGORY = ("CASE WHEN categories[1][1] IS NULL OR categories[1][1] = '' THEN 'unknown' "
              "ELSE categories[1][1] END")
@@ -462,3 +485,20 @@ p AS (
   FROM t)
 SELECT reviewerID, asin, unixReviewTime, reviewTime, problem FROM p WHERE problem IS NOT NULL
 """
+
+REVIEWER_RETENTION_SQL = """
+WITH m AS (
+  SELECT DISTINCT reviewerID,
+         date_trunc('month', DATE '1970-01-01' + CAST(floor(unixReviewTime / 86400) AS INTEGER))::DATE AS month
+  FROM reviews),
+s AS (SELECT *, min(month) OVER (PARTITION BY reviewerID) AS cohort FROM m),
+c AS (SELECT cohort, count(DISTINCT reviewerID) AS cohort_size FROM s GROUP BY cohort),
+grid AS (
+  SELECT cohort, cohort_size,
+         unnest(range(0, date_diff('month', cohort, (SELECT max(month) FROM m)) + 1)) AS months_since
+  FROM c)
+SELECT g.cohort, g.months_since::INT AS months_since, g.cohort_size::BIGINT AS cohort_size,
+       count(s.reviewerID)::BIGINT AS active, count(s.reviewerID) / g.cohort_size AS share
+FROM grid g LEFT JOIN s ON s.cohort = g.cohort AND date_diff('month', s.cohort, s.month) = g.months_since
+GROUP BY g.cohort, g.months_since, g.cohort_size
+"""

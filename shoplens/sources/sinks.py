@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from shoplens.session import new_folder
+
 
 def path_exists(spark, path: str) -> bool:
     """Whether ``path`` exists on its file system (local, HDFS or object store)."""
@@ -19,6 +21,14 @@ def path_exists(spark, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh folder of the shared work folder and read it back. What follows starts
+    from files that every executor can read, whatever executors are lost."""
+    path = new_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def record_path(out_dir: str, name: str) -> str:
     return f"{out_dir.rstrip('/')}/{name}"
 

@@ -53,3 +53,13 @@ def test_title_and_category_jobs_read_the_written_processed_table(spark, sf001,
     assert record["count_total"] == 1008
     assert record["synonyms"]["no-such-word"] == []
     assert len(record["synonyms"]["steel"]) == min(10, record["size_vocabulary"] - 1)
+
+
+def test_set_aside_rows_and_training_features_are_saved(spark, sf0001, tmp_path):
+    out = str(tmp_path / "results")
+    cli.run_job(spark, "clean_reviews", sf0001, out)
+    kept, left = (spark.read.parquet(f"{out}/{name}") for name in ("clean_reviews", "rejected_reviews"))
+    assert left.columns == [*kept.columns, "reason"] and left.count() > 0
+    path = cli.run_job(spark, "rating_features", sf0001, out)
+    assert spark.read.parquet(path).count() == kept.where("overall IS NOT NULL").count()
+    assert {r.part for r in jobs.train_validation_split(spark, out).collect()} == {"fit", "valid"}

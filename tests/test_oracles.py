@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from shoplens import jobs
-from shoplens.plans import catalog, links, ratings, reviews
+from shoplens.plans import catalog, cleaning, links, ratings, recommendations, review_models, reviews
 from table_checks import assert_rows_match, duck, spark_rows
 
 CASES = {
@@ -55,6 +55,11 @@ CASES = {
     "repeat_reviews": reviews.REPEAT_REVIEWS_SQL,
     "review_time_mismatches": reviews.REVIEW_TIME_MISMATCHES_SQL,
     "product_scorecard": reviews.PRODUCT_SCORECARD_SQL,
+    "reviewer_retention": reviews.REVIEWER_RETENTION_SQL,
+    "product_master": cleaning.PRODUCT_MASTER_SQL,
+    "clean_reviews": cleaning.CLEAN_REVIEWS_SQL,
+    "rating_features": review_models.RATING_FEATURES_SQL,
+    "co_reviewed_products": recommendations.CO_REVIEWED_PRODUCTS_SQL,
 }
 
 

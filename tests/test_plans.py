@@ -20,7 +20,8 @@ PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas",
 EAGER = {"depth_validation_scores", "rating_model_tuning", "title_synonyms",
          "title_word_vectors", "category_encoding_summary", "category_pca_projection",
          "category_one_hot", "imputed_prices", "imputation_summary", "rating_tree_predictions",
-         "rating_model_error", "nearest_embedding_neighbors"}
+         "rating_model_error", "nearest_embedding_neighbors", "review_text_ratings",
+         "product_recommendations", "product_link_rank"}
 
 
 def plan_text(df) -> str:
