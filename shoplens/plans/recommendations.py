@@ -11,7 +11,7 @@ from shoplens.operators.edges import relation_edges
 from shoplens.operators.features import SEED
 from shoplens.operators.relational import join_lookup
 from shoplens.plans.cleaning import CLEAN_REVIEWS_SQL, clean_reviews
-from shoplens.sources.sinks import staged
+from shoplens.sources.sinks import saved
 
 TOP = 10
 ID_GROUPS = 4_096
@@ -26,7 +26,7 @@ def co_reviewed_products(reviews: DataFrame, products: DataFrame, k: int = TOP)
     to more common reviewers, then to the smaller key. Each pair of products is counted in one
     direction only, and adaptive execution splits very active reviewers on both sides of the join.
     """
-    pairs = staged(clean_reviews(reviews, products).select("reviewerID", "asin").distinct(), "reviewed-products")
+    pairs = saved(clean_reviews(reviews, products).select("reviewerID", "asin").distinct(), "reviewed-products")
     other = pairs.select(F.col("reviewerID").alias("other_reviewer"), F.col("asin").alias("other_asin"))
     common = (join_lookup(pairs, other, "reviewerID", "other_reviewer", "inner")
               .where(F.col("asin") < F.col("other_asin"))
@@ -62,17 +62,17 @@ def product_recommendations(reviews: DataFrame, products: DataFrame, k: int = TO
     has reviewed, rated or not, are left out. To have ``k`` left, a reviewer is first given as many
     products more as the most that anyone in their class has reviewed.
     """
-    rows = staged(clean_reviews(reviews, products).groupBy("reviewerID", "asin")
+    rows = saved(clean_reviews(reviews, products).groupBy("reviewerID", "asin")
                   .agg(F.avg("overall").alias("rating")), "product-ratings")
     rated = rows.where(F.col("rating").isNotNull())
-    users = staged(_numbered(rated.select("reviewerID").distinct(), "reviewerID", "user"), "rating-users")
-    items = staged(_numbered(rated.select("asin").distinct(), "asin", "item"), "rating-items")
+    users = saved(_numbered(rated.select("reviewerID").distinct(), "reviewerID", "user"), "rating-users")
+    items = saved(_numbered(rated.select("asin").distinct(), "asin", "item"), "rating-items")
     user_keys = users.withColumnRenamed("reviewerID", "user_key")
     item_keys = items.withColumnRenamed("asin", "item_key")
-    seen = staged(join_lookup(join_lookup(rows, user_keys, "reviewerID", "user_key", "inner"),
+    seen = saved(join_lookup(join_lookup(rows, user_keys, "reviewerID", "user_key", "inner"),
                               item_keys, "asin", "item_key", "inner").select("user", "item", "rating"), "seen-products")
     ratings = seen.where(F.col("rating").isNotNull())
-    activity = staged(seen.groupBy("user").agg(F.count(F.lit(1)).alias("n")), "reviewer-activity")
+    activity = saved(seen.groupBy("user").agg(F.count(F.lit(1)).alias("n")), "reviewer-activity")
     most, n_items = activity.agg(F.max("n")).first()[0], items.count()
     found = reviews.sparkSession.createDataFrame([], "user int, item int, predicted float")
     if most is not None:
@@ -94,20 +94,21 @@ DAMPING = 0.85
 STEPS_A_WRITE = 5
 
 
-def product_link_rank(products: DataFrame, damping: float = DAMPING, tolerance: float = 1e-5) -> DataFrame:
+def product_link_rank(products: DataFrame, damping: float = DAMPING, tolerance: float = 5e-5) -> DataFrame:
     """How often a shopper who follows related-product links at random arrives at each product.
 
     With probability ``1 - damping``, and on products without links, the shopper jumps to any product.
     Those jumps reach all products alike, so they only scale the scores: it is enough to add up what
     links pass on from a weight of 1 on each product, and to divide by the total at the end.
 
-    Scores are written every few steps, until none changes by more than ``tolerance`` of itself.
+    Scores are written every few steps, until none has changed since by more than ``tolerance`` of
+    itself. What is then still missing is less than that, as five steps halve an error.
     """
     nodes = products.where(F.col("asin").isNotNull()).select("asin").distinct()
-    nodes = staged(nodes.withColumn("score", F.lit(1.0)), "link-rank")
+    nodes = saved(nodes.withColumn("score", F.lit(1.0)), "link-rank")
     links = (relation_edges(products).where((F.col("src") != F.col("dst")) & F.col("src").isNotNull())
              .select("src", "dst").distinct())
-    links = staged(join_lookup(links, nodes.select(F.col("asin").alias("target")), "dst", "target", "left_semi"),
+    links = saved(join_lookup(links, nodes.select(F.col("asin").alias("target")), "dst", "target", "left_semi"),
                    "links")
     shares = links.groupBy("src").agg((F.lit(damping) / F.count(F.lit(1))).alias("share"), F.collect_list("dst").alias("dsts"))
     shares = shares.persist(StorageLevel.MEMORY_AND_DISK)
@@ -119,7 +120,7 @@ def product_link_rank(products: DataFrame, damping: float = DAMPING, tolerance:
                 passed = (shares.join(scores.withColumnRenamed("asin", "src"), "src")
                           .select(F.explode("dsts").alias("asin"), (F.col("score") * F.col("share")).alias("score")))
                 scores = nodes.union(passed).groupBy("asin").agg(F.sum("score").alias("score"))
-            scores = staged(scores, "link-rank")
+            scores = saved(scores, "link-rank")
             change = F.max(F.abs(F.col("score") - F.col("before")) / F.col("score"))
             largest = scores.join(before, F.col("asin") == F.col("key")).agg(change).first()[0]
             if largest is None or largest <= tolerance:

@@ -13,7 +13,7 @@ from shoplens.operators.relational import join_lookup
 from shoplens.plans.cleaning import CLEAN_REVIEWS_SQL, PRODUCT_MASTER_SQL, clean_reviews, product_master
 from shoplens.plans.models import VALID_SHARE
 from shoplens.plans.reviews import REVIEW_COLUMNS
-from shoplens.sources.sinks import staged
+from shoplens.sources.sinks import saved
 
 WORD_SLOTS = 1 << 16
 
@@ -25,7 +25,7 @@ def rating_features(reviews: DataFrame, products: DataFrame) -> DataFrame:
     A missing number becomes the mean of its column. Ratings are first summed per reviewer and time, so
     that the running mean of a very active reviewer has one row for each of their days.
     """
-    rated = staged(clean_reviews(reviews, products).where(F.col("overall").isNotNull())
+    rated = saved(clean_reviews(reviews, products).where(F.col("overall").isNotNull())
                    .select("reviewerID", "asin", "unixReviewTime", "overall",
                            F.get("helpful", F.lit(0)).cast("double").alias("helpful_votes"),
                            F.get("helpful", F.lit(1)).cast("double").alias("all_votes"),
@@ -41,7 +41,7 @@ def rating_features(reviews: DataFrame, products: DataFrame) -> DataFrame:
                 & (F.col("unixReviewTime") == F.col("time")))
     rows = join_lookup(rated, known, "asin", "key").join(history, same_day, "left")
     names = ("price", "helpful_votes", "all_votes", "n_words", "log_rank", "earlier_mean")
-    rows = staged(rows.select("reviewerID", "asin", "unixReviewTime", *names, "overall"), "rating-features")
+    rows = saved(rows.select("reviewerID", "asin", "unixReviewTime", *names, "overall"), "rating-features")
     means = rows.agg(*[F.coalesce(F.avg(c), F.lit(0.0)).alias(c) for c in names]).first()
     return rows.select("reviewerID", "asin", "unixReviewTime",
                        F.array(*[F.coalesce(F.col(c), F.lit(means[c])) for c in names]).alias("features"), "overall")
@@ -55,7 +55,7 @@ def review_text_ratings(reviews: DataFrame, products: DataFrame, seed: int = SEE
     follows from the seed and the row itself, so it stays the same when a task runs again.
     """
     draw = F.pmod(F.xxhash64(F.lit(seed), *REVIEW_COLUMNS), F.lit(1_000_000)) / 1_000_000
-    rows = staged(clean_reviews(reviews, products)
+    rows = saved(clean_reviews(reviews, products)
                   .where(F.col("overall").isNotNull() & (F.trim("reviewText") != ""))
                   .select("reviewerID", "asin", "unixReviewTime", "overall",
                           F.when(draw < valid_share, "valid").otherwise("fit").alias("part"),
@@ -67,7 +67,8 @@ def review_text_ratings(reviews: DataFrame, products: DataFrame, seed: int = SEE
         return rows.withColumn("prediction", F.lit(0.0)).select(*columns)
     model = Pipeline(stages=[
         HashingTF(inputCol="words", outputCol="counts", numFeatures=WORD_SLOTS, binary=True),
-        LinearRegression(featuresCol="counts", labelCol="overall", regParam=0.1, maxIter=30, solver="l-bfgs"),
+        LinearRegression(featuresCol="counts", labelCol="overall", regParam=0.05, maxIter=30, solver="l-bfgs",
+                         standardization=False),
     ]).fit(fit)
     return model.transform(rows).select(*columns)
 
