@@ -25,8 +25,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm.common import arrow_schema, map_batches, saved, slices, table, utf8_texts
+from shoplens.llm.common import arrow_schema, map_batches, slices, table, utf8_texts
 from shoplens.llm.log_bilinear import CONTEXT, Model, Trainer
+from shoplens.sources.sinks import saved
 
 TABLE_WORDS = 131_072
 UNIT_WORDS = 95

@@ -24,7 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm import wrappers
-from shoplens.llm.common import arrow_schema, map_batches, saved, slices, table
+from shoplens.llm.common import arrow_schema, map_batches, slices, table
+from shoplens.sources.sinks import saved
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>"

@@ -30,8 +30,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from shoplens.llm.common import map_batches, release_held, saved, slices, table, utf8_texts
+from shoplens.llm.common import map_batches, release_held, slices, table, utf8_texts
 from shoplens.llm.components import connected_components
+from shoplens.sources.sinks import saved
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
@@ -211,7 +212,7 @@ def keep_one_of_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     ``doc_id`` (any one of them if rows repeat it). All columns stay as they are."""
     found = near_duplicates(docs, shingle_words, max_distance)
     keepers = (found.groupBy("component_fp")
-               .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "fp")).alias("k"), F.count("*").alias("n"))
+               .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "fp")).alias("k"))
                .select(F.col("k.doc_id").alias("doc_id"), F.col("k.fp").alias("fp")))
     return _rows_with(docs, keepers, shingle_words)
 
