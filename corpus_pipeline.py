@@ -28,8 +28,8 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode the texts, and check that the ids decode to them."""
-    return encode_and_decode(docs)
+    """The token ``ids`` of each text, and in ``restored`` whether they decode to it."""
+    return encode_and_decode(docs).drop("decoded")
 
 
 STAGES = [

@@ -12,7 +12,6 @@ the unfinished pieces in each.
 from __future__ import annotations
 
 import base64
-import hashlib
 import os
 
 import duckdb
@@ -20,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoplens.llm.common import held, map_batches, table, utf8_texts
 
@@ -152,21 +152,31 @@ def encode_documents(docs: DataFrame, path: str | None = None, pattern: str = SP
 def encode_and_decode(docs: DataFrame, path: str | None = None, pattern: str = SPLIT_PATTERN) -> DataFrame:
     """Encode every row of ``docs`` and decode the ids again.
 
-    ``ids_sha256`` is taken of the decimal ids with one space between, ``decoded_sha256`` of the
-    decoded bytes. Null text counts as empty: no ids and no bytes. Repeated rows keep their rows.
+    Returns ``doc_id``, ``n_tokens``, the token ``ids``, the ``decoded`` bytes, and ``restored``: whether
+    these are the text's own bytes. Null text counts as empty: no ids and no bytes. Repeated rows keep
+    their rows.
     """
     path = path or ranks_path()
 
     def each(batch: pa.RecordBatch) -> dict:
         bpe = _bpe(path, pattern)
-        ids = bpe.encode([t.decode() for t in utf8_texts(batch["text"])])
-        return {"doc_id": batch["doc_id"], "n_tokens": [len(x) for x in ids],
-                "ids_sha256": [hashlib.sha256(" ".join(map(str, x.tolist())).encode()).hexdigest() for x in ids],
-                "decoded_sha256": [hashlib.sha256(x).hexdigest() for x in bpe.decode(ids)]}
+        texts = utf8_texts(batch["text"])
+        ids = bpe.encode([t.decode() for t in texts])
+        decoded = bpe.decode(ids)
+        return {"doc_id": batch["doc_id"], "n_tokens": [len(x) for x in ids], "ids": ids, "decoded": decoded,
+                "restored": [a == b for a, b in zip(decoded, texts)]}
 
-    return map_batches(_texts(docs), "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string", each, holds=True)
+    return map_batches(_texts(docs), "doc_id long, n_tokens long, ids array<int>, decoded binary, restored boolean",
+                       each, holds=True)
 
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
-    """Token counts and digests of the ``documents`` table after a round trip through the ids."""
-    return encode_and_decode(table(spark, folder, "documents"))
+    """Token counts and digests of the ``documents`` table after a round trip through the ids.
+
+    ``ids_sha256`` is taken of the decimal ids with one space between, ``decoded_sha256`` of the
+    decoded bytes.
+    """
+    found = encode_and_decode(table(spark, folder, "documents"))
+    listed = F.concat_ws(" ", F.col("ids").cast("array<string>"))
+    return found.select("doc_id", "n_tokens", F.sha2(listed, 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
