@@ -168,30 +168,46 @@ def cut_out(text: bytes, spans: list[tuple[int, int]]) -> bytes:
 def remove_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
                     block_chars: int = BLOCK_CHARS) -> DataFrame:
     """``docs`` with the benchmark's passages cut out of ``text``, and ``n_chars``, if there is such
-    a column, set to the new length. Other texts and all other columns stay as they are."""
+    a column, set to the new length. Other texts and all other columns stay as they are.
+
+    All blocks of the benchmark are searched for in the whole texts; then the texts are cut once.
+    """
+    spans = "spans"
+    while spans in map(str.lower, docs.columns):
+        spans += "_"
+    found = docs.withColumn(spans, F.expr("cast(array() AS array<array<int>>)"))
     for phrases in phrase_blocks(benchmark, window, block_chars):
         sent = docs.sparkSession.sparkContext.broadcast(phrases)
 
-        def run(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
+        def find(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
             for batch in slices(batches):
-                at = batch.schema.get_field_index("text")
-                texts = utf8_texts(batch.column(at))
-                new = {i: cut_out(texts[i], m.spans).decode()
-                       for i, m in enumerate(search(texts, sent.value)) if m.spans}
-                if new:
-                    old = batch.column(at).to_pylist()
-                    batch = batch.set_column(at, batch.schema.field(at), pa.array(
-                        [new.get(i, t) for i, t in enumerate(old)], type=batch.schema.field(at).type))
-                    size = batch.schema.get_field_index("n_chars")
-                    if size >= 0:
-                        sizes = batch.column(size).to_pylist()
-                        batch = batch.set_column(size, batch.schema.field(size), pa.array(
-                            [len(new[i]) if i in new else n for i, n in enumerate(sizes)],
-                            type=batch.schema.field(size).type))
+                matches = search(utf8_texts(batch["text"]), sent.value)
+                if any(m.spans for m in matches):
+                    batch = _with_column(batch, spans, [
+                        _merged([*old, *m.spans]) for m, old in zip(matches, batch[spans].to_pylist())])
                 yield batch
 
-        docs = docs.mapInArrow(run, docs.schema)
-    return docs
+        found = found.mapInArrow(find, found.schema)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            held = {i: s for i, s in enumerate(batch[spans].to_pylist()) if s}
+            if held:
+                texts = batch["text"].to_pylist()
+                new = {i: cut_out(texts[i].encode(), s).decode() for i, s in held.items()}
+                batch = _with_column(batch, "text", [new.get(i, t) for i, t in enumerate(texts)])
+                if "n_chars" in batch.schema.names:
+                    batch = _with_column(batch, "n_chars", [
+                        len(new[i]) if i in new else n for i, n in enumerate(batch["n_chars"].to_pylist())])
+            yield batch.drop_columns([spans])
+
+    return found.mapInArrow(cut, docs.schema)
+
+
+def _with_column(batch: pa.RecordBatch, name: str, values: list) -> pa.RecordBatch:
+    at = batch.schema.get_field_index(name)
+    field = batch.schema.field(at)
+    return batch.set_column(at, field, pa.array(values, type=field.type))
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -29,3 +29,14 @@ def test_passages_are_found_and_cut_out(spark, documents):
         assert texts[1] == ("Before. ! After it.", 19) and texts[2][0] == "a " and texts[3][0] == "clean" and texts[4] == (None, None)
     assert find_passages(docs, benchmark.limit(0)).filter("size(spans) > 0").count() == 0
     assert find_passages(documents([]), benchmark).count() == 0
+
+
+def test_overlapping_passages_are_cut_whole_however_the_benchmark_is_divided(spark, documents):
+    words = [f"w{i}" for i in range(20)]
+    # Cutting the first passage out also joins "left" and "right", which the text does not hold side by side.
+    items = [" ".join(words[0:10]), " ".join(words[5:15]), "left right"]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    docs = documents([(1, " ".join(words)), (2, f"left {items[0]} right")])
+    for block in (20_000_000, 11):
+        texts = {r.doc_id: r.text.split() for r in remove_passages(docs, benchmark, block_chars=block).collect()}
+        assert texts == {1: words[15:], 2: ["left", "right"]}
