@@ -1,29 +1,26 @@
 """The main text of web pages, without what surrounds it.
 
-Each site's pages are aligned into a wrapper (see :mod:`shoplens.llm.wrappers`). Elements that by
-their name, class, id or role hold menus, adverts, notices, forms or comments are left out. If a page marks
-its article, all other text of the article is taken. If it does not, the wrapper decides: texts that
-the site's pages share are its template, texts that fill slots are content.
+Elements that by their name, class, id or role hold menus, adverts, notices, forms or comments are
+left out. If a page marks its article, all other text of the article is taken. If it does not, the
+site's other pages decide: a text that nearly all of them hold is the site's template, the rest is content.
 
-Tasks first fold and merge the pages they read, so only one row for each site and page structure is
-shuffled, however many pages a site has.
+Every text is counted by site, and tasks add up what they count before anything is sent. So a site
+may have any number of pages.
 """
 
 from __future__ import annotations
 
-import json
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from hashlib import blake2b
 from html import unescape
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import wrappers
 from shoplens.llm.common import arrow_schema, map_batches, slices, table
 from shoplens.sources.sinks import saved
 
@@ -32,7 +29,7 @@ _TOKEN = re.compile(
     r"|<(?P<raw>script|style|noscript|template|iframe|textarea|svg|title)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<(?P<end>/?)(?P<name>[a-z][a-z0-9:-]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+|[^>]*)>"
     r"|(?P<text>[^<]+|<)", re.DOTALL | re.IGNORECASE)
-_LABEL = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
+_LABEL = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 
 #: Elements that stay inside a line of text.
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small "
@@ -48,6 +45,9 @@ OTHER_LABELS = frozenset(
     "subscribe toolbar widget".split())
 #: Before such a word these say how a page is laid out, not what an element holds.
 _LAYOUT = frozenset("has no with without".split())
+#: A text is template if at least this share of the site's pages hold it.
+TEMPLATE_SHARE = 0.9
+_COUNTED_AT_ONCE = 400_000
 
 
 @dataclass
@@ -62,7 +62,7 @@ def _holds_other(name: str, attributes: str, in_main: bool) -> bool:
         return False
     if name in OTHER_ELEMENTS and not (name == "header" and in_main):
         return True
-    for found in _LABEL.findall(attributes) if attributes else ():
+    for _, *found in _LABEL.findall(attributes) if attributes else ():
         for label in "".join(found).lower().split():
             words = re.split(r"[-_]+", label)
             if words[-1] in OTHER_LABELS or words[0] in OTHER_LABELS:
@@ -71,14 +71,13 @@ def _holds_other(name: str, attributes: str, in_main: bool) -> bool:
     return False
 
 
-def read_page(html: str) -> tuple[list[Block], list[list]]:
-    """The blocks of a page outside menus and the like, and the page as a stream for alignment.
+def read_page(html: str) -> list[Block]:
+    """The blocks of a page outside menus and the like.
 
     Elements that are never closed end with the element around them, a paragraph also where the
     next block begins.
     """
     blocks: list[Block] = []
-    stream: list[list] = []
     line: list[str] = []
     open_elements: list[tuple[str, bool, bool]] = []  # name, inside something else, inside the article
     other = main = False
@@ -86,10 +85,8 @@ def read_page(html: str) -> tuple[list[Block], list[list]]:
     def end_block() -> None:
         text = " ".join(unescape("".join(line)).split())
         line.clear()
-        if text:
-            stream.append([False, wrappers.TEXT, digest(text)])
-            if not other:
-                blocks.append(Block(text, main))
+        if text and not other:
+            blocks.append(Block(text, main))
 
     for token in _TOKEN.finditer(html):
         if token["text"]:
@@ -116,97 +113,72 @@ def read_page(html: str) -> tuple[list[Block], list[list]]:
                 other = other or _holds_other(name, attributes, main)
                 open_elements.append((name, other, main or name in MAIN and not other))
         other, main = open_elements[-1][1:] if open_elements else (False, False)
-        stream.append([False, wrappers.TAG, token["end"] + name + _labels(attributes)])
     end_block()
-    return blocks, stream
+    return blocks
 
 
-def _labels(attributes: str) -> str:
-    """Class, id and role as part of a tag, without the numbers that tell single items apart."""
-    found = ("".join(x).lower() for x in _LABEL.findall(attributes)) if attributes else ()
-    return "".join(f".{re.sub(r'[0-9 ]+', '', x)}" for x in found)
+def digest(text: str) -> int:
+    return int.from_bytes(blake2b(text.encode(), digest_size=8).digest(), "little", signed=True)
 
 
-def digest(text: str) -> str:
-    return blake2b(text.encode(), digest_size=8).hexdigest()
+def main_text(html: str, template: frozenset[int] = frozenset()) -> str:
+    """The article's blocks, one a line. Without a marked article: all blocks not in ``template``, or
+    all blocks if nothing else is left."""
+    blocks = read_page(html)
+    found = [b for b in blocks if b.main] or [b for b in blocks if digest(b.text) not in template] or blocks
+    return "\n".join(b.text for b in found)
 
 
-def main_text(html: str, template: frozenset[str] = frozenset()) -> str:
-    """The article's blocks, one a line. Without a marked article: all blocks not in ``template``."""
-    blocks, _ = read_page(html)
-    if any(b.main for b in blocks):
-        return "\n".join(b.text for b in blocks if b.main)
-    return "\n".join(b.text for b in blocks if digest(b.text) not in template)
+def site_templates(pages: DataFrame) -> DataFrame:
+    """``site`` and ``template``: digests of the texts that nearly all of the site's pages hold.
 
+    A site with fewer other texts than such ones holds copies of one page; it has no template.
+    """
+    schema = arrow_schema("site string, text long, n long")
 
-def site_wrappers(pages: DataFrame) -> DataFrame:
-    """``site`` and ``wrapper`` (JSON) for every ``site`` in ``pages``, from all its pages' ``html``."""
-    schema = arrow_schema("site string, shape string, wrapper string")
-
-    def merge_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays(
-                [pa.array([k[0] for k in found], pa.string()), pa.array([k[1] for k in found], pa.string()),
-                 pa.array([json.dumps(w) for w in found.values()], pa.string())], schema=schema)
-        found: dict[tuple[str, str], list] = {}
+            sites, texts = zip(*counts)
+            return pa.RecordBatch.from_arrays([pa.array(sites, pa.string()), pa.array(texts, pa.int64()),
+                                               pa.array(counts.values(), pa.int64())], schema=schema)
+        counts: Counter[tuple[str, int | None]] = Counter()
         for batch in slices(batches, "html"):
             for site, html in zip(batch["site"].to_pylist(), batch["html"].to_pylist()):
-                page = wrappers.fold(read_page(html)[1])
-                key = (site, digest(" ".join(map(wrappers.shape, page))))
-                found[key] = wrappers.same_shape(found[key], page) if key in found else page
-            if len(found) > 20_000:
+                counts[site, None] += 1  # the page itself
+                counts.update({(site, digest(b.text)) for b in read_page(html)})
+            if len(counts) > _COUNTED_AT_ONCE:
                 yield rows()
-                found = {}
-        if found:
+                counts = Counter()
+        if counts:
             yield rows()
 
-    def merge_same(part: pd.DataFrame) -> pd.DataFrame:
-        first, *others = map(json.loads, part["wrapper"])
-        for other in others:
-            first = wrappers.same_shape(first, other)
-        return pd.DataFrame({"site": part["site"].iloc[:1], "shape": part["shape"].iloc[0], "wrapper": json.dumps(first)})
-
-    def merge_shapes(part: pd.DataFrame) -> pd.DataFrame:
-        ordered = part.sort_values("shape")["wrapper"]
-        return pd.DataFrame({"site": part["site"].iloc[:1], "wrapper": json.dumps(wrappers.align_all(map(json.loads, ordered)))})
-
-    shapes = (pages.select("site", "html").mapInArrow(merge_pages, "site string, shape string, wrapper string")
-              .groupBy("site", "shape").applyInPandas(merge_same, "site string, shape string, wrapper string"))
-    return shapes.groupBy("site").applyInPandas(merge_shapes, "site string, wrapper string")
-
-
-def template_texts(wrapper: str | None) -> frozenset[str]:
-    """Digests of the texts a site's pages share. A site whose pages differ in less than half of
-    their texts holds copies of one page; nothing of it counts as template."""
-    if not wrapper:
-        return frozenset()
-    shared, slots = wrappers.texts(json.loads(wrapper))
-    return frozenset(shared) if slots >= len(shared) else frozenset()
+    counted = saved(pages.select("site", "html").mapInArrow(count, "site string, text long, n long")
+                    .groupBy("site", "text").agg(F.sum("n").alias("n")), "page-texts")
+    sites = counted.groupBy("site").agg(F.max(F.when(F.col("text").isNull(), F.col("n"))).alias("pages"),
+                                        F.count("text").alias("texts"))
+    return (counted.filter("text IS NOT NULL AND n > 1").join(sites.filter("pages > 1"), "site")
+            .filter(F.col("n") >= TEMPLATE_SHARE * F.col("pages"))
+            .groupBy("site").agg(F.collect_list("text").alias("template"), F.max("texts").alias("texts"))
+            .filter(F.col("texts") >= 2 * F.size("template")).select("site", "template"))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url``, ``text`` and ``n_chars`` for every row of ``pages``.
 
     White space inside a block becomes one space; blocks are joined by a line break. Null html gives
-    an empty text. Pages without a host in their ``url`` are aligned with each other.
+    an empty text. Pages without a host in their ``url`` count as one site.
     """
     site = F.lower(F.regexp_extract(F.coalesce(F.col("url").cast("string"), F.lit("")), r"^[A-Za-z][\w+.-]*://([^/?#]*)", 1))
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"),
                         F.coalesce(F.col("html").cast("string"), F.lit("")).alias("text"), site.alias("site"))
-    found = saved(site_wrappers(rows.withColumnRenamed("text", "html")), "site-wrappers")
-    known: dict[str | None, frozenset[str]] = {}
+    found = saved(site_templates(rows.withColumnRenamed("text", "html")), "site-templates")
 
     def each(batch: pa.RecordBatch) -> dict:
-        texts = []
-        for html, wrapper in zip(batch["text"].to_pylist(), batch["wrapper"].to_pylist()):
-            if wrapper not in known:
-                if len(known) > 1_000:
-                    known.clear()
-                known[wrapper] = template_texts(wrapper)
-            texts.append(main_text(html, known[wrapper]))
+        texts = [main_text(html, frozenset(template or ()))
+                 for html, template in zip(batch["text"].to_pylist(), batch["template"].to_pylist())]
         return {"page_id": batch["page_id"], "url": batch["url"], "text": texts, "n_chars": [len(t) for t in texts]}
 
-    return map_batches(rows.join(found, "site", "left").select("page_id", "url", "text", "wrapper"),
+    return map_batches(rows.join(found, "site", "left").select("page_id", "url", "text", "template"),
                        "page_id long, url string, text string, n_chars long", each)
 
 

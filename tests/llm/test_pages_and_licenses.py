@@ -20,6 +20,16 @@ def test_text_without_what_surrounds_it(spark):
     assert texts[8] == "A\nb c\né" and texts[9] == "" and texts[10] == "plain text"
 
 
+def test_a_text_is_template_only_if_nearly_all_pages_of_the_site_hold_it(spark):
+    menu = "".join(f"<div><a href=x>{name}</a></div>" for name in ("Home", "Shop", "About"))
+    pages = [(i, f"http://h.example/{i}", f"{menu}<p>Own text {i}") for i in range(10)]
+    pages[9] = (9, "http://h.example/9", f"{menu}<h2>Only here</h2><p>Own text 9")
+    copies = [(i, f"http://copies.example/{i}", "<p>One<p>Two") for i in (20, 21)]
+    found = extract_main_text(spark.createDataFrame(pages + copies, "page_id long, url string, html string")).collect()
+    texts = {r.page_id: r.text for r in found}
+    assert texts == {**{i: f"Own text {i}" for i in range(9)}, 9: "Only here\nOwn text 9", 20: "One\nTwo", 21: "One\nTwo"}
+
+
 def test_licences_come_from_the_file_or_the_nearest_folder(spark):
     files = spark.createDataFrame([
         (1, "a/LICENSE", "Released under the MIT License."), (2, "a/b/c/x.py", "code"), (4, "ab/y", None), (5, None, "q"),
