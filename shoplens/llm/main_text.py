@@ -45,6 +45,8 @@ OTHER_LABELS = frozenset(
     "subscribe toolbar widget".split())
 #: Before such a word these say how a page is laid out, not what an element holds.
 _LAYOUT = frozenset("has no with without".split())
+#: Inside an article, the id of these is made from their title.
+_TITLED = frozenset("h1 h2 h3 h4 h5 h6 section".split())
 #: A text is template if at least this share of the site's pages hold it.
 TEMPLATE_SHARE = 0.9
 _COUNTED_AT_ONCE = 400_000
@@ -62,8 +64,14 @@ def _holds_other(name: str, attributes: str, in_main: bool) -> bool:
         return False
     if name in OTHER_ELEMENTS and not (name == "header" and in_main):
         return True
-    for _, *found in _LABEL.findall(attributes) if attributes else ():
+    for kind, *found in _LABEL.findall(attributes) if attributes else ():
+        if kind.lower() == "id" and (name in MAIN or in_main and name in _TITLED):
+            continue
         for label in "".join(found).lower().split():
+            if in_main:  # other labels that hold such a word tell what the text is about
+                if label in OTHER_LABELS:
+                    return True
+                continue
             words = re.split(r"[-_]+", label)
             if words[-1] in OTHER_LABELS or words[0] in OTHER_LABELS:
                 if not _LAYOUT & set(words):

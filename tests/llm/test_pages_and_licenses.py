@@ -1,5 +1,5 @@
 from shoplens.llm.licenses import scan_licenses
-from shoplens.llm.main_text import extract_main_text
+from shoplens.llm.main_text import extract_main_text, main_text
 
 
 def _page(i):
@@ -30,6 +30,12 @@ def test_a_text_is_template_only_if_nearly_all_pages_of_the_site_hold_it(spark):
     assert texts == {**{i: f"Own text {i}" for i in range(9)}, 9: "Only here\nOwn text 9", 20: "One\nTwo", 21: "One\nTwo"}
 
 
+def test_ids_made_from_titles_do_not_hide_an_articles_text():
+    article = """<article id="social-media"><h2 id="search">Search</h2><section id="related-work"><p>Earlier</section>
+<div id="social-impact">Impact</div><div class="share">Share this</div><div id="comments">Nice</div></article>"""
+    assert main_text(article) == "Search\nEarlier\nImpact"
+
+
 def test_licences_come_from_the_file_or_the_nearest_folder(spark):
     files = spark.createDataFrame([
         (1, "a/LICENSE", "Released under the MIT License."), (2, "a/b/c/x.py", "code"), (4, "ab/y", None), (5, None, "q"),
