@@ -1,4 +1,8 @@
-from shoplens.llm.licenses import scan_licenses
+from importlib import resources
+
+import pytest
+
+from shoplens.llm.licenses import LEAST_COSINE, NoticeIndex, scan_licenses
 from shoplens.llm.main_text import extract_main_text, main_text
 
 
@@ -47,3 +51,29 @@ def test_licences_come_from_the_file_or_the_nearest_folder(spark):
     assert found == {1: ("MIT", "file", None), 2: ("GPL-3.0", "folder", "a/b"), 3: ("GPL-3.0", "file", None), 4: none, 5: none,
                      6: ("CC-BY-NC-4.0", "file", None), 7: none, 8: ("MIT", "folder", "a")}
     assert scan_licenses(files.limit(0)).count() == 0
+
+
+GPL_HEADER = """/* A tool.
+ *
+ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU {}General Public License as published by
+ * the Free Software Foundation, either version {} of the License, or
+ * (at your option) any later version.
+ */
+int main() {{}}"""
+
+
+@pytest.mark.parametrize("text, name", [
+    (GPL_HEADER.format("", 3), "GPL-3.0"), (GPL_HEADER.format("", 2), "GPL-2.0"), (GPL_HEADER.format("Affero ", 3), "AGPL-3.0"),
+    (GPL_HEADER.format("Lesser ", "2.1"), "LGPL-2.1"), ("MIT License", "MIT"), ("Apache License", "Apache-2.0"),
+    ("// SPDX-License-Identifier: GPL-2.0", "GPL-2.0"), ("# SPDX-License-Identifier: BSD-2-Clause", "BSD-2-Clause"),
+    ("This work is licensed under the GNU General Public License, version 2", "GPL-2.0"),
+    ("GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007", "LGPL-3.0"), ("Licensed under CC BY-NC 4.0.", "CC-BY-NC-4.0"),
+    ("This work is licensed under the GNU General Public License, version 9", None), ("We spoke about the MIT License for hours today", None)])
+def test_headers_name_their_family_and_version(text, name):
+    assert NoticeIndex().stated(text.encode(), LEAST_COSINE)[1] == name
+
+
+def test_full_licence_texts_are_recognised():
+    for file in (resources.files("shoplens.llm") / "license_texts").iterdir():
+        assert NoticeIndex().stated(file.read_bytes(), LEAST_COSINE)[1] == file.name.removesuffix(".txt")
