@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -77,3 +78,17 @@ def map_batches(df: DataFrame, schema: str,
                 [pa.array(columns[f.name], type=f.type) for f in target], schema=target)
 
     return df.mapInArrow(run, schema)
+
+
+def usable_vectors(vectors: DataFrame, column: str) -> DataFrame:
+    """The rows whose vector holds finite numbers only and has the most common length of those (of two
+    lengths equally common, the shorter)."""
+    finite = vectors.filter(F.forall(column, lambda x: F.abs(x.cast("double")) < float("inf")) & (F.size(column) > 0))
+    most = finite.groupBy(F.size(column).alias("n")).count().orderBy(F.desc("count"), "n").first()
+    return finite.filter(F.size(column) == (most["n"] if most else 0))
+
+
+def matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
+    """An Arrow column of equally long lists of numbers as a matrix with one row for each list."""
+    flat = np.asarray(pc.list_flatten(column))
+    return flat.reshape(len(column), -1) if len(column) else flat.reshape(0, 0)
