@@ -19,6 +19,8 @@ from shoplens.functions.missing import is_present_number
 # times tighter than the promise (its state is still only a few kilobytes per partition).
 MEDIAN_RELATIVE_ERROR = 0.0001
 # Seed of every randomised fit, so reruns give the same model.
+#: Words of text for one training task of the word vectors.
+TOKENS_A_TASK = 250_000
 SEED = 42
 
 
@@ -60,23 +62,24 @@ def token_counts(df: DataFrame, tokens: str = "tokens") -> DataFrame:
             .groupBy("word").agg(F.count(F.lit(1)).alias("occurrences")))
 
 
-def vocabulary_size(df: DataFrame, tokens: str = "tokens", min_count: int = 100) -> int:
-    """Distinct tokens seen at least ``min_count`` times: the size of the trained vocabulary."""
-    return token_counts(df, tokens).where(F.col("occurrences") >= min_count).count()
+def vocabulary_size(df: DataFrame, tokens: str = "tokens", min_count: int = 100) -> tuple[int, int]:
+    """Distinct tokens seen at least ``min_count`` times (the trained vocabulary), and how often in all."""
+    kept = token_counts(df, tokens).where(F.col("occurrences") >= min_count)
+    return tuple(kept.agg(F.count(F.lit(1)), F.coalesce(F.sum("occurrences"), F.lit(0))).first())
 
 
 def fit_word_vectors(df: DataFrame, tokens: str = "tokens", size: int = 16, min_count: int = 100,
                      window: int = 5, partitions: int | None = None, seed: int = SEED,
-                     vocabulary: int | None = None):
+                     vocabulary: tuple[int, int] | None = None):
     """Train skip-gram word vectors (one pass). Returns the model, or None when no token
-    reaches ``min_count`` (an empty vocabulary). ``vocabulary`` is the known vocabulary size,
-    if already counted."""
-    if partitions is None:
-        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    if vocabulary is None:
-        vocabulary = vocabulary_size(df, tokens, min_count)
-    if vocabulary == 0:
+    reaches ``min_count`` (an empty vocabulary). ``vocabulary`` is :func:`vocabulary_size`, if known.
+
+    Each training task changes its own copy of the vectors and returns it, so there is one task for
+    every ``TOKENS_A_TASK`` words to train on, unless ``partitions`` says otherwise."""
+    size_known, n_tokens = vocabulary or vocabulary_size(df, tokens, min_count)
+    if size_known == 0:
         return None
+    partitions = partitions or -(-n_tokens // TOKENS_A_TASK)
     w2v = Word2Vec(vectorSize=size, minCount=min_count, windowSize=window, maxIter=1,
                    numPartitions=partitions, seed=seed, inputCol=tokens, outputCol="vector")
     return w2v.fit(df)

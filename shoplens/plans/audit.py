@@ -204,7 +204,13 @@ def read_export_csv(spark: SparkSession, path: str, multi_line: bool = False) ->
     Quoted fields use doubled quotes; NA-like tokens are kept as text and treated as missing by
     the audit rules. ``multi_line`` allows line breaks inside quoted text, at the price of one
     reader task per file, so such exports should be written as many moderately sized files.
+    Without it, an export that holds such line breaks raises an error instead of being misread.
     """
+    if not multi_line:
+        # A whole record holds an even number of quotes, one that goes on in the next line an odd number.
+        quotes = F.length(F.regexp_replace("value", '[^"]', ""))
+        if not spark.read.text(path).where(quotes % 2 == 1).isEmpty():
+            raise ValueError(f"{path} has line breaks inside quoted text: read it with multi_line (--multi-line)")
     return (spark.read.option("header", True).option("inferSchema", False)
             .option("quote", '"').option("escape", '"')
             .option("multiLine", multi_line).option("mode", "PERMISSIVE")

@@ -9,6 +9,7 @@ and released afterwards. Evaluation metrics are single aggregations over the sco
 from __future__ import annotations
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import DataFrame
@@ -39,11 +40,17 @@ def fit_tree(train: DataFrame, max_depth: int = 5, seed: int = SEED):
 def split_parts(train: DataFrame, seed: int = SEED, valid_share: float = VALID_SHARE) -> DataFrame:
     """Label each row 'fit' or 'valid' at random, reproducibly.
 
-    Each row has a draw of its own, copies too. Draws follow from the seed and a row's place in the
-    table's files, so a second read, or a partition recomputed after a lost executor, gets the same
-    labels.
+    Each row has a draw of its own, copies too. For a table read from Parquet files it follows from the
+    seed, the file's name and the row's place in the file, however the files are cut into tasks. Rows
+    of other tables draw in the order of their partitions.
     """
-    part = F.when(F.rand(seed) < valid_share, F.lit("valid")).otherwise(F.lit("fit"))
+    place = [F.col("_metadata.file_name"), F.col("_metadata.row_index")]
+    try:
+        train.select(*place)
+        draw = F.pmod(F.xxhash64(F.lit(seed), *place), F.lit(1 << 32)) / (1 << 32)
+    except AnalysisException:  # not read from Parquet files
+        draw = F.rand(seed)
+    part = F.when(draw < valid_share, F.lit("valid")).otherwise(F.lit("fit"))
     return train.withColumn("part", part)
 
 

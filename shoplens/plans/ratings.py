@@ -49,13 +49,17 @@ def rating_summary(reviews: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def rank_rating_correlation(reviews: DataFrame, products: DataFrame) -> DataFrame:
-    """Correlation of each catalogue row's best (smallest) sales rank with its mean rating."""
+    """Correlation of each catalogue row's best (smallest) sales rank with its mean rating.
+
+    Means are rounded to 12 places: the mean of many ratings of 4.1 can differ from 4.1 in its last
+    digits, and products rated alike must count as constant.
+    """
     rated = (products.select("asin", best_sales_rank("salesRank").alias("best_rank"))
              .join(review_rating_stats(reviews).select("asin", "meanRating"), "asin", "left")
              .where(F.col("best_rank").isNotNull() & F.col("meanRating").isNotNull()))
     return rated.agg(
         F.count(F.lit(1)).alias("n_pairs"),
-        pearson(F.col("best_rank").cast("double"), "meanRating").alias("correlation"),
+        pearson(F.col("best_rank").cast("double"), F.round("meanRating", 12)).alias("correlation"),
     )
 
 
@@ -86,7 +90,7 @@ WITH r AS (
   SELECT asin, avg(CASE WHEN NOT isnan(overall) THEN overall END) AS meanRating
   FROM reviews WHERE asin IS NOT NULL GROUP BY asin),
 p AS (
-  SELECT p.asin, list_min(map_values(p.salesRank)) AS best_rank, r.meanRating
+  SELECT p.asin, list_min(map_values(p.salesRank)) AS best_rank, round(r.meanRating, 12) AS meanRating
   FROM products p LEFT JOIN r ON p.asin = r.asin)
 SELECT count(*)::BIGINT AS n_pairs,
        CASE WHEN regr_sxx(meanRating, best_rank) > 0 AND regr_syy(meanRating, best_rank) > 0

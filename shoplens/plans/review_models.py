@@ -22,7 +22,8 @@ def rating_features(reviews: DataFrame, products: DataFrame) -> DataFrame:
     """Six numbers for every clean, rated review: the product's price, helpful votes, all votes,
     words in the text, the logarithm of the best sales rank, and the reviewer's earlier mean rating.
 
-    A missing number becomes the mean of its column. Ratings are first summed per reviewer and time, so
+    A missing number becomes the mean of its column. A review without a time is earlier than none and
+    has no earlier ones. Ratings are first summed per reviewer and time, so
     that the running mean of a very active reviewer has one row for each of their days.
     """
     rated = saved(clean_reviews(reviews, products).where(F.col("overall").isNotNull())
@@ -32,7 +33,7 @@ def rating_features(reviews: DataFrame, products: DataFrame) -> DataFrame:
                            F.regexp_count("reviewText", F.lit("[^ ]+")).cast("double").alias("n_words")), "rated-reviews")
     earlier = (Window.partitionBy("reviewer").orderBy("time")
                .rowsBetween(Window.unboundedPreceding, -1))
-    history = (rated.groupBy(F.col("reviewerID").alias("reviewer"), F.col("unixReviewTime").alias("time"))
+    history = (rated.where(F.col("unixReviewTime").isNotNull()).groupBy(F.col("reviewerID").alias("reviewer"), F.col("unixReviewTime").alias("time"))
                .agg(F.sum("overall").alias("sum"), F.count(F.lit(1)).alias("n"))
                .select("reviewer", "time", (F.sum("sum").over(earlier) / F.sum("n").over(earlier)).alias("earlier_mean")))
     ranks = F.filter(F.map_values("salesRank"), lambda rank: rank >= 1)
@@ -80,8 +81,9 @@ f AS (
   SELECT r.reviewerID, r.asin, r.unixReviewTime, m.price AS f1, helpful[1] AS f2, helpful[2] AS f3,
          len(regexp_extract_all(reviewText, '[^ ]+')) AS f4,
          ln(list_min(list_filter(map_values(m.salesRank), lambda v: v >= 1))) AS f5,
-         avg(overall) OVER (PARTITION BY reviewerID ORDER BY unixReviewTime
-                            RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS f6, overall
+         CASE WHEN unixReviewTime IS NOT NULL THEN
+           avg(overall) OVER (PARTITION BY reviewerID, unixReviewTime IS NULL ORDER BY unixReviewTime
+                              RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) END AS f6, overall
   FROM r LEFT JOIN product_master m ON r.asin = m.asin)
 SELECT reviewerID, asin, unixReviewTime,
        [coalesce(f1, avg(f1) OVER (), 0), coalesce(f2, avg(f2) OVER (), 0), coalesce(f3, avg(f3) OVER (), 0),

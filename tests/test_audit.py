@@ -232,6 +232,8 @@ def test_line_breaks_in_exports_are_an_option(spark, tmp_path):
     path.write_text('asin,reviewText\n A ,"two\nlines"\n', encoding="utf-8")
     assert [tuple(r) for r in audit.read_export_csv(spark, str(path), multi_line=True).collect()] == [
         (" A ", "two\nlines")]
+    with pytest.raises(ValueError, match="multi_line"):
+        audit.read_export_csv(spark, str(path))
     path.write_text("asin,reviewText\n" + "A,good\n" * 50_000, encoding="utf-8")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "64KB")
     try:

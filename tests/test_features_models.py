@@ -183,6 +183,20 @@ def test_split_is_complete_reproducible_and_balanced(spark, data_root):
     assert parts.exceptAll(again).count() == 0
 
 
+def test_split_does_not_depend_on_read_settings(spark, tmp_path):
+    rows = spark.range(40_000).selectExpr("array(cast(id % 9000 AS double), rand(1)) AS features", "1D AS overall")
+    rows.repartition(2).write.parquet(f"{tmp_path}/rating_train.parquet")
+    parts = jobs.train_validation_split(spark, str(tmp_path)).collect()
+    setting = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "16KB")
+    try:
+        again = jobs.train_validation_split(spark, str(tmp_path))
+        assert again.rdd.getNumPartitions() > 4 and sorted(again.collect()) == sorted(parts)
+    finally:
+        spark.conf.set(setting, before)
+
+
 def test_tree_laws(spark, sf001):
     preds = jobs.rating_tree_predictions(spark, sf001).collect()
     train = pd.read_parquet(os.path.join(sf001, "rating_train.parquet"))

@@ -51,3 +51,11 @@ def test_rating_summary_single_product_has_null_variance(spark):
     reviews = spark.createDataFrame([("A", 5.0)], "asin string, overall double")
     row = ratings.rating_summary(reviews, products).collect()[0]
     assert row.variance_meanRating is None and row.variance_countRating is None
+
+
+def test_products_rated_alike_have_no_correlation(spark):
+    ranks = [(f"P{i}", {"Toys": i * i}) for i in range(1, 41)]
+    products = spark.createDataFrame(ranks, "asin string, salesRank map<string,int>")
+    reviews = spark.createDataFrame([(f"P{i}", 4.1) for i in range(1, 41) for _ in range(i)], "asin string, overall double")
+    row = ratings.rank_rating_correlation(reviews, products).first()
+    assert row.n_pairs == 40 and row.correlation is None

@@ -74,6 +74,9 @@ def test_few_or_no_reviews(spark):
     assert len(texts) == 2 and len({r.prediction for r in texts}) == 1
     features = {(r.reviewerID, r.asin): r.features for r in review_models.rating_features(reviews, products).collect()}
     assert features["S", "A"] == [0.0, 1.0, 2.0, 2.0, 0.0, 1.0] and features["R", "A"] == [0.0, 1.0, 2.0, 2.0, 0.0, 1.0]
+    timed = [("R", a, None, None, "", stars, None, time, None) for a, stars, time in (("A", 1.0, None), ("B", 5.0, 0), ("C", 3.0, 9))]
+    features = review_models.rating_features(spark.createDataFrame(timed, REVIEWS_SCHEMA), products).collect()
+    assert {r.asin: r.features[5] for r in features} == {"A": 5.0, "B": 5.0, "C": 5.0}
     none = reviews.where(F.lit(False))
     for report in (recommendations.product_recommendations, recommendations.co_reviewed_products,
                    review_models.review_text_ratings, review_models.rating_features):
