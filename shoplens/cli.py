@@ -38,8 +38,9 @@ RECORDS = {
 # Tables saved keyed by a column (clustered by key so later lookups and joins read sorted runs).
 KEYED_TABLES = {"product_scorecard": "asin", "product_master": "asin"}
 
-# Rows that a job sets aside, saved next to its result.
-QUARANTINES = {"product_master": "product_conflicts", "clean_reviews": "rejected_reviews"}
+# Tables saved next to a job's result: rows that it sets aside, or what leads back from the result to its input.
+COMPANIONS = {"product_master": "product_conflicts", "clean_reviews": "rejected_reviews", "similar_titles": "title_word_sets",
+              "distinct_reviewers_any_period": "daily_reviewer_summaries"}
 
 # Saved under the name of the input table that other jobs read.
 TABLE_NAMES = {"rating_features": "rating_train.parquet"}
@@ -71,8 +72,8 @@ def run_job(spark, name: str, data_dir: str, out_dir: str | None, processed: str
         return None
     if name in RECORDS:
         return save_record(df, out_dir, RECORDS[name])
-    if name in QUARANTINES:
-        run_job(spark, QUARANTINES[name], data_dir, out_dir)
+    if name in COMPANIONS:
+        run_job(spark, COMPANIONS[name], data_dir, out_dir)
     path = f"{out_dir.rstrip('/')}/{TABLE_NAMES.get(name, name)}"
     if name in KEYED_TABLES:
         return write_keyed_table(df, path, KEYED_TABLES[name])

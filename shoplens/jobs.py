@@ -9,10 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.plans import (audit, catalog, cleaning, features, links, models, neighbors, ratings,
-                            recommendations, review_models, reviews)
+from shoplens.plans import (audit, catalog, cleaning, communities, features, links, models, neighbors, ratings,
+                            recommendations, review_models, review_patterns, reviews, titles)
 from shoplens.session import new_folder
 from shoplens.sources import tables
+from shoplens.sources.sinks import saved
+from shoplens.streaming import changes
 from shoplens.streaming import reviews as streams
 
 
@@ -527,3 +529,77 @@ def product_link_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 def reviewer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """By starting month, how many reviewers are still writing in each later month."""
     return reviews.reviewer_retention(tables.reviews(spark, data_dir))
+
+
+# --- how products belong together -----------------------------------------------------------
+
+def title_word_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The word sets of every product's titles, which lead from similar titles to their products."""
+    return titles.title_word_sets(tables.products(spark, data_dir))
+
+
+def similar_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of title word sets that share at least four of five words."""
+    word_sets = saved(titles.title_word_sets(tables.products(spark, data_dir)), "title-word-sets")
+    return titles.similar_word_sets(word_sets)
+
+
+def link_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product, how many of its linked products are linked to each other."""
+    return communities.link_triangles(tables.products(spark, data_dir))
+
+
+def product_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of products that mostly link to each other."""
+    return communities.product_communities(tables.products(spark, data_dir))
+
+
+# --- patterns in the reviews ----------------------------------------------------------------
+
+def rating_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product, the day on which its ratings changed most."""
+    return review_patterns.rating_change_points(tables.reviews(spark, data_dir), tables.products(spark, data_dir))
+
+
+def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sets of three or more products that many reviewers have all reviewed."""
+    return review_patterns.frequent_product_sets(tables.reviews(spark, data_dir), tables.products(spark, data_dir))
+
+
+def category_tree_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products, reviews and ratings at every level of the category tree."""
+    return review_patterns.category_tree_totals(tables.reviews(spark, data_dir), tables.products(spark, data_dir))
+
+
+def daily_reviewer_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One small summary of who wrote reviews for every day; they can be united for any period."""
+    return review_patterns.daily_reviewer_summaries(tables.reviews(spark, data_dir))
+
+
+def distinct_reviewers_any_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many people wrote reviews, for every first and last month."""
+    summaries = saved(review_patterns.daily_reviewer_summaries(tables.reviews(spark, data_dir)), "reviewer-summaries")
+    return review_patterns.distinct_reviewers_any_period(summaries)
+
+
+def review_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The topics of every review, with typical words of its main one."""
+    return review_patterns.review_topics(tables.reviews(spark, data_dir), tables.products(spark, data_dir))
+
+
+# --- streams whose results late reviews can change --------------------------------------------
+
+def reviewer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each reviewer's spells of activity, kept up to date as reviews stream in."""
+    out, checkpoint = _stream_folders(spark, "reviewer-sessions")
+    stream = streams.review_stream(spark, tables.table_path(data_dir, "reviews"))
+    changes.start_reviewer_sessions(stream, out, checkpoint).awaitTermination()
+    return changes.reviewer_sessions_table(spark, out)
+
+
+def rating_drop_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months in which a product's ratings fell clearly, kept up to date as reviews stream in."""
+    out, checkpoint = _stream_folders(spark, "rating-drop-alerts")
+    stream = streams.review_stream(spark, tables.table_path(data_dir, "reviews"))
+    changes.start_rating_drop_alerts(stream, out, checkpoint).awaitTermination()
+    return changes.rating_drop_alerts_table(spark, out)

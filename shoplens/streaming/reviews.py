@@ -92,7 +92,9 @@ def compact_upserted(spark: SparkSession, table: str, key: str, target: str) ->
     return target
 
 
-def _run(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
+def run_query(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Start a stream that keeps its progress in ``checkpoint``. With ``available_now`` it ends once all
+    that has arrived is processed."""
     writer = writer.option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -108,7 +110,7 @@ def start_daily_counts(stream: DataFrame, table: str, checkpoint: str,
                    F.count(rating).alias("n_rated"),
                    F.sum(rating).alias("sum_rating")))
     writer = counts.writeStream.outputMode("update").foreachBatch(upsert_batches(table))
-    return _run(writer, checkpoint, available_now)
+    return run_query(writer, checkpoint, available_now)
 
 
 def daily_counts_table(spark: SparkSession, table: str) -> DataFrame:
@@ -131,7 +133,7 @@ def start_product_stats(stream: DataFrame, table: str, checkpoint: str,
                   F.sum(rating).alias("sum_rating"),
                   F.max("unixReviewTime").alias("last_review")))
     writer = stats.writeStream.outputMode("update").foreachBatch(upsert_batches(table))
-    return _run(writer, checkpoint, available_now)
+    return run_query(writer, checkpoint, available_now)
 
 
 def product_stats_table(spark: SparkSession, table: str) -> DataFrame:
@@ -182,7 +184,7 @@ def start_category_daily_counts(stream: DataFrame, categories: DataFrame, table:
                           F.sum(F.col("sum_rating") * rows).alias("sum_rating")))
         increment.write.mode("overwrite").parquet(_batch_path(table, batch_id))
 
-    return _run(stream.writeStream.foreachBatch(add_increment), checkpoint, available_now)
+    return run_query(stream.writeStream.foreachBatch(add_increment), checkpoint, available_now)
 
 
 def category_daily_counts_table(spark: SparkSession, table: str) -> DataFrame:
@@ -227,7 +229,7 @@ def start_dedup(stream: DataFrame, output: str, checkpoint: str,
         (batch.withColumn("digest", review_digest()).dropDuplicates(["digest"])
          .write.mode("append").parquet(staging))
 
-    first = _run(stream.writeStream.foreachBatch(pre_dedup), f"{checkpoint}/batch-stage",
+    first = run_query(stream.writeStream.foreachBatch(pre_dedup), f"{checkpoint}/batch-stage",
                  available_now)
     if available_now:
         first.awaitTermination()
@@ -236,7 +238,7 @@ def start_dedup(stream: DataFrame, output: str, checkpoint: str,
     distinct = staged.dropDuplicates(["digest"]).select(*REVIEW_COLUMNS)
     writer = (distinct.writeStream.outputMode("append").format("parquet")
               .option("path", output))
-    return first, _run(writer, f"{checkpoint}/state-stage", available_now)
+    return first, run_query(writer, f"{checkpoint}/state-stage", available_now)
 
 
 def catalog_key_table(products: DataFrame) -> DataFrame:
@@ -270,7 +272,7 @@ def start_orphan_split(stream: DataFrame, keys: DataFrame, quarantine: str, clea
         finally:
             marked.unpersist()
 
-    return _run(stream.writeStream.foreachBatch(split), checkpoint, available_now)
+    return run_query(stream.writeStream.foreachBatch(split), checkpoint, available_now)
 
 
 def read_batches(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,8 @@ from __future__ import annotations
 import pytest
 
 from shoplens import jobs
-from shoplens.plans import catalog, cleaning, links, ratings, recommendations, review_models, reviews
+from shoplens.plans import (catalog, cleaning, communities, links, ratings, recommendations, review_models,
+                            review_patterns, reviews, titles)
 from table_checks import assert_rows_match, duck, spark_rows
 
 CASES = {
@@ -60,6 +61,10 @@ CASES = {
     "clean_reviews": cleaning.CLEAN_REVIEWS_SQL,
     "rating_features": review_models.RATING_FEATURES_SQL,
     "co_reviewed_products": recommendations.CO_REVIEWED_PRODUCTS_SQL,
+    "similar_titles": titles.SIMILAR_TITLES_SQL,
+    "link_triangles": communities.LINK_TRIANGLES_SQL,
+    "rating_change_points": review_patterns.RATING_CHANGE_POINTS_SQL,
+    "category_tree_totals": review_patterns.CATEGORY_TREE_TOTALS_SQL,
 }
 
 
