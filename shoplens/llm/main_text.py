@@ -45,8 +45,14 @@ OTHER_LABELS = frozenset(
     "subscribe toolbar widget".split())
 #: Before such a word these say how a page is laid out, not what an element holds.
 _LAYOUT = frozenset("has no with without".split())
+#: Next to such a word these can mean either: a left sidebar, or a page that has its sidebar on the left.
+_STATES = frozenset("active closed collapsed disabled enabled expanded fixed hidden left off on open right sticky top visible".split())
 #: Inside an article, the id of these is made from their title.
 _TITLED = frozenset("h1 h2 h3 h4 h5 h6 section".split())
+#: Elements that hold sentences. Whatever stands inside a line of theirs belongs to the sentence.
+_SENTENCES = frozenset("blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th".split())
+#: How sure it is that an element holds something other than the article.
+NO, MAYBE, YES = range(3)
 #: A text is template if at least this share of the site's pages hold it.
 TEMPLATE_SHARE = 0.9
 _COUNTED_AT_ONCE = 400_000
@@ -54,29 +60,34 @@ _COUNTED_AT_ONCE = 400_000
 
 @dataclass
 class Block:
-    """A block of text; ``main`` if it lies in the page's article."""
+    """A block of text; ``main`` if it lies in the page's article, ``doubtful`` if perhaps in a menu or the like."""
     text: str
     main: bool
+    doubtful: bool = False
 
 
-def _holds_other(name: str, attributes: str, in_main: bool) -> bool:
-    if name in ("html", "body") or name in MAIN and not attributes:
-        return False
+def _holds_other(name: str, attributes: str, in_main: bool) -> int:
+    if name in ("html", "body", "main") or name in MAIN and not attributes:
+        return NO
     if name in OTHER_ELEMENTS and not (name == "header" and in_main):
-        return True
-    for kind, *found in _LABEL.findall(attributes) if attributes else ():
-        if kind.lower() == "id" and (name in MAIN or in_main and name in _TITLED):
+        return YES
+    found = NO
+    for kind, *values in _LABEL.findall(attributes) if attributes else ():
+        is_id = kind.lower() == "id"
+        if is_id and (name in MAIN or in_main and name in _TITLED):
             continue
-        for label in "".join(found).lower().split():
-            if in_main:  # other labels that hold such a word tell what the text is about
-                if label in OTHER_LABELS:
-                    return True
-                continue
+        for label in "".join(values).lower().split():
+            if label in OTHER_LABELS:
+                return YES
             words = re.split(r"[-_]+", label)
-            if words[-1] in OTHER_LABELS or words[0] in OTHER_LABELS:
-                if not _LAYOUT & set(words):
-                    return True
-    return False
+            if not OTHER_LABELS & {words[0], words[-1]} or _LAYOUT & set(words):
+                continue
+            if in_main and (is_id or words[-1] == "header"):  # made from a title, or the head of the article
+                continue
+            if not _STATES & set(words):
+                return YES
+            found = NO if name in MAIN else MAYBE
+    return found
 
 
 def read_page(html: str) -> list[Block]:
@@ -87,14 +98,14 @@ def read_page(html: str) -> list[Block]:
     """
     blocks: list[Block] = []
     line: list[str] = []
-    open_elements: list[tuple[str, bool, bool]] = []  # name, inside something else, inside the article
-    other = main = False
+    open_elements: list[tuple[str, int, bool]] = []  # name, inside something else, inside the article
+    other, main = NO, False
 
     def end_block() -> None:
         text = " ".join(unescape("".join(line)).split())
         line.clear()
-        if text and not other:
-            blocks.append(Block(text, main))
+        if text and other != YES:
+            blocks.append(Block(text, main, other == MAYBE))
 
     for token in _TOKEN.finditer(html):
         if token["text"]:
@@ -103,7 +114,9 @@ def read_page(html: str) -> list[Block]:
         if not token["name"]:
             continue
         name, attributes = token["name"].lower(), token["attributes"]
-        if name in INLINE and (token["end"] or not attributes or not _holds_other(name, attributes, main)):
+        if name in INLINE and (token["end"] or not attributes or any(x.strip() for x in line)
+                               or open_elements and open_elements[-1][0] in _SENTENCES
+                               or not _holds_other(name, attributes, main)):
             if name == "br":
                 line.append(" ")
             if not (token["end"] and any(name == x[0] for x in open_elements)):
@@ -116,11 +129,14 @@ def read_page(html: str) -> list[Block]:
         else:
             if open_elements and open_elements[-1][0] == "p":
                 open_elements.pop()
-            other, main = open_elements[-1][1:] if open_elements else (False, False)
+            other, main = open_elements[-1][1:] if open_elements else (NO, False)
             if name not in VOID and not attributes.endswith("/"):
-                other = other or _holds_other(name, attributes, main)
-                open_elements.append((name, other, main or name in MAIN and not other))
-        other, main = open_elements[-1][1:] if open_elements else (False, False)
+                own = _holds_other(name, attributes, main)
+                if name in MAIN and own == NO and other == MAYBE:
+                    other = NO  # what is around the article is its page
+                other = max(other, own)
+                open_elements.append((name, other, main or name in MAIN and other == NO))
+        other, main = open_elements[-1][1:] if open_elements else (NO, False)
     end_block()
     return blocks
 
@@ -131,8 +147,9 @@ def digest(text: str) -> int:
 
 def main_text(html: str, template: frozenset[int] = frozenset()) -> str:
     """The article's blocks, one a line. Without a marked article: all blocks not in ``template``, or
-    all blocks if nothing else is left."""
+    all blocks if nothing else is left. Doubtful blocks count only where there are no others."""
     blocks = read_page(html)
+    blocks = [b for b in blocks if not b.doubtful] or blocks
     found = [b for b in blocks if b.main] or [b for b in blocks if digest(b.text) not in template] or blocks
     return "\n".join(b.text for b in found)
 
