@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.common import map_batches, utf8_texts
+from shoplens.operators.relational import join_lookup
 from shoplens.sources.sinks import saved
 
 LEAST_COSINE = 0.8
@@ -202,7 +203,8 @@ def scan_licenses(files: DataFrame, notices: Sequence[tuple[str, str]] = NOTICES
                .agg(F.max(F.struct(F.length("above").alias("depth"), "above", "inherited")).alias("x"))
                .select("folder", F.col("x.above").alias("from_folder"), F.col("x.inherited").alias("inherited")))
     own = F.col("stated").isNotNull()
-    return stated.join(nearest, "folder", "left").select(
+    nearest = nearest.withColumnRenamed("folder", "of_folder")
+    return join_lookup(stated, nearest, "folder", "of_folder").select(
         "doc_id", "path", F.coalesce("stated", "inherited").alias("license"),
         F.when(own, "file").when(F.col("inherited").isNotNull(), "folder").otherwise("none").alias("origin"),
         F.when(~own, F.col("from_folder")).alias("from_folder"), "cosine")
