@@ -27,8 +27,8 @@ from shoplens.llm.common import map_batches, slices, table, utf8_texts
 from shoplens.llm.fm_index import FmIndex
 
 WINDOW = 10
-#: Characters of benchmark text sent to the tasks at once.
-BLOCK_CHARS = 20_000_000
+#: Characters of benchmark text sent to the tasks at once; their windows take about 75 times as many bytes.
+BLOCK_CHARS = 2_000_000
 _FIRST_WORD = 2  # symbol 1 stands between runs
 # Lower case for A-Z, white space for every other ASCII character that is no letter or digit.
 _WORD_BYTES = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in bytes(range(256)).lower())
