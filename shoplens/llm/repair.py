@@ -73,29 +73,31 @@ def compress(ids: np.ndarray, base: int) -> Grammar:
         best = frequent[np.argsort(-counts[frequent], kind="stable")[:RULES_A_ROUND]]
         chosen = np.sort(order[edges[best]])
         new = np.stack([chosen >> kind(shift), chosen & kind((1 << shift) - 1)], axis=1).astype(np.int64)
-        symbols = _replace(symbols, pairs, chosen, new, len(lengths))
+        symbols = _replace(symbols, new, len(lengths))
         rules.append(new)
         lengths = np.concatenate([lengths, lengths[new].sum(axis=1)])
     return Grammar(base, symbols, np.concatenate(rules) if rules else np.zeros((0, 2), dtype=np.int64),
                    lengths[base:])
 
 
-def _replace(symbols: np.ndarray, pairs: np.ndarray, chosen: np.ndarray, new: np.ndarray,
-             next_symbol: int) -> np.ndarray:
-    """Put new symbols in place of the chosen pairs; of overlapping ones, the first, third and so on."""
-    left, right = np.zeros(next_symbol, dtype=bool), np.zeros(next_symbol, dtype=bool)
-    left[new[:, 0]], right[new[:, 1]] = True, True
-    at = np.flatnonzero(left[symbols[:-1]] & right[symbols[1:]])
-    rule = np.minimum(np.searchsorted(chosen, pairs[at]), len(chosen) - 1)
-    hit = chosen[rule] == pairs[at]
-    at, rule = at[hit], rule[hit]
+def _replace(symbols: np.ndarray, new: np.ndarray, next_symbol: int) -> np.ndarray:
+    """Put new symbols in place of the pairs ``new``; of overlapping ones, the first, third and so on."""
+    # A small table, by first and second part, tells the rule of any two neighbours.
+    firsts, row = np.unique(new[:, 0], return_inverse=True)
+    seconds, column = np.unique(new[:, 1], return_inverse=True)
+    rows, columns = np.zeros(next_symbol, dtype=np.int32), np.zeros(next_symbol, dtype=np.int32)
+    rows[firsts], columns[seconds] = np.arange(1, len(firsts) + 1) * (len(seconds) + 1), np.arange(1, len(seconds) + 1)
+    rules = np.zeros((len(firsts) + 1) * (len(seconds) + 1), dtype=np.int32)
+    rules[(row + 1) * (len(seconds) + 1) + column + 1] = np.arange(1, len(new) + 1)
+    found = rules[rows[symbols[:-1]] + columns[symbols[1:]]]
+    at = np.flatnonzero(found)
     if not len(at):
         return symbols
     begins = np.concatenate([[True], np.diff(at) > 1])
     place = np.arange(len(at))
     use = (place - np.maximum.accumulate(np.where(begins, place, 0))) % 2 == 0
-    at, rule = at[use], rule[use]
-    symbols[at] = rule + next_symbol
+    at = at[use]
+    symbols[at] = found[at] + (next_symbol - 1)
     keep = np.ones(len(symbols), dtype=bool)
     keep[at + 1] = False
     return symbols[keep]

@@ -26,6 +26,7 @@ END_ID = 2
 SHARD_TOKENS = 3_000_000
 _KNOWN_WORDS = 600_000
 _MARKS = b".,;:!?|%*$&#\"()"
+WORD_END = "</w>"
 _BETWEEN = "\x01"  # a control character is a token of its own
 
 SHARD_SCHEMA = ("part int, shard int, base int, doc_ids array<long>, doc_tokens array<long>, n_tokens long, "
@@ -48,6 +49,8 @@ class WordEncoder:
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self.size = self.tokenizer.get_vocab_size()
         ((self.between,),) = self._ids([_BETWEEN])
+        self.ends_word = np.zeros(self.size, dtype=bool)
+        self.ends_word[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(WORD_END)]] = True
         self.known: dict[bytes, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
@@ -57,22 +60,33 @@ class WordEncoder:
     def _learn(self, words: set[bytes]) -> None:
         """Put the ids of new words into ``known``. Many words differ only in the marks after them,
         which are tokens of their own behind a letter, so word and marks are learnt apart."""
-        parts = {word: _without_marks(word) for word in words}
-        new = {x for word, core in parts.items() for x in (core, word[len(core):]) if x and x not in self.known}
-        mark = _BETWEEN.encode()
-        plain = [x for x in new if mark not in x]
-        groups = [plain[i:i + 100] for i in range(0, len(plain), 100)]
-        for group, ids in zip(groups, self._ids([f" {_BETWEEN} ".join(x.decode() for x in g) for g in groups])):
-            raw, start = ids.tobytes(), 0
-            ends = [*(np.flatnonzero(ids == self.between) * 4).tolist(), len(raw)]
-            for x, end in zip(group, ends, strict=True):
-                self.known[x] = raw[start:end]
-                start = end + 4
-        odd = [x for x in new if mark in x]
-        self.known.update(zip(odd, (ids.tobytes() for ids in self._ids([x.decode() for x in odd]))))
-        for word, core in parts.items():
-            if len(core) < len(word):
-                self.known[word] = self.known[core] + self.known[word[len(core):]]
+        cores = {w: core for w in words if w[-1:] in _MARKS and len(core := _without_marks(w)) < len(w)}
+        new = words.difference(cores).union(cores.values(), (w[len(core):] for w, core in cores.items()))
+        texts = {x.decode(): x for x in new if x and x not in self.known}
+        # Words of letters only give one token that ends a word, so nothing need stand between them.
+        letters = [x for x in texts if x.isalpha()]
+        others = [x for x in texts if not x.isalpha() and _BETWEEN not in x]
+        groups = [letters[i:i + 100] for i in range(0, len(letters), 100)]
+        for group, ids in zip(groups, self._ids([" ".join(g) for g in groups])):
+            ends = np.flatnonzero(self.ends_word[ids]) + 1
+            if len(ends) == len(group):
+                self._keep(group, texts, ids, ends, 0)
+            else:
+                others += group
+        groups = [others[i:i + 100] for i in range(0, len(others), 100)]
+        for group, ids in zip(groups, self._ids([f" {_BETWEEN} ".join(g) for g in groups])):
+            self._keep(group, texts, ids, np.append(np.flatnonzero(ids == self.between), len(ids)), 1)
+        odd = [x for x in texts if _BETWEEN in x]
+        self.known.update((texts[x], ids.tobytes()) for x, ids in zip(odd, self._ids(odd)))
+        for word, core in cores.items():
+            self.known[word] = self.known[core] + self.known[word[len(core):]]
+
+    def _keep(self, group: list[str], texts: dict[str, bytes], ids: np.ndarray, ends: np.ndarray, gap: int) -> None:
+        """Cut ``ids`` behind each word of ``group``; ``gap`` ids follow each end."""
+        raw, start = ids.tobytes(), 0
+        for x, end in zip(group, (ends * 4).tolist(), strict=True):
+            self.known[texts[x]] = raw[start:end]
+            start = end + 4 * gap
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         """The ids of each UTF-8 text."""
@@ -84,10 +98,11 @@ class WordEncoder:
 
 
 def _without_marks(word: bytes) -> bytes:
-    """The word without the ASCII marks after its last letter; all of it if no Latin letter ends it."""
+    """The word without the ASCII marks after its last letter; all of it if no Latin letter ends it, or
+    one that turns into a letter and an accent in lower case, as a capital I with a dot does."""
     core = word.rstrip(_MARKS)
     last = core.decode()[-1:]
-    return core if last.isalpha() and last < "\u0250" else word
+    return core if last.lower().isalpha() and last < "\u0250" else word
 
 
 def word_encoder(path: str) -> WordEncoder:
