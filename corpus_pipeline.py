@@ -29,7 +29,7 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ``ids`` of each text, and in ``restored`` whether they decode to it."""
-    return encode_and_decode(docs).drop("decoded")
+    return encode_and_decode(docs, keep_decoded=False)
 
 
 STAGES = [

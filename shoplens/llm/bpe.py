@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 
 import duckdb
 import numpy as np
@@ -26,22 +27,29 @@ from shoplens.llm.common import held, map_batches, table, utf8_texts
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 #: Splits off contractions, words, numbers, other symbols and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: The same for texts of Latin-1 characters only: with its classes spelt out, they are split faster.
+_LETTERS, _NUMBERS, _SPACES = "A-Za-zªµºÀ-ÖØ-öø-ÿ", "0-9²³¹¼-¾", "\t-\r \x85\xa0"
+LATIN_PATTERN = (rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{_LETTERS}]+| ?[{_NUMBERS}]+| ?[^{_SPACES}{_LETTERS}{_NUMBERS}]+"
+                 rf"|[{_SPACES}]+(?![^{_SPACES}])|[{_SPACES}]+")
 _KNOWN_PIECES = 300_000
+_PIECES_AT_ONCE = 50_000
 _TOKENS_AT_ONCE = 1_000_000
 
-# ``start`` and ``step`` hold one row for each token position: piece, position and token.
+# ``start`` and ``step`` hold one row for each token position: piece, position and token. A step also
+# holds the next token, so that one pass over a piece finds its best pair and closes the gap behind it.
 ENCODE_SQL = """
-WITH RECURSIVE step(piece, pos, token, done) AS (
-    SELECT piece, pos, token, false FROM start
+WITH RECURSIVE step(piece, pos, token, next_token, done) AS (
+    SELECT piece, pos, token, lead(token) OVER (PARTITION BY piece ORDER BY pos), false FROM start
   UNION ALL
-    SELECT piece, pos, if(pair = best, (pair >> 32)::INT, token), best IS NULL
-    FROM (SELECT *, min(pair) OVER (PARTITION BY piece) AS best,
-                 lag(pair) OVER (PARTITION BY piece ORDER BY pos) AS pair_before
-          FROM (SELECT piece, pos, token, (merged << 32) | pos AS pair
-                FROM (SELECT piece, pos, token,
-                             lead(token) OVER (PARTITION BY piece ORDER BY pos) AS next_token
-                      FROM step WHERE NOT done)
-                LEFT JOIN merges ON first = token AND second = next_token))
+    SELECT piece, pos, if(pair = best, (pair >> 32)::INT, token),
+           CASE WHEN pair = best THEN next_after WHEN pair_after = best THEN (best >> 32)::INT ELSE next_token END,
+           best IS NULL
+    FROM (SELECT *, min(pair) OVER (around ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS best,
+                 lag(pair) OVER around AS pair_before, lead(pair) OVER around AS pair_after,
+                 lead(next_token) OVER around AS next_after
+          FROM (SELECT piece, pos, token, next_token, (merged << 32) | pos AS pair
+                FROM step LEFT JOIN merges ON first = token AND second = next_token WHERE NOT done)
+          WINDOW around AS (PARTITION BY piece ORDER BY pos))
     WHERE best IS NULL OR pair_before IS DISTINCT FROM best)
 SELECT piece, token FROM step WHERE done ORDER BY piece, pos
 """
@@ -64,7 +72,8 @@ class ByteBpe:
     def __init__(self, path: str, pattern: str = SPLIT_PATTERN):
         with open(path, "rb") as lines:
             self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.split = regex.compile(pattern).findall
+        self._any_split = regex.compile(pattern).findall
+        self._latin_split = re.compile(LATIN_PATTERN).findall if pattern == SPLIT_PATTERN else self._any_split
         self.byte = np.array([self.ranks[bytes([i])] for i in range(256)], dtype=np.int32)
         self.known: dict[str, bytes] = {}
         merges = [(self.ranks[t[:i]], self.ranks[t[i:]], rank) for t, rank in self.ranks.items()
@@ -80,6 +89,13 @@ class ByteBpe:
         self.db.execute(f"CREATE TABLE {name} AS FROM given")
         self.db.unregister("given")
 
+    def split(self, text: str) -> list[str]:
+        try:
+            text.encode("latin-1")
+        except UnicodeEncodeError:
+            return self._any_split(text)
+        return self._latin_split(text)
+
     def _learn(self, pieces: list[str]) -> None:
         """Put the ids of new pieces into ``known``. A piece that is a token itself needs no merge."""
         long = []
@@ -89,20 +105,23 @@ class ByteBpe:
                 long.append(piece)
             else:
                 self.known[piece] = rank.to_bytes(4, "little")
-        if not long:
-            return
-        raw = [p.encode() for p in long]
+        for start in range(0, len(long), _PIECES_AT_ONCE):
+            self._merge(long[start:start + _PIECES_AT_ONCE])
+
+    def _merge(self, pieces: list[str]) -> None:
+        """Put the ids of pieces that need merges into ``known``."""
+        raw = [p.encode() for p in pieces]
         sizes = np.fromiter(map(len, raw), dtype=np.int64, count=len(raw))
         piece = np.repeat(np.arange(len(raw)), sizes)
         pos = np.arange(len(piece)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
         self.db.register("start", pa.table({
-            "piece": piece, "pos": pos, "token": self.byte[np.frombuffer(b"".join(raw), np.uint8)]}))
+            "piece": piece.astype(np.int32), "pos": pos.astype(np.int32), "token": self.byte[np.frombuffer(b"".join(raw), np.uint8)]}))
         found = self.db.sql(ENCODE_SQL).to_arrow_table()
         self.db.unregister("start")
         tokens = found["token"].to_numpy().astype("<i4")
-        ends = np.cumsum(np.bincount(found["piece"].to_numpy(), minlength=len(long))) * 4
+        ends = np.cumsum(np.bincount(found["piece"].to_numpy(), minlength=len(pieces))) * 4
         ids, start = tokens.tobytes(), 0
-        for text, end in zip(long, ends.tolist()):
+        for text, end in zip(pieces, ends.tolist()):
             self.known[text] = ids[start:end]
             start = end
 
@@ -149,11 +168,12 @@ def encode_documents(docs: DataFrame, path: str | None = None, pattern: str = SP
     return map_batches(_texts(docs), "doc_id long, ids array<int>", each, holds=True)
 
 
-def encode_and_decode(docs: DataFrame, path: str | None = None, pattern: str = SPLIT_PATTERN) -> DataFrame:
+def encode_and_decode(docs: DataFrame, path: str | None = None, pattern: str = SPLIT_PATTERN,
+                      keep_decoded: bool = True) -> DataFrame:
     """Encode every row of ``docs`` and decode the ids again.
 
-    Returns ``doc_id``, ``n_tokens``, the token ``ids``, the ``decoded`` bytes, and ``restored``: whether
-    these are the text's own bytes. Null text counts as empty: no ids and no bytes. Repeated rows keep
+    Returns ``doc_id``, ``n_tokens``, the token ``ids``, ``restored`` (whether the decoded bytes are the
+    text's own) and, if ``keep_decoded``, these bytes as ``decoded``. Null text counts as empty: no ids and no bytes. Repeated rows keep
     their rows.
     """
     path = path or ranks_path()
@@ -166,8 +186,8 @@ def encode_and_decode(docs: DataFrame, path: str | None = None, pattern: str = S
         return {"doc_id": batch["doc_id"], "n_tokens": [len(x) for x in ids], "ids": ids, "decoded": decoded,
                 "restored": [a == b for a, b in zip(decoded, texts)]}
 
-    return map_batches(_texts(docs), "doc_id long, n_tokens long, ids array<int>, decoded binary, restored boolean",
-                       each, holds=True)
+    schema = "doc_id long, n_tokens long, ids array<int>, restored boolean" + ", decoded binary" * keep_decoded
+    return map_batches(_texts(docs), schema, each, holds=True)
 
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:

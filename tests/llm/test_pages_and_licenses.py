@@ -40,6 +40,35 @@ def test_ids_made_from_titles_do_not_hide_an_articles_text():
     assert main_text(article) == "Search\nEarlier\nImpact"
 
 
+@pytest.mark.parametrize("around", [
+    '<article class="post comments-open">{}</article>', '<main class="page-content sidebar-left">{}</main>',
+    '<div class="page header-fixed"><article>{}</article></div>', '<div id="page" class="nav-closed"><main>{}</main></div>',
+    '<div class="page header-fixed">{}</div>', '<div id="page" class="nav-closed">{}</div>',
+    '<div class="page header-fixed"><div class="sidebar-left">Side</div><article>{}</article></div>'])
+def test_layout_labels_do_not_hide_a_page(around):
+    assert main_text("<nav>Menu</nav>" + around.format("<h1>Title</h1><p>One text.") + "<footer>F</footer>") == "Title\nOne text."
+
+
+@pytest.mark.parametrize("label", ["comment-list", "ad-slot", "cookie-banner", "related-posts", "newsletter-signup"])
+def test_compound_labels_inside_an_article(label):
+    assert main_text(f'<article><h1>Title</h1><div class="{label}"><p>x</div><p>Text</article>') == "Title\nText"
+    assert main_text(f'<article><h1>Title</h1><section id="{label}"><p>x</section><p>Text</article>') == "Title\nx\nText"
+
+
+def test_words_in_a_sentence_stay():
+    assert main_text('<article><p>The <span class="share">share</span> fell</p></article>') == "The share fell"
+
+
+def test_a_very_long_page():
+    assert main_text("<article>" + "<p>a &amp; b</p>" * 200_000 + "</article>") == "\n".join(["a & b"] * 200_000)
+
+
+def test_a_hot_folder_and_clashing_columns(spark):
+    rows = [(i, f"a/{i}.txt", "code", "x", "y") for i in range(300)] + [(900, "a/LICENSE", "Released under the MIT License.", "x", "y")]
+    found = scan_licenses(spark.createDataFrame(rows, "doc_id long, path string, text string, folder string, stated string")).collect()
+    assert len(found) == 301 and {r.license for r in found} == {"MIT"}
+
+
 def test_licences_come_from_the_file_or_the_nearest_folder(spark):
     files = spark.createDataFrame([
         (1, "a/LICENSE", "Released under the MIT License."), (2, "a/b/c/x.py", "code"), (4, "ab/y", None), (5, None, "q"),

@@ -5,7 +5,7 @@ from tokenizers import Tokenizer
 
 from shoplens.llm.repair import compress
 from shoplens.llm.token_counts import commit_batch, count_tokens, totals
-from shoplens.llm.token_files import read_token_shards, tokenizer_path, write_token_shards
+from shoplens.llm.token_files import WordEncoder, read_token_shards, tokenizer_path, write_token_shards
 from shoplens.session import new_folder
 
 
@@ -18,6 +18,15 @@ def test_any_range_is_decoded():
             assert (grammar.decode() == ids).all() and (grammar.decode(n // 3, n // 3 + 17) == ids[n // 3:n // 3 + 17]).all()
 
 
+def test_words_learnt_in_groups_equal_the_library():
+    encoder = WordEncoder(tokenizer_path())
+    draw = np.random.default_rng(6)
+    letters = list("abcIİıßſŉéª½²ǅ'’.,;:!?()*$ \t\n\x85\xa0\x1c0129Σσя中ひ\u0301\u0307#&-…\x01")
+    texts = ["TARİHİ: 1923", *("".join(draw.choice(letters, n)) for n in draw.integers(0, 40, 4000))]
+    wanted = encoder.tokenizer.encode_batch(texts, add_special_tokens=False)
+    assert [x.tolist() for x in encoder.encode([t.encode() for t in texts])] == [x.ids for x in wanted]
+
+
 def test_documents_are_read_back_in_order(spark, documents):
     rows = [(9, "It's 1234 Words, w0rds!"), (None, "first"), (2, None), (4, "İstanbul ΣΑΣ é́ \x01 a\x01b"),
             (2, "again"), (3, "…! word… <|endoftext|>")]
