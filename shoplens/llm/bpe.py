@@ -33,6 +33,8 @@ LATIN_PATTERN = (rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{_LETTERS}]+| ?[{_NUMBERS}]+| ?[^
                  rf"|[{_SPACES}]+(?![^{_SPACES}])|[{_SPACES}]+")
 _KNOWN_PIECES = 300_000
 _PIECES_AT_ONCE = 50_000
+#: Pieces and tokens take many times as much memory as the text.
+_TEXT_AT_ONCE = 1_000_000
 _TOKENS_AT_ONCE = 1_000_000
 
 # ``start`` and ``step`` hold one row for each token position: piece, position and token. A step also
@@ -165,7 +167,7 @@ def encode_documents(docs: DataFrame, path: str | None = None, pattern: str = SP
         texts = [t.decode() for t in utf8_texts(batch["text"])]
         return {"doc_id": batch["doc_id"], "ids": _bpe(path, pattern).encode(texts)}
 
-    return map_batches(_texts(docs), "doc_id long, ids array<int>", each, holds=True)
+    return map_batches(_texts(docs), "doc_id long, ids array<int>", each, holds=True, most_bytes=_TEXT_AT_ONCE)
 
 
 def encode_and_decode(docs: DataFrame, path: str | None = None, pattern: str = SPLIT_PATTERN,
@@ -187,7 +189,7 @@ def encode_and_decode(docs: DataFrame, path: str | None = None, pattern: str = S
                 "restored": [a == b for a, b in zip(decoded, texts)]}
 
     schema = "doc_id long, n_tokens long, ids array<int>, restored boolean" + ", decoded binary" * keep_decoded
-    return map_batches(_texts(docs), schema, each, holds=True)
+    return map_batches(_texts(docs), schema, each, holds=True, most_bytes=_TEXT_AT_ONCE)
 
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:

@@ -64,7 +64,8 @@ def arrow_schema(ddl: str) -> pa.Schema:
 
 
 def map_batches(df: DataFrame, schema: str,
-                each: Callable[[pa.RecordBatch], dict[str, list]], holds: bool = False) -> DataFrame:
+                each: Callable[[pa.RecordBatch], dict[str, list]], holds: bool = False,
+                most_bytes: int = SLICE_BYTES) -> DataFrame:
     """Apply ``each`` to slices of the rows of ``df`` as Arrow batches with a ``text`` column; it
     returns the output columns by name. ``holds`` says that it uses :func:`held`."""
     target = arrow_schema(schema)
@@ -72,7 +73,7 @@ def map_batches(df: DataFrame, schema: str,
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not holds:
             release_held()
-        for batch in slices(batches):
+        for batch in slices(batches, most_bytes=most_bytes):
             columns = each(batch)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(columns[f.name], type=f.type) for f in target], schema=target)
