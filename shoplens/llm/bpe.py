@@ -14,6 +14,7 @@ from __future__ import annotations
 import base64
 import os
 import re
+from itertools import islice
 
 import duckdb
 import numpy as np
@@ -31,7 +32,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _LETTERS, _NUMBERS, _SPACES = "A-Za-zªµºÀ-ÖØ-öø-ÿ", "0-9²³¹¼-¾", "\t-\r \x85\xa0"
 LATIN_PATTERN = (rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{_LETTERS}]+| ?[{_NUMBERS}]+| ?[^{_SPACES}{_LETTERS}{_NUMBERS}]+"
                  rf"|[{_SPACES}]+(?![^{_SPACES}])|[{_SPACES}]+")
-_KNOWN_PIECES = 300_000
+#: Pieces remembered at most, and how many of the first of them stay when there are more.
+_KNOWN_PIECES, _KEPT_PIECES = 300_000, 50_000
 _PIECES_AT_ONCE = 50_000
 #: Pieces and tokens take many times as much memory as the text.
 _TEXT_AT_ONCE = 1_000_000
@@ -128,9 +130,12 @@ class ByteBpe:
             start = end
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """The token ids of each text. Pieces seen lately are remembered."""
+        """The token ids of each text. Pieces seen lately are remembered, and those seen first, among
+        which are the most frequent ones."""
         if len(self.known) > _KNOWN_PIECES:
+            first = list(islice(self.known.items(), _KEPT_PIECES))
             self.known.clear()
+            self.known.update(first)
         pieces = [self.split(t) for t in texts]
         self._learn(list(set().union(*pieces).difference(self.known)))
         return [np.frombuffer(b"".join(map(self.known.__getitem__, p)), dtype="<i4") for p in pieces]
