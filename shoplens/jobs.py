@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.plans import (audit, catalog, cleaning, communities, features, links, models, neighbors, ratings,
-                            recommendations, review_models, review_patterns, reviews, titles)
+                            recommendations, review_models, review_patterns, reviewers, reviews, titles)
 from shoplens.session import new_folder
 from shoplens.sources import tables
 from shoplens.sources.sinks import saved
@@ -587,6 +587,18 @@ def review_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     return review_patterns.review_topics(tables.reviews(spark, data_dir), tables.products(spark, data_dir))
 
 
+# --- reviewers -------------------------------------------------------------------------------
+
+def coordinated_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of reviewers who keep reviewing the same products at nearly the same time."""
+    return reviewers.coordinated_reviewers(tables.reviews(spark, data_dir), tables.products(spark, data_dir))
+
+
+def fair_product_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product, its rating as if all reviewers were equally strict."""
+    return reviewers.fair_product_ratings(tables.reviews(spark, data_dir), tables.products(spark, data_dir))
+
+
 # --- streams whose results late reviews can change --------------------------------------------
 
 def reviewer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

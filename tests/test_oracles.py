@@ -10,7 +10,7 @@ import pytest
 
 from shoplens import jobs
 from shoplens.plans import (catalog, cleaning, communities, links, ratings, recommendations, review_models,
-                            review_patterns, reviews, titles)
+                            review_patterns, reviewers, reviews, titles)
 from table_checks import assert_rows_match, duck, spark_rows
 
 CASES = {
@@ -56,6 +56,7 @@ CASES = {
     "repeat_reviews": reviews.REPEAT_REVIEWS_SQL,
     "review_time_mismatches": reviews.REVIEW_TIME_MISMATCHES_SQL,
     "product_scorecard": reviews.PRODUCT_SCORECARD_SQL,
+    "coordinated_reviewers": reviewers.COORDINATED_REVIEWERS_SQL,
     "reviewer_retention": reviews.REVIEWER_RETENTION_SQL,
     "product_master": cleaning.PRODUCT_MASTER_SQL,
     "clean_reviews": cleaning.CLEAN_REVIEWS_SQL,
