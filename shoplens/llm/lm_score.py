@@ -1,19 +1,22 @@
 """How probable each text is under a language model trained on the other texts.
 
 Words are separated by ASCII white space, A-Z count as a-z, and an end follows the last word. The
-model predicts units: each of the most frequent words is one, other words share a unit by their
+model predicts units: each word that is frequent enough is one, other words share a unit by their
 last letters. A word's probability is that of its unit, given the units before it, times the word's
-share of its unit. Each unit leaves a share for words that training never saw, so the
-probabilities of all words add up to 1.
+share of its unit. Each shared unit leaves a share for words that training never saw, so the
+probabilities of all words add up to 1. The more text there is, the more words are units of their own:
+those found at least as often as a sixteenth of the square root of all tokens.
 
-Every training text is counted and learnt from. Each task trains on its part of the texts, starting
-from the same model, and the results are averaged by the number of tokens. The counts of the most
+Every training text is counted and learnt from. A small sample of texts gives a first model. Each task
+trains on its part of all texts, starting from that model, and the results are averaged by the number of
+tokens; vectors of models that started apart could not be averaged. The counts of the most
 frequent words (``TABLE_WORDS`` at most) are sent to all tasks; only rarer words are joined to the
 full table of counts, where none is frequent enough to overload a task.
 """
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -26,13 +29,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm.common import arrow_schema, map_batches, slices, table, utf8_texts
-from shoplens.llm.log_bilinear import CONTEXT, Model, Trainer
+from shoplens.llm.log_bilinear import CONTEXT, SIZE, Model, Trainer
 from shoplens.sources.sinks import saved
 
 TABLE_WORDS = 131_072
-UNIT_WORDS = 95
+#: A word is a unit of its own from this share of the square root of all tokens on.
+OWN_UNIT = 1 / 16
+#: The most frequent words have a class each, the other units share classes.
+OWN_CLASS = 95
 ENDINGS = 30
 ENDING_BYTES = 3
+#: Tokens in the sample for the first model, about.
+FIRST_TOKENS = 400_000
 _COUNTED_AT_ONCE = 400_000
 END = b""  # stands for the end of a text; no word is empty
 
@@ -44,14 +52,18 @@ class Vocabulary:
     count: np.ndarray
     unit: np.ndarray
     endings: dict[bytes, int]
+    #: The unit of rare words with other endings.
+    rest: int
+    #: The first unit of each class, and the number of units.
+    starts: np.ndarray
     #: Training tokens and distinct words of each unit, and whether it holds several words.
     unit_tokens: np.ndarray
     unit_words: np.ndarray
     shared: np.ndarray
 
     def read(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[list[bytes]]]:
-        """All tokens of the texts in a row: the units before each, its unit and its number (-1 if
-        rare), and the rare words of each text."""
+        """The units of all texts in a row, with ends before each text, the places of its tokens there, their
+        numbers (-1 if rare), and the rare words of each text."""
         units, numbers, places, rare, at = [], [], [], [], CONTEXT
         for text in texts:
             words = text.lower().split()
@@ -61,14 +73,12 @@ class Vocabulary:
             unit = self.unit[number]
             unknown = np.flatnonzero(number < 0)
             rare.append([words[i] for i in unknown.tolist()])
-            unit[unknown] = [self.endings.get(w[-ENDING_BYTES:], len(self.shared) - 1) for w in rare[-1]]
+            unit[unknown] = [self.endings.get(w[-ENDING_BYTES:], self.rest) for w in rare[-1]]
             units += [np.zeros(CONTEXT, dtype=np.int64), unit]
             numbers.append(number)
             places.append(np.arange(at, at + n))
             at += n + CONTEXT
-        row, place = np.concatenate(units), np.concatenate(places)
-        before = np.stack([row[place - i] for i in range(1, CONTEXT + 1)], axis=1)
-        return before, row[place], np.concatenate(numbers), rare
+        return np.concatenate(units), np.concatenate(places), np.concatenate(numbers), rare
 
 
 def held_out(fold: int = 2, folds: int = 7) -> F.Column:
@@ -108,50 +118,64 @@ def build_vocabulary(counts: DataFrame) -> Vocabulary:
     least = min((r.least for r, fits in zip(sizes, held) if fits), default=None)
     frequent = counts.filter((F.length("word") > 0) & (F.col("n") >= F.lit(least))).collect()
     frequent.sort(key=lambda r: (-r.n, r.word))
-    ends = counts.filter(F.length("word") == 0).first()
+    totals = counts.agg(F.sum("n").alias("n"), F.max(F.when(F.length("word") == 0, F.col("n"))).alias("ends")).first()
     words = [END, *(bytes(r.word) for r in frequent)]
-    count = np.array([ends.n if ends else 0, *(r.n for r in frequent)], dtype=np.int64)
-    own = words[1:UNIT_WORDS + 1]
+    count = np.array([totals.ends or 0, *(r.n for r in frequent)], dtype=np.int64)
+    enough = max(least or 1, math.ceil(OWN_UNIT * math.sqrt(totals.n or 0)))
+    own = 1 + sum(r.n >= enough for r in frequent)
+    alone = min(own, OWN_CLASS + 1)
     ending = F.expr(f"substring(word, greatest(length(word) - {ENDING_BYTES - 1}, 1), {ENDING_BYTES})")
-    others = counts.filter((F.length("word") > 0) & ~F.col("word").isin(own)) if own else counts.limit(0)
+    others = counts.filter((F.length("word") > 0) & (F.col("n") < enough))
     sums = (F.sum("n").alias("n"), F.count("*").alias("v"))
     top = others.groupBy(ending.alias("e")).agg(*sums).orderBy(F.desc("n"), "e").limit(ENDINGS).collect()
     rest = others.agg(*sums).first()
-    endings = {bytes(r.e): 1 + len(own) + i for i, r in enumerate(top)}
-    last = 1 + len(own) + len(endings)
-    unit = np.array([*range(len(own) + 1), *(endings.get(w[-ENDING_BYTES:], last) for w in words[len(own) + 1:])])
+    # Units: words with a class each, endings, all other rare words, then classes of words that end alike.
+    endings = {bytes(r.e): alone + i for i, r in enumerate(top)}
+    last = alone + len(top)
+    alike = sorted(range(alone, own), key=lambda i: words[i][::-1])
+    units = last + 1 + len(alike)
+    unit = np.array([*range(alone), *[0] * (own - alone), *(endings.get(w[-ENDING_BYTES:], last) for w in words[own:])])
+    unit[alike] = np.arange(last + 1, units)
     return Vocabulary(
-        {w: i for i, w in enumerate(words) if i}, count, unit, endings,
-        np.array([*count[:len(own) + 1], *(r.n for r in top), (rest.n or 0) - sum(r.n for r in top)], dtype=np.float64),
-        np.array([*[1] * (len(own) + 1), *(r.v for r in top), rest.v - sum(r.v for r in top)], dtype=np.float64),
-        np.arange(last + 1) > len(own))
+        {w: i for i, w in enumerate(words) if i}, count, unit, endings, last,
+        np.array([*range(last + 1), *range(last + 1, units, max(1, round(math.sqrt(len(alike))))), units]),
+        np.array([*count[:alone], *(r.n for r in top), (rest.n or 0) - sum(r.n for r in top), *count[alike]], dtype=np.float64),
+        np.array([*[1] * alone, *(r.v for r in top), rest.v - sum(r.v for r in top), *[1] * len(alike)], dtype=np.float64),
+        (np.arange(units) >= alone) & (np.arange(units) <= last))
 
 
-def train(training: DataFrame, vocabulary: Vocabulary) -> Model:
-    """One pass over all training texts, in parallel, then the average of the tasks' models."""
-    frequency = (vocabulary.unit_tokens + 1) / (vocabulary.unit_tokens + 1).sum()
-    sent = training.sparkSession.sparkContext.broadcast((vocabulary, frequency))
+def _trained(texts: DataFrame, vocabulary: Vocabulary, frequency: np.ndarray, start: Model) -> Model:
+    """One pass over the texts, in parallel, then the average of the tasks' models."""
+    sent = texts.sparkSession.sparkContext.broadcast((vocabulary, frequency, start.rows))
+    weights = [f"w{i}" for i in range(SIZE)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, shares = sent.value
-        model, n = Model.new(shares), 0
+        words, shares, rows = sent.value
+        model, n = Model(rows.copy(), words.starts), 0
         trainer = Trainer(model, shares, seed=TaskContext.get().partitionId())
         for batch in slices(batches):
-            before, units, _, _ = words.read(utf8_texts(batch["text"]))
-            trainer.learn(before, units)
-            n += len(units)
+            row, places, _, _ = words.read(utf8_texts(batch["text"]))
+            trainer.learn(row, places)
+            n += len(places)
         if n:
-            flat = np.concatenate([a.ravel() for a in model.arrays()]).astype(np.float64) * n
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(flat))), pa.array(flat), pa.array(np.full(len(flat), n))],
-                                             names=["i", "weight", "n"])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.arange(len(rows))), pa.array(np.full(len(rows), n)), *(pa.array(w.astype(np.float64) * n) for w in model.rows.T)],
+                names=["i", "n", *weights])
+
+    parts = texts.select("text").mapInArrow(run, "i long, n long, " + ", ".join(f"{w} double" for w in weights))
+    found = parts.groupBy("i").agg(*[(F.sum(w) / F.sum("n")).cast("float").alias(w) for w in weights]).toArrow()
+    rows = start.rows.copy()
+    rows[found["i"].to_numpy()] = np.stack([found[w].to_numpy() for w in weights], axis=1)
+    return Model(rows, vocabulary.starts)
 
-    parts = training.select("text").mapInArrow(run, "i long, weight double, n long")
-    found = parts.groupBy("i").agg((F.sum("weight") / F.sum("n")).alias("w")).orderBy("i").collect()
-    model, at = Model.new(frequency), 0
-    for weights in model.arrays() if found else ():
-        weights.ravel()[:] = [r.w for r in found[at:at + weights.size]]
-        at += weights.size
-    return model
+
+def train(training: DataFrame, vocabulary: Vocabulary) -> Model:
+    """A first model from a sample of the texts, then one pass over all of them."""
+    frequency = (vocabulary.unit_tokens + 1) / (vocabulary.unit_tokens + 1).sum()
+    share = min(1.0, FIRST_TOKENS / max(1.0, vocabulary.unit_tokens.sum()))
+    sample = training.select("text").sample(share, seed=7).repartition(1)
+    first = _trained(sample, vocabulary, frequency, Model.new(frequency, vocabulary.starts))
+    return _trained(training, vocabulary, frequency, first)
 
 
 def score(docs: DataFrame, counts: DataFrame, vocabulary: Vocabulary, model: Model) -> DataFrame:
@@ -162,12 +186,13 @@ def score(docs: DataFrame, counts: DataFrame, vocabulary: Vocabulary, model: Mod
 
     def each(batch: pa.RecordBatch) -> dict:
         words, lm = sent.value
-        before, units, number, rare = words.read(utf8_texts(batch["text"]))
+        row, places, number, rare = words.read(utf8_texts(batch["text"]))
+        units = row[places]
         ends = np.flatnonzero(number == 0)
         starts = np.concatenate([[0], ends[:-1] + 1])
         known = np.where(number >= 0, np.log10(words.count[number] + 1.0), 0.0)
         share = np.where(words.shared, np.log10(words.unit_tokens + words.unit_words + 1), 0.0)
-        model_score = (lm.log_probabilities(before, units) / np.log(10) - share[units] + np.where(words.shared[units], known, 0.0))
+        model_score = (lm.log_probabilities(row)[places - CONTEXT] / np.log(10) - share[units] + np.where(words.shared[units], known, 0.0))
         tokens = ends - starts + 1
         in_table = np.add.reduceat(((number >= 0) & (words.count[number] > 0)).astype(np.int64), starts)
         return {"row": batch["row"], "doc_id": batch["doc_id"], "held_out": batch["held_out"],
