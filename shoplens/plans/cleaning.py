@@ -76,8 +76,11 @@ def repaired_keys(reviews: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def clean_reviews(reviews: DataFrame, products: DataFrame) -> DataFrame:
-    """Reviews of catalogue products, with repaired keys, NaN ratings as NULL and each row once."""
-    keys = repaired_keys(reviews, products).where(F.col("clean_asin").isNotNull())
+    """Reviews of catalogue products, with repaired keys, NaN ratings as NULL and each row once.
+
+    The keys are hashed for the join, so that no task sorts the whole texts of a popular product's reviews.
+    """
+    keys = repaired_keys(reviews, products).where(F.col("clean_asin").isNotNull()).hint("shuffle_hash")
     clean = {"asin": F.col("clean_asin"), "overall": nan_to_null("overall")}
     return (join_lookup(reviews, keys, "asin", "raw_asin", "inner")
             .select(*[clean.get(c, F.col(c)).alias(c) for c in REVIEW_COLUMNS]).distinct())

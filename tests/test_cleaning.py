@@ -69,3 +69,8 @@ def test_export_differs_only_where_it_was_changed(spark):
              for r in cleaning.catalog_export_differences(products, changed).collect()}
     columns = cleaning.EXPORT_COLUMNS
     assert found == {("cd2", "price", 1, 1), *(("ef3", c, 1, 0) for c in columns), *(("CD2", c, 1, 2) for c in columns)}
+
+
+def test_reviews_are_not_sorted_to_find_their_keys(spark, sf0001):
+    plan = jobs.clean_reviews(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
