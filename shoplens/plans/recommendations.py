@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.operators.edges import relation_edges
@@ -17,36 +17,62 @@ TOP = 10
 ID_GROUPS = 4_096
 #: Reviewers are served in classes by how many products they reviewed; each class is this much wider.
 CLASS_WIDTH = 16
+#: Numbers of products stay below this.
+PACKED = 1 << 32
+#: Pairs of products that one task counts, on average.
+PAIRS_A_PART = 500_000
 
 
 def co_reviewed_products(reviews: DataFrame, products: DataFrame, k: int = TOP) -> DataFrame:
     """For every reviewed product the ``k`` others that share most of its reviewers.
 
     ``similarity`` is the share of common reviewers among the reviewers of either product; ties go
-    to more common reviewers, then to the smaller key. Each pair of products is counted in one
-    direction only, and adaptive execution splits very active reviewers on both sides of the join.
+    to more common reviewers, then to the smaller key. Products are dealt to parts, and a reviewer's
+    whole list goes once to each part that holds one of its products. A part then counts and ranks all
+    pairs of its own products, so that pairs, by far the most rows here, are never shuffled.
     """
     pairs = saved(clean_reviews(reviews, products).select("reviewerID", "asin").distinct(), "reviewed-products")
-    other = pairs.select(F.col("reviewerID").alias("other_reviewer"), F.col("asin").alias("other_asin"))
-    common = (join_lookup(pairs, other, "reviewerID", "other_reviewer", "inner")
-              .where(F.col("asin") < F.col("other_asin"))
-              .groupBy("asin", "other_asin").agg(F.count(F.lit(1)).alias("n_common")))
-    sizes = pairs.groupBy(F.col("asin").alias("key")).agg(F.count(F.lit(1)).alias("n"))
-    first = sizes.select(F.col("key").alias("key_a"), F.col("n").alias("n_a"))
-    second = sizes.select(F.col("key").alias("key_b"), F.col("n").alias("n_b"))
-    sized = join_lookup(join_lookup(common, first, "asin", "key_a", "inner"), second, "other_asin", "key_b", "inner")
-    share = F.col("n_common") / (F.col("n_a") + F.col("n_b") - F.col("n_common"))
-    both = (sized.withColumn("similarity", share)
-            .select("n_common", "similarity", F.explode(F.array(
-                F.struct("asin", "other_asin"),
-                F.struct(F.col("other_asin").alias("asin"), F.col("asin").alias("other_asin")))).alias("pair"))
-            .select("pair.*", "n_common", "similarity"))
-    order = Window.partitionBy("asin").orderBy(F.desc("similarity"), F.desc("n_common"), "other_asin")
-    # Spark drops what ranks too low before the shuffle as well.
-    return (both.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    sizes = pairs.groupBy("asin").agg(F.count(F.lit(1)).alias("n"))
+    items = _in_order(sizes, "asin", "item").withColumnRenamed("asin", "key")
+    # A product's number and its number of reviewers travel in one value.
+    packed = F.col("n") * PACKED + F.col("item")
+    lists = saved(join_lookup(pairs.where(F.col("reviewerID").isNotNull()), items, "asin", "key", "inner")
+                  .groupBy("reviewerID").agg(F.collect_list(packed).alias("list")).where(F.size("list") > 1).select("list"),
+                  "reviewer-lists")
+    n_pairs = lists.agg(F.sum(F.size("list").cast("double") * F.size("list"))).first()[0] or 0
+    parts = 1 + int(n_pairs // PAIRS_A_PART)
+
+    def part(x: Column) -> Column:
+        return F.pmod(F.xxhash64(x), F.lit(parts)).cast("int")
+
+    dealt = (lists.select(F.explode(F.array_distinct(F.transform("list", part))).alias("part"), "list")
+             .repartition(parts, "part"))
+    common = (dealt.select("part", "list", F.explode(F.filter("list", lambda x: part(x) == F.col("part"))).alias("one"))
+              .select("part", "one", F.explode("list").alias("other")).where(F.col("one") != F.col("other"))
+              .groupBy("part", "one", "other").agg(F.count(F.lit(1)).alias("n_common")))
+    either = F.shiftright("one", 32) + F.shiftright("other", 32) - F.col("n_common")
+    order = Window.partitionBy("part", "one").orderBy(F.desc("similarity"), F.desc("n_common"), F.col("other") % PACKED)
+    top = (common.withColumn("similarity", F.col("n_common") / either)
+           .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+           .select((F.col("one") % PACKED).alias("one"), "rank", (F.col("other") % PACKED).alias("other"), "n_common", "similarity"))
+    first = items.select(F.col("item").alias("one"), F.col("key").alias("asin"))
+    second = items.select(F.col("item").alias("other"), F.col("key").alias("other_asin"))
+    return (top.join(first, "one").join(second, "other")
             .select("asin", "rank", "other_asin", "n_common", "similarity"))
 
 
+def _in_order(rows: DataFrame, key: str | Column, name: str) -> DataFrame:
+    """``rows`` with numbers from 0 on, in the order of ``key``."""
+    place = F.monotonically_increasing_id()  # the sorted partition in the upper bits, the row in the lower 33
+    placed = saved(rows.orderBy(key).withColumn("place", place), "sorted-rows")
+    block, row = F.shiftright("place", 33), F.col("place") % (1 << 33)
+    before = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (placed.groupBy(block.alias("block")).agg(F.count(F.lit(1)).alias("rows"))
+              .select("block", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("start")))
+    return saved(placed.join(F.broadcast(starts), block == F.col("block"))
+                 .select(*rows.columns, (F.col("start") + row).alias(name)), "numbered-rows")
+
+
 def _numbered(keys: DataFrame, key: str, name: str) -> DataFrame:
     """A distinct 32-bit number for each of the distinct ``keys``. Keys are numbered within groups, so
     no task sees them all, and get the same number when a task runs again."""

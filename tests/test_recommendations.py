@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 
 import numpy as np
 import pytest
@@ -82,3 +83,12 @@ def test_few_or_no_reviews(spark):
                    review_models.review_text_ratings, review_models.rating_features):
         assert report(none, products).count() == 0
     assert recommendations.product_link_rank(products.where(F.lit(False))).count() == 0
+
+
+def test_pairs_of_products_are_counted_where_they_arise(spark, sf0001, monkeypatch):
+    want = sorted(jobs.co_reviewed_products(spark, sf0001).collect())
+    monkeypatch.setattr(recommendations, "PAIRS_A_PART", 200)
+    found = jobs.co_reviewed_products(spark, sf0001)
+    assert sorted(found.collect()) == want
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(part#" in plan and not re.search(r"hashpartitioning\(\w+#\d+L?, \w+#", plan)
