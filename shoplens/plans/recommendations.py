@@ -9,14 +9,13 @@ from pyspark.sql import functions as F
 
 from shoplens.operators.edges import relation_edges
 from shoplens.operators.features import SEED
+from shoplens.operators.matches import best_unseen
 from shoplens.operators.relational import join_lookup
 from shoplens.plans.cleaning import CLEAN_REVIEWS_SQL, clean_reviews
 from shoplens.sources.sinks import saved
 
 TOP = 10
 ID_GROUPS = 4_096
-#: Reviewers are served in classes by how many products they reviewed; each class is this much wider.
-CLASS_WIDTH = 16
 #: Numbers of products stay below this.
 PACKED = 1 << 32
 #: Pairs of products that one task counts, on average.
@@ -85,8 +84,7 @@ def product_recommendations(reviews: DataFrame, products: DataFrame, k: int = TO
     """For every reviewer with a rating the ``k`` products they would probably rate highest.
 
     Hidden factors come from alternating least squares over all ratings. Products that a reviewer
-    has reviewed, rated or not, are left out. To have ``k`` left, a reviewer is first given as many
-    products more as the most that anyone in their class has reviewed.
+    has reviewed, rated or not, are left out.
     """
     rows = saved(clean_reviews(reviews, products).groupBy("reviewerID", "asin")
                   .agg(F.avg("overall").alias("rating")), "product-ratings")
@@ -98,20 +96,15 @@ def product_recommendations(reviews: DataFrame, products: DataFrame, k: int = TO
     seen = saved(join_lookup(join_lookup(rows, user_keys, "reviewerID", "user_key", "inner"),
                               item_keys, "asin", "item_key", "inner").select("user", "item", "rating"), "seen-products")
     ratings = seen.where(F.col("rating").isNotNull())
-    activity = saved(seen.groupBy("user").agg(F.count(F.lit(1)).alias("n")), "reviewer-activity")
-    most, n_items = activity.agg(F.max("n")).first()[0], items.count()
-    found = reviews.sparkSession.createDataFrame([], "user int, item int, predicted float")
-    if most is not None:
+    if ratings.isEmpty():
+        top = reviews.sparkSession.createDataFrame([], "user int, rank int, item int, predicted float")
+    else:
         model = ALS(userCol="user", itemCol="item", ratingCol="rating", seed=seed).fit(ratings)
-        low, high = 0, CLASS_WIDTH
-        while low < most:
-            members = activity.where(F.col("n").between(low + 1, high)).select("user")
-            best = model.recommendForUserSubset(members, min(k + high, n_items))
-            found = found.union(best.select("user", F.explode("recommendations").alias("r")).select("user", "r.*"))
-            low, high = high, high * CLASS_WIDTH
-    order = Window.partitionBy("user").orderBy(F.desc("predicted"), "item")
-    top = (found.join(seen, ["user", "item"], "left_anti")
-           .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k))
+        lists = seen.groupBy("user").agg(F.collect_list("item").alias("seen"))
+        served = model.userFactors.withColumnRenamed("id", "user").join(lists, "user")
+        length = F.sqrt(F.aggregate("features", F.lit(0.0), lambda total, x: total + x * x))
+        factors = model.itemFactors.select(F.col("id").alias("item"), "features", length.alias("length"))
+        top = best_unseen(served, _in_order(factors, F.desc("length"), "place"), k)
     return (top.join(users, "user").join(items, "item")
             .select("reviewerID", "rank", "asin", F.col("predicted").cast("double").alias("predicted")))
 

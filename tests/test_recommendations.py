@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoplens import jobs
+from shoplens.operators import matches
 from shoplens.plans import recommendations, review_models
 from shoplens.sources.tables import PRODUCTS_SCHEMA, REVIEWS_SCHEMA
 
@@ -85,6 +86,21 @@ def test_few_or_no_reviews(spark):
     assert recommendations.product_link_rank(products.where(F.lit(False))).count() == 0
 
 
+def test_best_unseen_items_equal_those_of_all_scores(spark):
+    rng = np.random.default_rng(5)
+    users = rng.normal(1, 0.5, (40, 4)).astype("float32")
+    items = rng.normal(1, 0.5, (300, 4)).astype("float32")
+    items = items[np.argsort(-np.linalg.norm(items, axis=1))]
+    scores = users @ items.T
+    seen = [[int(i) for i in np.argsort(-s)[:u % 5]] for u, s in enumerate(scores)]
+    served = spark.createDataFrame([(u, x.tolist(), seen[u]) for u, x in enumerate(users)], "user int, features array<float>, seen array<int>")
+    offered = spark.createDataFrame([(i, x.tolist(), float(np.linalg.norm(x)), i) for i, x in enumerate(items)],
+                                    "item int, features array<float>, length double, place long")
+    found = {(r.user, r["rank"]): r.item for r in matches.best_unseen(served, offered, 6, block_items=70).collect()}
+    want = {(u, n + 1): int(i) for u, s in enumerate(scores) for n, i in enumerate(np.argsort(-s)[u % 5:u % 5 + 6])}
+    assert found == want
+
+
 def test_pairs_of_products_are_counted_where_they_arise(spark, sf0001, monkeypatch):
     want = sorted(jobs.co_reviewed_products(spark, sf0001).collect())
     monkeypatch.setattr(recommendations, "PAIRS_A_PART", 200)
