@@ -3,15 +3,14 @@ together, totals along the category tree, numbers of reviewers in any period, an
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.fpm import FPGrowth
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.operators.features import SEED
 from shoplens.operators.relational import join_lookup
+from shoplens.operators.topics import fit_topics, with_topic_shares
 from shoplens.plans.cleaning import CLEAN_REVIEWS_SQL, clean_reviews
 from shoplens.plans.reviews import review_day
 from shoplens.sources.sinks import saved
@@ -117,6 +116,7 @@ def distinct_reviewers_any_period(summaries: DataFrame) -> DataFrame:
 TOPICS = 10
 TOPIC_WORDS = 10
 MOST_WORDS = 1 << 18
+LEARNING_STEPS = 20
 
 
 def review_topics(reviews: DataFrame, products: DataFrame, topics: int = TOPICS, seed: int = SEED) -> DataFrame:
@@ -139,12 +139,13 @@ def review_topics(reviews: DataFrame, products: DataFrame, topics: int = TOPICS,
     vectors = counter.fit(texts)
     if not vectors.vocabulary:
         return none
-    counted = saved(vectors.transform(texts).drop("words"), "word-counts")
-    model = LDA(k=topics, seed=seed, featuresCol="counts", optimizer="online", maxIter=20, subsamplingRate=max(0.05, min(1.0, 2000 / n))).fit(counted)
-    typical = [[vectors.vocabulary[i] for i in r.termIndices] for r in model.describeTopics(TOPIC_WORDS).orderBy("topic").collect()]
-    shares = vector_to_array("topicDistribution")
+    parts = max(1, min(LEARNING_STEPS, n // 2000))
+    part = F.pmod(F.xxhash64("reviewerID", "asin", "unixReviewTime"), F.lit(parts)).cast("int")
+    counted = saved(vectors.transform(texts).drop("words").withColumn("part", part), "word-counts", "part")
+    model = fit_topics(counted, parts, n, len(vectors.vocabulary), topics, seed, LEARNING_STEPS)
+    typical = [[vectors.vocabulary[i] for i in best] for best in (-model.words).argsort(axis=1)[:, :TOPIC_WORDS].tolist()]
     main = F.array_position("shares", F.array_max("shares")).cast("int") - 1
-    return (model.transform(counted).select("reviewerID", "asin", "unixReviewTime", shares.alias("shares"))
+    return (with_topic_shares(counted, model, "reviewerID", "asin", "unixReviewTime")
             .withColumn("topic", main)
             .withColumn("topic_words", F.get(F.array(*[F.array(*map(F.lit, t)) for t in typical]), "topic")))
 

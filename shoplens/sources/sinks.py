@@ -21,11 +21,12 @@ def path_exists(spark, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
+def saved(df: DataFrame, name: str, *parts: str) -> DataFrame:
     """Write ``df`` to a fresh folder of the shared work folder and read it back. What follows starts
-    from files that every executor can read, whatever executors are lost."""
+    from files that every executor can read, whatever executors are lost. Rows that differ in the last
+    columns, ``parts``, go to files of their own, so that each part can be read alone."""
     path = new_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.partitionBy(*parts).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
