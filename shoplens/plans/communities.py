@@ -6,7 +6,9 @@ under any relation. Popular products have very many links, so no step gathers al
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.nested import category_or_unknown
@@ -82,39 +84,56 @@ def _modularity(links: DataFrame, groups: DataFrame, total: float) -> float:
 def _settled(links: DataFrame, groups: DataFrame, total: float, step: str, settled: float = SETTLED) -> DataFrame:
     """Move nodes to the neighbouring group that raises modularity most, until few want to move.
 
-    ``links`` holds both directions with their ``weight`` and the ``ends`` of ``node``, ``groups`` each ``node``, its number of link
+    ``links`` holds both directions with their ``weight``, ``groups`` each ``node``, its number of link
     ``ends`` (with those to itself) and its ``group``. A node may also leave for a group of its own,
     named after it and the ``step``, so that the name is new.
+
+    All turns work on numbers in the order of the names, as they read every link again. The numbers
+    between two names are for the groups that the first one founds, one for each turn.
     """
     n = groups.count()
+    founded = ["", *sorted(f"/{step}{turn}" for turn in range(TURNS * MOST_ROUNDS))]
+    names = saved(groups.select(F.col("node").alias("name")).union(groups.select("group")).distinct().orderBy("name")
+                  .select("name", (F.monotonically_increasing_id() * len(founded)).alias("id")), "names")
+    # A node's turn in each round, two bits a round.
+    turns = reduce(Column.bitwiseOR, [F.shiftleft(F.pmod(F.xxhash64("node", F.lit(i)), F.lit(TURNS)), 2 * i) for i in range(MOST_ROUNDS)])
+    nodes = join_lookup(groups.select("node", "ends", "group", turns.alias("turns")), names, "node", "name", "inner").drop("name")
+    nodes = saved(join_lookup(nodes, names.select("name", F.col("id").alias("group_id")), "group", "name", "inner")
+                  .select(F.col("node").alias("name"), "id", "ends", "turns", "group_id"), "numbered-products")
+    links = join_lookup(links.where(F.col("node") != F.col("other")), nodes.drop("group_id"), "node", "name", "inner")
+    links = saved(join_lookup(links.select(F.col("id").alias("node"), "ends", "turns", "other", "weight"),
+                              names.select("name", F.col("id").alias("other_id")), "other", "name", "inner")
+                  .select("node", "ends", "turns", F.col("other_id").alias("other"), "weight"), "numbered-links")
+    groups = nodes.select(F.col("id").alias("node"), "ends", "turns", F.col("group_id").alias("group"))
     for turn in range(TURNS * MOST_ROUNDS):
-        sizes = groups.groupBy(F.col("group").alias("of_group")).agg(F.sum("ends").alias("group_ends"))
-        of = groups.select(F.col("node").alias("key"), F.col("group").alias("near"))
-        my_turn = F.pmod(F.xxhash64("node", F.lit(turn // TURNS)), F.lit(TURNS)) == turn % TURNS
+        my_turn = F.shiftright("turns", 2 * (turn // TURNS)).bitwiseAND(F.lit(3)) == turn % TURNS
+        sizes = groups.groupBy(F.col("group").alias("near")).agg(F.sum("ends").alias("near_ends"))
+        # The complements keep Spark from reusing the grouping's partitions, so that it can split a large group.
+        sized = groups.join(sizes, F.bitwise_not("group") == F.bitwise_not("near"))
+        of = sized.select(F.col("node").alias("key"), "near", "near_ends").hint("shuffle_hash")
         # Weight from each node to each group next to it, its own group always among them.
-        near = (join_lookup(links.where(my_turn & (F.col("node") != F.col("other"))), of, "other", "key", "inner")
-                .select("node", "ends", "near", "weight", F.lit(False).alias("now"))
-                .union(groups.where(my_turn).select("node", "ends", "group", F.lit(0.0), F.lit(True)))
-                .groupBy("node", "ends", "near").agg(F.sum("weight").alias("weight"), F.max("now").alias("now")))
-        others = F.col("group_ends") - F.when(F.col("now"), F.col("ends")).otherwise(0.0)
+        near = (links.where(my_turn).join(of, F.col("other") == F.col("key"))
+                .select("node", "ends", "near", "near_ends", "weight", F.lit(False).alias("now"))
+                .union(sized.where(my_turn).select("node", "ends", "near", "near_ends", F.lit(0.0), F.lit(True)))
+                .groupBy("node", "ends", "near", "near_ends").agg(F.sum("weight").alias("weight"), F.max("now").alias("now")))
+        others = F.col("near_ends") - F.when(F.col("now"), F.col("ends")).otherwise(0.0)
         gain = F.col("weight") - F.col("ends") * others / total
-        best = (join_lookup(near, sizes, "near", "of_group", "inner").withColumn("gain", gain)
-                .groupBy(F.col("node").alias("mover"))
+        best = (near.withColumn("gain", gain).groupBy(F.col("node").alias("mover"))
                 .agg(F.max(F.struct("gain", "near")).alias("best"), F.max(F.when(F.col("now"), F.col("gain"))).alias("stay")))
-        alone = F.concat("mover", F.lit(f"/{step}{turn}"))
+        alone = F.col("mover") + founded.index(f"/{step}{turn}")
         moves = best.select("mover", F.when(F.col("best.gain") < 0, alone).otherwise(F.col("best.near")).alias("to"),
                             (F.greatest("best.gain", F.lit(0.0)) > F.col("stay") + LEAST_GAIN).alias("moves")).where("moves")
         moved = F.coalesce("moves", F.lit(False)) | (F.col("moved") if turn % TURNS else F.lit(False))
         groups = saved(groups.join(moves, F.col("node") == F.col("mover"), "left")
-                       .select("node", "ends", F.coalesce("to", "group").alias("group"), moved.alias("moved")), "communities")
+                       .select("node", "ends", "turns", F.coalesce("to", "group").alias("group"), moved.alias("moved")), "communities")
         if turn % TURNS == TURNS - 1 and groups.where("moved").count() <= settled * n:
             break
-    return groups.select("node", "ends", "group")
-
-
-def _with_ends(links: DataFrame, nodes: DataFrame) -> DataFrame:
-    of = nodes.select(F.col("node").alias("key"), "ends")
-    return saved(join_lookup(links, of, "node", "key", "inner").drop("key"), "links")
+    place = F.pmod("group", F.lit(len(founded)))
+    found = (groups.select("node", "ends", (F.col("group") - place).alias("founder"), place.cast("int").alias("place"))
+             .join(nodes.select("id", F.col("name").alias("node_name")), F.col("node") == F.col("id")).drop("id")
+             .join(names, F.col("founder") == F.col("id")))
+    ending = F.element_at(F.array(*map(F.lit, founded)), F.col("place") + 1)
+    return saved(found.select(F.col("node_name").alias("node"), "ends", F.concat("name", ending).alias("group")), "communities")
 
 
 def product_communities(products: DataFrame) -> DataFrame:
@@ -128,7 +147,6 @@ def product_communities(products: DataFrame) -> DataFrame:
     links = saved(_ends(product_graph(products)).select(F.col("asin").alias("node"), "other", F.lit(1.0).alias("weight")), "links")
     total = float(links.count())
     nodes = saved(links.groupBy("node").agg(F.sum("weight").alias("ends")), "linked-products")
-    links = _with_ends(links, nodes)
     groups = nodes.withColumn("group", F.col("node"))
     if total:
         level_links, level, steps = links, groups, 0
@@ -142,8 +160,8 @@ def product_communities(products: DataFrame) -> DataFrame:
                 break
             pairs = join_lookup(level_links, of.withColumnRenamed("to", "group_a"), "node", "key", "inner").drop("key")
             pairs = join_lookup(pairs, of.withColumnRenamed("to", "group_b"), "other", "key", "inner")
-            level_links = _with_ends(pairs.groupBy(F.col("group_a").alias("node"), F.col("group_b").alias("other"))
-                                     .agg(F.sum("weight").alias("weight")), merged)
+            level_links = saved(pairs.groupBy(F.col("group_a").alias("node"), F.col("group_b").alias("other"))
+                                .agg(F.sum("weight").alias("weight")), "links")
             level = merged.withColumn("group", F.col("node"))
         groups = _settled(links, groups, total, "last.")
         category = products.groupBy(F.col("asin").alias("key")).agg(F.min(category_or_unknown("categories")).alias("group"))

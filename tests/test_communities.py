@@ -67,3 +67,17 @@ def test_products_without_links(shop):
     found = communities.product_communities(shop([("A", None), ("B", []), ("A", ["A"])])).collect()
     assert sorted(map(tuple, found)) == [("A", "A", 1), ("B", "B", 1)]
     assert communities.link_triangles(shop([])).count() == 0
+
+
+def test_turns_move_numbers_instead_of_names(shop, monkeypatch):
+    """Each turn reads all links again, so what it joins and writes must stay small however long the keys are."""
+    seen, saved = [], communities.saved
+
+    def noted(df, name, *parts):
+        if "moved" in df.columns or name == "numbered-links":
+            seen.append({kind for _, kind in df.dtypes})
+        return saved(df, name, *parts)
+    monkeypatch.setattr(communities, "saved", noted)
+    found = communities.product_communities(shop([("A", ["B"]), ("B", None), ("C", ["D"]), ("D", None)])).collect()
+    assert {r.asin: r.community for r in found} == {"A": "A", "B": "A", "C": "C", "D": "C"}
+    assert seen and not any("string" in kinds for kinds in seen)
